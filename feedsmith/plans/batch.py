@@ -259,3 +259,24 @@ def top_ads_by_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.top_ads_by_clicks(_ads(spark, tables_dir))
 
 
+
+
+# ------------------------------------------------------------ logged requests
+
+def _served(spark: SparkSession, tables_dir: str):
+    from feedsmith.operators.requests import serve
+    from feedsmith.session import work_dir
+
+    work_dir(spark)
+    return serve(read_table(spark, tables_dir, "search_requests"), _tx(spark, tables_dir),
+                 _posts(spark, tables_dir), _ads(spark, tables_dir))
+
+
+def serve_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records each logged search request returns: request_id, rank, record_seq."""
+    return _served(spark, tables_dir)[0]
+
+
+def search_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged search request's route, outcome (ok, not_found, bad_request) and row count."""
+    return _served(spark, tables_dir)[1]
