@@ -280,3 +280,19 @@ def serve_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each logged search request's route, outcome (ok, not_found, bad_request) and row count."""
     return _served(spark, tables_dir)[1]
+
+
+# ------------------------------------------------------------ model-based reports
+
+def ad_performance_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned ad records grouped into performance segments by k-means."""
+    from feedsmith.operators.insights import ad_performance_segments as segments
+
+    return segments(_ads(spark, tables_dir))
+
+
+def log_traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours of cleaned access logs whose volumes depart from the learned baseline."""
+    from feedsmith.operators.insights import log_traffic_anomalies as anomalies
+
+    return anomalies(_logs(spark, tables_dir))
