@@ -43,6 +43,15 @@ def generated_id(partition: Column, offset: Column) -> Column:
     return F.lower(F.concat(F.lpad(F.hex(partition), 8, "0"), F.lpad(F.hex(offset), 16, "0")))
 
 
+def parsed_objects(messages: DataFrame) -> DataFrame:
+    """Messages plus ``_text`` (UTF-8 text), ``_json`` (strict VARIANT) and ``_obj``
+    (the object as a map). Each step is its own projection, so every message is
+    decoded and parsed once even though later expressions use the results often."""
+    step1 = messages.withColumn("_text", utf8_text(F.col("value")))
+    step2 = step1.withColumn("_json", strict_json(F.col("_text")))
+    return step2.withColumn("_obj", as_object(F.col("_json")))
+
+
 def screen(messages: DataFrame, partition: str = "partition", offset: str = "offset") -> DataFrame:
     """Messages plus ``reason`` (NULL when accepted), ``dataset``, ``_id`` and ``payload``.
 
@@ -50,29 +59,29 @@ def screen(messages: DataFrame, partition: str = "partition", offset: str = "off
     lower-case '$oid', the text of a string id, or an id generated from the message
     coordinates.
     """
-    text = utf8_text(F.col("value"))
-    v = strict_json(text)
-    obj = as_object(v)
-    keys = F.map_keys(obj)
-    id_value = obj["_id"]
-    holds_oid, oid = oid_of(id_value)
-    oid_ok = F.coalesce(oid.rlike(OBJECT_ID), F.lit(False))
+    base = messages.columns
+    obj = F.col("_obj")
+    step = parsed_objects(messages)
+    holds_oid, oid = oid_of(obj["_id"])
+    step = step.withColumn("_holds_oid", holds_oid).withColumn("_oid", oid)
+    oid_ok = F.coalesce(F.col("_oid").rlike(OBJECT_ID), F.lit(False))
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-               .when(text.isNull(), F.lit("invalid_utf8"))
-               .when(v.isNull(), F.lit("invalid_json"))
+               .when(F.col("_text").isNull(), F.lit("invalid_utf8"))
+               .when(F.col("_json").isNull(), F.lit("invalid_json"))
                .when(obj.isNull(), F.lit("not_object"))
                .when(F.size(obj) == 0, F.lit("empty_object"))
-               .when(F.exists(keys, lambda k: k.contains("$")), F.lit("reserved_key"))
-               .when(holds_oid & ~oid_ok, F.lit("bad_object_id")))
+               .when(F.exists(F.map_keys(obj), lambda k: k.contains("$")), F.lit("reserved_key"))
+               .when(F.col("_holds_oid") & ~oid_ok, F.lit("bad_object_id")))
+    step = step.withColumn("reason", reason)
+    id_value = obj["_id"]
     string_id = F.when(F.schema_of_variant(id_value) == "STRING", F.try_variant_get(id_value, "$", "string"))
-    record_id = (F.when(holds_oid & oid_ok, F.lower(oid))
+    record_id = (F.when(F.col("_holds_oid") & oid_ok, F.lower(F.col("_oid")))
                   .when(string_id.isNotNull(), string_id)
                   .otherwise(generated_id(F.col(partition), F.col(offset))))
     payload = F.to_json(F.map_filter(obj, lambda k, _: k != F.lit("_id")))
-    return messages.select("*", reason.alias("reason"),
-                           F.when(reason.isNull(), classify(obj)).alias("dataset"),
-                           F.when(reason.isNull(), record_id).alias("_id"),
-                           F.when(reason.isNull(), payload).alias("payload"))
+    ok = F.col("reason").isNull()
+    return step.select(*base, "reason", F.when(ok, classify(obj)).alias("dataset"),
+                       F.when(ok, record_id).alias("_id"), F.when(ok, payload).alias("payload"))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -85,15 +94,17 @@ def refused(screened: DataFrame) -> DataFrame:
 
 def record_id_report(messages: DataFrame) -> DataFrame:
     """How each message's top-level ``_id`` is normalized: kind, validity, record id."""
-    text = utf8_text(F.col("value"))
-    obj = as_object(strict_json(text))
+    step = parsed_objects(messages)
+    obj = F.col("_obj")
     id_value = obj["_id"]
     holds_oid, oid = oid_of(id_value)
+    step = step.withColumn("_holds_oid", holds_oid).withColumn("_oid", oid)
+    holds_oid, oid = F.col("_holds_oid"), F.col("_oid")
     is_string = F.schema_of_variant(id_value) == "STRING"
     kind = F.when(holds_oid, F.lit("oid")).when(is_string, F.lit("text")).otherwise(F.lit("other"))
     valid = F.when(holds_oid, F.coalesce(oid.rlike(OBJECT_ID), F.lit(False))).otherwise(F.lit(True))
     record_id = (F.when(holds_oid & valid, F.lower(oid))
                   .when(~holds_oid & is_string, F.try_variant_get(id_value, "$", "string")))
-    return (messages.filter(has_key(obj, "_id"))
+    return (step.filter(has_key(obj, "_id"))
                     .select("partition", "offset", kind.alias("kind"), valid.alias("valid"),
                             record_id.alias("record_id")))

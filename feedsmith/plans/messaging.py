@@ -36,7 +36,9 @@ def route_to_raw_zone(spark: SparkSession, messages: DataFrame, warehouse: str)
     """Screen and classify messages; append accepted ones to ``<warehouse>/raw``
     (partitioned by dataset, ``_seq`` continuing after the zone's highest) and the
     refused ones, with their reason, to ``<warehouse>/dead_letters``."""
-    screened = screen(messages)
+    work_dir(spark)
+    # screened once: the sequence numbering and both writes read it
+    screened = screen(messages).checkpoint()
     raw_path = f"{warehouse}/raw"
     start = max_seq(spark, raw_path)
     ok = assign_seq(accepted(screened), [F.col("timestamp"), F.col("partition"), F.col("offset")], start)
