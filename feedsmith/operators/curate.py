@@ -53,8 +53,10 @@ def table_path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
-def stage_tagged(spark: SparkSession, tagged: DataFrame, spec: FeedSpec, warehouse: str) -> tuple[str, dict]:
-    """Write the tagged rows once, partitioned by ``valid``, observing the counts."""
+def stage_tagged(spark: SparkSession, tagged: DataFrame, spec: FeedSpec, warehouse: str) -> tuple[DataFrame, str, dict]:
+    """Write the tagged rows once, partitioned by ``valid``, observing the counts.
+    Returns the staged table (read with the schema it was written with), its path
+    and the observed counts."""
     helpers = [c for c in tagged.columns if c.startswith("_n_")]
     staged = tagged.select("_seq", "_id", *spec.quarantine_fields, *helpers, "reject_reasons", "valid")
     obs = Observation(f"curate_{spec.name}_{uuid.uuid4().hex[:8]}")
@@ -62,16 +64,14 @@ def stage_tagged(spark: SparkSession, tagged: DataFrame, spec: FeedSpec, warehou
                             F.count_if(~F.col("valid")).alias("quarantined"))
     path = table_path(warehouse, f"_staging/{spec.name}-{uuid.uuid4().hex[:12]}")
     staged.write.mode("overwrite").partitionBy("valid").parquet(path)
-    return path, obs.get
+    return spark.read.schema(staged.schema).parquet(path), path, obs.get
 
 
 def curate_feed(spark: SparkSession, raw: DataFrame, spec: FeedSpec, warehouse: str,
                 run_date: dt.date | str | None = None, publish_kpi: bool = True) -> CurationResult:
     """Validate, split, stamp and write one feed; append its KPI to governance."""
     version = version_from_date(as_date(run_date))
-    stage, counts = stage_tagged(spark, tag(raw, spec), spec, warehouse)
-    # partition values read back as text; the cast keeps partition pruning
-    staged = spark.read.parquet(stage).withColumn("valid", F.col("valid").cast("boolean"))
+    staged, stage, counts = stage_tagged(spark, tag(raw, spec), spec, warehouse)
     cleaned_path = table_path(warehouse, spec.cleaned_table)
     invalid_path = table_path(warehouse, spec.invalid_table)
     cleaned_rows(staged, spec, version).write.mode("overwrite").parquet(cleaned_path)
