@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.functions import rules as R
-from feedsmith.functions.access_log import CLF_FIELDS, clf_fields
+from feedsmith.functions.access_log import CLF_FIELDS, with_clf_fields
 
 
 @dataclass(frozen=True)
@@ -143,8 +143,7 @@ LOG_REQUIRED = ("ip", "timestamp", "method", "url", "status")
 
 
 def _log_prepare(df: DataFrame) -> DataFrame:
-    return (df.select("*", *clf_fields(F.col("log")))
-              .withColumn("_n_status", R.to_number(F.col("status"))))
+    return with_clf_fields(df, "log").withColumn("_n_status", R.to_number(F.col("status")))
 
 
 def _log_rules() -> list[R.Rule]:

@@ -32,15 +32,20 @@ def feed_quality_counts(tagged_by_feed: dict[str, DataFrame]) -> DataFrame:
 
 
 def reject_reason_counts(tagged_by_feed: dict[str, DataFrame]) -> DataFrame:
-    reasons = union_all([t.select(F.lit(feed).alias("feed"), F.explode("reject_reasons").alias("reason"))
-                         for feed, t in tagged_by_feed.items()])
-    per_reason = reasons.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("rows"))
-    totals = union_all([t.agg(F.count(F.lit(1)).alias("raw_rows")).select(F.lit(feed).alias("feed"), "raw_rows")
-                        for feed, t in tagged_by_feed.items()])
-    # one row per feed: a bounded broadcast
-    joined = per_reason.join(F.broadcast(totals), "feed")
-    return joined.select("feed", "reason", "rows",
-                         (F.col("rows").cast("double") / F.col("raw_rows").cast("double")).alias("share"))
+    """Rows per feed and failed rule with their share of the feed's raw rows, in one
+    pass per feed: each raw row is exploded into its reasons (a valid row into one
+    NULL reason) and counted once, at its first position, towards the feed total."""
+    exploded = union_all([t.select(F.lit(feed).alias("feed"),
+                                   F.posexplode_outer("reject_reasons").alias("pos", "reason"))
+                          for feed, t in tagged_by_feed.items()])
+    per_reason = exploded.groupBy("feed", "reason").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("_raw"))
+    # at most one row per feed and rule name
+    raw_rows = F.sum("_raw").over(Window.partitionBy("feed"))
+    return (per_reason.withColumn("raw_rows", raw_rows).filter(F.col("reason").isNotNull())
+                      .select("feed", "reason", "rows",
+                              (F.col("rows").cast("double") / F.col("raw_rows").cast("double")).alias("share")))
 
 
 def preview_rejects(tagged_by_feed: dict[str, DataFrame], n: int = 20) -> DataFrame:

@@ -45,19 +45,20 @@ def generated_id(partition: Column, offset: Column) -> Column:
 
 def parsed_objects(messages: DataFrame) -> DataFrame:
     """Messages plus ``_text`` (UTF-8 text), ``_json`` (strict VARIANT) and ``_obj``
-    (the object as a map). Each step is its own projection, so every message is
+    (the object as a map). Each step is its own plan node, so every message is
     decoded and parsed once even though later expressions use the results often."""
     step1 = messages.withColumn("_text", utf8_text(F.col("value")))
-    step2 = step1.withColumn("_json", strict_json(F.col("_text")))
+    # a generator keeps filters on the parse result from being inlined below it
+    step2 = step1.select("*", F.inline(F.array(F.struct(strict_json(F.col("_text")).alias("_json")))))
     return step2.withColumn("_obj", as_object(F.col("_json")))
 
 
-def screen(messages: DataFrame, partition: str = "partition", offset: str = "offset") -> DataFrame:
+def screen(messages: DataFrame, partition: str | None = "partition", offset: str | None = "offset") -> DataFrame:
     """Messages plus ``reason`` (NULL when accepted), ``dataset``, ``_id`` and ``payload``.
 
     ``payload`` is the JSON object without its top-level ``_id``; ``_id`` is the
     lower-case '$oid', the text of a string id, or an id generated from the message
-    coordinates.
+    coordinates (left NULL when no coordinate columns are given).
     """
     base = messages.columns
     obj = F.col("_obj")
@@ -77,7 +78,8 @@ def screen(messages: DataFrame, partition: str = "partition", offset: str = "off
     string_id = F.when(F.schema_of_variant(id_value) == "STRING", F.try_variant_get(id_value, "$", "string"))
     record_id = (F.when(F.col("_holds_oid") & oid_ok, F.lower(F.col("_oid")))
                   .when(string_id.isNotNull(), string_id)
-                  .otherwise(generated_id(F.col(partition), F.col(offset))))
+                  .otherwise(generated_id(F.col(partition), F.col(offset)) if partition and offset
+                             else F.lit(None).cast("string")))
     payload = F.to_json(F.map_filter(obj, lambda k, _: k != F.lit("_id")))
     ok = F.col("reason").isNull()
     return step.select(*base, "reason", F.when(ok, classify(obj)).alias("dataset"),

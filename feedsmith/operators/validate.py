@@ -21,7 +21,9 @@ DUPLICATE = "duplicate"
 def rule_reasons(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Raw rows plus typed helper columns and ``rule_reasons`` (dedup not applied)."""
     prepared = spec.prepare(raw)
-    return prepared.withColumn("rule_reasons", R.reasons(spec.rules()))
+    # produced by a generator so that filters on validity are evaluated above the
+    # rules, once per row, instead of being inlined into the scan's filter
+    return prepared.select("*", F.inline(F.array(F.struct(R.reasons(spec.rules()).alias("rule_reasons")))))
 
 
 def earliest_per_key(candidates: DataFrame, keys: tuple[str, ...], seq: str = "_seq") -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.functions.access_log import clf_fields
+from feedsmith.functions.access_log import with_clf_fields
 from feedsmith.operators import quality as Q
 from feedsmith.operators import reports as RP
 from feedsmith.operators import search as S
@@ -46,7 +46,7 @@ def validate_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_access_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw log line split into the combined-log-format fields."""
     raw = raw_feed(spark, tables_dir, ACCESS_LOGS)
-    return raw.select("_seq", *clf_fields(F.col("log")))
+    return with_clf_fields(raw.select("_seq", "log"), "log").drop("log")
 
 
 # ------------------------------------------------------------ curation

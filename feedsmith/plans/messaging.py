@@ -13,7 +13,7 @@ from feedsmith.functions.timefmt import utc_date
 from feedsmith.operators import governance as G
 from feedsmith.operators.curate import curate_feed
 from feedsmith.operators.feeds import FEEDS_BY_DATASET
-from feedsmith.operators.routing import accepted, record_id_report, refused, screen
+from feedsmith.operators.routing import accepted, generated_id, record_id_report, refused, screen
 from feedsmith.operators.validate import tag
 from feedsmith.plans.catalog import DEFAULT_RUN_DATE, read_table, warehouse_or_new
 from feedsmith.sources import landing as L
@@ -194,17 +194,23 @@ def landing_file_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _routed_file_records(records: DataFrame) -> DataFrame:
-    """File records screened like topic messages, numbered in ingest order."""
-    seq_ordered = assign_seq(records, [F.col("modificationTime"), F.col("path"), F.col("record_index")], 0, "seq")
-    as_messages = seq_ordered.withColumn("value", F.encode("value", "UTF-8")) \
-                             .withColumn("partition", F.lit(0)).withColumn("offset", F.col("seq"))
-    return screen(as_messages)
+    """File records screened like topic messages. Accepted records get ``seq``, their
+    raw ingest order by (modificationTime, path, record_index) from 1, and records
+    without an id get one generated from ``seq``."""
+    as_messages = records.withColumn("value", F.encode("value", "UTF-8"))
+    screened = screen(as_messages, partition=None, offset=None)
+    numbered = assign_seq(accepted(screened), [F.col("modificationTime"), F.col("path"), F.col("record_index")],
+                          0, "seq")
+    numbered = numbered.withColumn("_id", F.coalesce(F.col("_id"), generated_id(F.lit(0), F.col("seq"))))
+    return numbered.unionByName(refused(screened).withColumn("seq", F.lit(None).cast("bigint")))
 
 
 def files_to_raw_zone_rows(spark: SparkSession, files: DataFrame, warehouse: str) -> DataFrame:
     """Landing files -> topic -> raw zone; refused records and files dead-lettered."""
     records = ingest_files(spark, files, warehouse)
-    routed = _routed_file_records(records)
+    work_dir(spark)
+    # routed once: both the raw-zone append and the dead letters read it
+    routed = _routed_file_records(records).checkpoint()
     ok = accepted(routed).withColumn("_seq", F.col("seq"))
     append_raw_zone(ok.select("_id", "_seq", "dataset", "payload", "path", "modificationTime", "record_index"),
                     f"{warehouse}/raw")
@@ -243,7 +249,7 @@ def rejects_by_landing_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = verdicts[0]
     for v in verdicts[1:]:
         valid = valid.unionByName(v)
-    joined = routed.join(valid, routed["seq"] == valid["_seq"], "left")
+    joined = routed.join(valid.withColumnRenamed("_seq", "seq"), "seq", "left")
     per_ds = joined.groupBy("path", "modificationTime", "dataset").agg(F.count(F.lit(1)).alias("n"))
     top = (per_ds.filter(F.col("dataset").isNotNull())
                  .groupBy("path", "modificationTime")
