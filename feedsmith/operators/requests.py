@@ -75,27 +75,57 @@ def _probe_key(route: Column, key: Column, threshold: Column) -> Column:
 def _trim(probes: list[tuple[int, str, str | None, float | None, int]]):
     """Per task: for each probe, the first ``need`` matches by ``_seq`` and the count.
 
-    Batches are folded one at a time, so a task holds at most ``need`` sequence
-    numbers per probe besides the current Arrow batch.
+    Equality probes are found with one hash lookup per row (key -> probe id) and a
+    sort by (probe, ``_seq``); threshold probes, few by nature, are one vectorized
+    comparison each. Batches are folded one at a time, so a task holds at most
+    ``need`` sequence numbers per probe besides the current Arrow batch.
     """
+    lookup: dict[str, dict[str, int]] = {"payment_method": {}, "user_id": {}}
+    thresholds = []
+    need_of = {}
+    for probe_id, route, key, threshold, need in probes:
+        need_of[probe_id] = need
+        if route == "min_clicks":
+            thresholds.append((probe_id, threshold))
+        else:
+            lookup[route][key] = probe_id
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best: dict[int, np.ndarray] = {}
         total: dict[int, int] = {}
+
+        def fold(probe_id: int, hits: np.ndarray) -> None:
+            total[probe_id] = total.get(probe_id, 0) + int(hits.size)
+            merged = np.concatenate([best.get(probe_id, hits[:0]), hits])
+            need = need_of[probe_id]
+            best[probe_id] = np.sort(merged)[:need] if merged.size > need else merged
+
         for pdf in batches:
             seqs = pdf["_seq"].to_numpy(dtype="int64")
             tables = pdf["_table"].to_numpy()
-            clicks = pdf["clicks"].to_numpy(dtype="float64", na_value=np.nan)
-            for probe_id, route, key, threshold, need in probes:
-                if route == "min_clicks":
-                    mask = (tables == "ads") & (clicks > threshold)
-                else:
-                    mask = (tables == route) & (pdf[route] == key).to_numpy(dtype=bool, na_value=False)
-                hits = seqs[mask]
-                if hits.size == 0:
+            for route, keys in lookup.items():
+                if not keys:
+                    continue
+                rows = tables == route
+                ids = pdf.loc[rows, route].map(keys).to_numpy(dtype="float64", na_value=np.nan)
+                found = ~np.isnan(ids)
+                if not found.any():
                     continue
-                total[probe_id] = total.get(probe_id, 0) + int(hits.size)
-                merged = np.concatenate([best.get(probe_id, hits[:0]), hits])
-                best[probe_id] = np.sort(merged)[:need] if merged.size > need else merged
+                pid, seq = ids[found].astype("int64"), seqs[rows][found]
+                order = np.lexsort((seq, pid))
+                pid, seq = pid[order], seq[order]
+                firsts, starts = np.unique(pid, return_index=True)
+                ends = np.append(starts[1:], pid.size)
+                for probe_id, lo, hi in zip(firsts, starts, ends):
+                    fold(int(probe_id), seq[lo:hi])
+            if thresholds:
+                ad_rows = tables == "ads"
+                clicks = pdf["clicks"].to_numpy(dtype="float64", na_value=np.nan)[ad_rows]
+                ad_seqs = seqs[ad_rows]
+                for probe_id, threshold in thresholds:
+                    hits = ad_seqs[clicks > threshold]
+                    if hits.size:
+                        fold(probe_id, hits)
         out_probe, out_seq, out_count = [], [], []
         for probe_id, found in best.items():
             out_probe += [probe_id] * (len(found) + 1)
