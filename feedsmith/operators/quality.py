@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedsmith.functions.timefmt import clf_local_date, clf_time, iso_utc, leading_date, sql_datetime_utc, utc_date
 from feedsmith.operators import governance as G
 from feedsmith.operators.feeds import FeedSpec
+from feedsmith.operators.ranking import slices
 from feedsmith.operators.validate import rule_reasons
 
 LATE_AFTER_SECONDS = 3600
@@ -96,7 +97,7 @@ def prior_running_max(df: DataFrame, group: str, order: str, value: str, out: st
     one row per slice and group).
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, F.col(group), F.col(order)).withColumn("_slice", F.spark_partition_id())
+    sliced = slices(df, n, [F.col(group), F.col(order)])
     maxima = sliced.groupBy(group, "_slice").agg(F.max(value).alias("_slice_max"))
     earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = maxima.withColumn("_carry", F.max("_slice_max").over(earlier)).drop("_slice_max")

@@ -13,6 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedsmith.session import work_dir
+
+
+def slices(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
+    """Rows range-partitioned on ``order`` with their slice number ``_slice``.
+
+    Range bounds come from sampling, so two evaluations could cut different
+    slices; the sliced rows are checkpointed once so every consumer sees the same
+    slices (and a lost executor recomputes nothing upstream).
+    """
+    work_dir(df.sparkSession)
+    return df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+
 
 def rank_within(df: DataFrame, groups: list[str], order: list[Column], *, ties: bool = False,
                 num_partitions: int | None = None, out: str = "rank") -> DataFrame:
@@ -25,7 +38,7 @@ def rank_within(df: DataFrame, groups: list[str], order: list[Column], *, ties:
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in groups]
-    sliced = df.repartitionByRange(n, *keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = slices(df, n, [*keys, *order])
     sizes = sliced.groupBy("_slice", *groups).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))) \

@@ -202,3 +202,203 @@ BY_JOB = {
     "hashtag_counts": HASHTAG_COUNTS_SQL,
     "campaign_performance": CAMPAIGN_PERFORMANCE_SQL,
 }
+
+
+# ------------------------------------------------------------ more jobs
+
+def _leading_date(col: str) -> str:
+    return (f"(CASE WHEN regexp_matches(substr({col}, 1, 10), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+            f"THEN TRY_CAST(substr({col}, 1, 10) AS DATE) END)")
+
+
+def _sql_utc(col: str) -> str:
+    return (f"(CASE WHEN regexp_matches({col}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') "
+            f"THEN TRY_STRPTIME({col}, '%Y-%m-%d %H:%M:%S') END)")
+
+
+def _iso_utc(col: str) -> str:
+    return (f"(CASE WHEN regexp_matches({col}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z$') "
+            f"THEN TRY_STRPTIME({col}, '%Y-%m-%dT%H:%M:%SZ') END)")
+
+
+def _clf_utc(col: str) -> str:
+    return (f"(CASE WHEN regexp_matches({col}, '^[0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}$') "
+            f"THEN (TRY_STRPTIME({col}, '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UTC') END)")
+
+
+def _clf_local_date(col: str) -> str:
+    return (f"(CASE WHEN regexp_matches({col}, '^[0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}$') "
+            f"THEN CAST(TRY_STRPTIME(substr({col}, 1, 11), '%d/%b/%Y') AS DATE) END)")
+
+
+CLEANED_AD_CAMPAIGNS_SQL = f"""
+SELECT _seq, _id, ad_id, campaign_id, timestamp, {_num('impressions')} AS impressions, {_num('clicks')} AS clicks,
+       {_num('conversions')} AS conversions, {_num('spend')} AS spend, currency, '1.3.5' AS version
+FROM ({TAGGED_AD_CAMPAIGNS_SQL}) WHERE len(reject_reasons) = 0
+"""
+
+CLEANED_SOCIAL_POSTS_SQL = f"""
+SELECT _seq, _id, post_id, user_id, timestamp, text, hashtags,
+       {{'likes': {_num('reactions.likes')}, 'shares': {_num('reactions.shares')},
+         'comments': {_num('reactions.comments')}}} AS reactions, '1.3.5' AS version
+FROM ({TAGGED_SOCIAL_POSTS_SQL}) WHERE len(reject_reasons) = 0
+"""
+
+CLEANED_ACCESS_LOGS_SQL = f"""
+SELECT _seq, _id, log, ip, ident, "user", timestamp, method, url, protocol, {_num('status')} AS status, bytes,
+       referrer, user_agent, '1.3.5' AS version
+FROM ({TAGGED_ACCESS_LOGS_SQL}) WHERE len(reject_reasons) = 0
+"""
+
+CURATE_LOGS_UNRULED_SQL = "SELECT _seq, _id, log, '1.3.5' AS version FROM logs_raw"
+
+CURATE_ALL_FEEDS_SQL = f"""
+SELECT 'KPI_fiability_' || CASE feed WHEN 'social_data' THEN 'social_data' WHEN 'ad_campaign' THEN 'ad_campaign'
+                                     ELSE feed END AS KPI_name, kpi AS KPI_value
+FROM ({FEED_QUALITY_COUNTS_SQL})
+"""
+
+_ALL_TAGGED_SQL = f"""
+SELECT 'transactions' AS feed, _seq, reject_reasons, {_leading_date('transaction_date')} AS day,
+       {_sql_utc('transaction_date')} AS event_time FROM ({TAGGED_TRANSACTIONS_SQL})
+UNION ALL SELECT 'social_data', _seq, reject_reasons, {_leading_date('timestamp')}, {_iso_utc('timestamp')}
+  FROM ({TAGGED_SOCIAL_POSTS_SQL})
+UNION ALL SELECT 'ad_campaign', _seq, reject_reasons, {_leading_date('timestamp')}, {_iso_utc('timestamp')}
+  FROM ({TAGGED_AD_CAMPAIGNS_SQL})
+UNION ALL SELECT 'logs', _seq, reject_reasons, {_clf_local_date('timestamp')}, {_clf_utc('timestamp')}
+  FROM ({TAGGED_ACCESS_LOGS_SQL})
+"""
+
+KPI_BY_EVENT_DAY_SQL = f"""
+SELECT feed, day, count(*) FILTER (WHERE len(reject_reasons) = 0) AS cleaned,
+       count(*) FILTER (WHERE len(reject_reasons) > 0) AS quarantined,
+       (count(*) FILTER (WHERE len(reject_reasons) = 0))::DOUBLE / count(*) AS kpi
+FROM ({_ALL_TAGGED_SQL}) GROUP BY feed, day
+"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+WITH t AS ({_ALL_TAGGED_SQL}), n AS (SELECT feed, count(*) AS raw_rows FROM t GROUP BY feed),
+r AS (SELECT feed, unnest(reject_reasons) AS reason FROM t)
+SELECT r.feed, reason, count(*) AS rows, count(*)::DOUBLE / any_value(raw_rows) AS share
+FROM r JOIN n USING (feed) GROUP BY r.feed, reason
+"""
+
+PREVIEW_REJECTS_SQL = f"""
+WITH t AS (SELECT feed, _seq, reject_reasons FROM ({_ALL_TAGGED_SQL}) WHERE len(reject_reasons) > 0)
+SELECT feed, _seq, count(*) OVER (PARTITION BY feed) AS rejected, reject_reasons
+FROM t QUALIFY row_number() OVER (PARTITION BY feed ORDER BY _seq) <= 20
+"""
+
+_LATE_SQL = f"""
+WITH t AS (SELECT feed, _seq, event_time FROM ({_ALL_TAGGED_SQL}) WHERE event_time IS NOT NULL),
+p AS (SELECT *, max(event_time) OVER (PARTITION BY feed ORDER BY _seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS prior FROM t)
+SELECT feed, event_time, epoch_us(prior) - epoch_us(event_time) AS lag_us FROM p
+"""
+
+LATE_EVENT_REPORT_SQL = f"""
+SELECT feed, count(*) AS timed_rows, count(*) FILTER (WHERE lag_us > 3600000000) AS late_rows,
+       coalesce(max(lag_us) FILTER (WHERE lag_us > 3600000000) // 1000000, 0)::BIGINT AS max_lateness_seconds
+FROM ({_LATE_SQL}) GROUP BY feed
+"""
+
+LATE_ARRIVALS_BY_FEED_DAY_SQL = f"""
+SELECT feed, CAST(event_time AS DATE) AS day, count(*) AS late_rows,
+       (max(lag_us) // 1000000)::BIGINT AS max_lateness_seconds
+FROM ({_LATE_SQL}) WHERE lag_us > 3600000000 GROUP BY ALL
+"""
+
+DAILY_COMPLETED_REVENUE_SQL = f"""
+SELECT {_leading_date('transaction_date')} AS day, count(*) AS transactions, sum(total_amount)::DECIMAL(38,6) AS revenue
+FROM ({CLEANED_TRANSACTIONS_SQL}) WHERE transaction_status = 'Completed' GROUP BY 1
+"""
+
+PRODUCT_SALES_RANKING_SQL = f"""
+SELECT product_id, units, revenue, transactions, CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS rank
+FROM (SELECT product_id, sum(quantity)::DECIMAL(38,6) AS units, sum(total_amount)::DECIMAL(38,6) AS revenue,
+             count(*) AS transactions
+      FROM ({CLEANED_TRANSACTIONS_SQL}) WHERE transaction_status = 'Completed' GROUP BY product_id)
+"""
+
+USER_ENGAGEMENT_SQL = f"""
+SELECT user_id, count(*) AS posts, sum(reactions.likes)::DECIMAL(38,6) AS likes,
+       sum(reactions.shares)::DECIMAL(38,6) AS shares, sum(reactions.comments)::DECIMAL(38,6) AS comments
+FROM ({CLEANED_SOCIAL_POSTS_SQL}) GROUP BY user_id
+"""
+
+TOP_HASHTAGS_PER_DAY_SQL = f"""
+WITH t AS (SELECT {_leading_date('timestamp')} AS day,
+                  unnest(list_distinct(list_filter(hashtags, lambda x: x IS NOT NULL))) AS hashtag
+           FROM ({CLEANED_SOCIAL_POSTS_SQL})),
+c AS (SELECT day, hashtag, count(*) AS posts FROM t WHERE day IS NOT NULL GROUP BY ALL)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY posts DESC, hashtag) AS INTEGER) AS rank, hashtag, posts
+FROM c QUALIFY rank <= 3
+"""
+
+STATUS_COUNTS_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', {_clf_utc('timestamp')}) AS hour, CAST(status AS INTEGER) AS status, count(*) AS requests,
+       coalesce(sum(CASE WHEN regexp_matches(bytes, '^[0-9]+$') THEN TRY_CAST(bytes AS BIGINT) END), 0)::BIGINT AS bytes
+FROM ({CLEANED_ACCESS_LOGS_SQL}) WHERE {_clf_utc('timestamp')} IS NOT NULL GROUP BY 1, 2
+"""
+
+REQUESTS_PER_IP_SQL = f"""
+SELECT ip, count(*) AS requests, count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+       min({_clf_utc('timestamp')}) AS first_seen, max({_clf_utc('timestamp')}) AS last_seen
+FROM ({CLEANED_ACCESS_LOGS_SQL}) GROUP BY ip
+"""
+
+ERROR_RATE_BY_PATH_SQL = f"""
+SELECT split_part(url, '?', 1) AS path, count(*) AS requests,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+       (count(*) FILTER (WHERE status BETWEEN 500 AND 599))::DOUBLE / count(*) AS error_rate
+FROM ({CLEANED_ACCESS_LOGS_SQL}) GROUP BY 1
+"""
+
+SEARCH_POSTS_BY_USER_SQL = f"""
+SELECT * FROM ({CLEANED_SOCIAL_POSTS_SQL}) WHERE user_id = 'user_7' ORDER BY _seq LIMIT 5
+"""
+
+SEARCH_ADS_BY_CLICKS_SQL = f"""
+SELECT * FROM ({CLEANED_AD_CAMPAIGNS_SQL}) WHERE clicks > 50 ORDER BY _seq LIMIT 100
+"""
+
+TOP_ADS_BY_CLICKS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY clicks DESC, _seq) AS INTEGER) AS rank, *
+FROM ({CLEANED_AD_CAMPAIGNS_SQL}) ORDER BY clicks DESC, _seq LIMIT 100
+"""
+
+DUPLICATE_KEY_REPORT_SQL = f"""
+WITH s AS (SELECT post_id AS key_id, NULL::VARCHAR AS campaign_id, _seq, len({_reasons(_SOCIAL_RULES)}) = 0 AS ok
+           FROM social_data_raw WHERE post_id IS NOT NULL),
+a AS (SELECT ad_id AS key_id, campaign_id, _seq, len({_reasons(_AD_RULES)}) = 0 AS ok
+      FROM ad_campaign_raw WHERE ad_id IS NOT NULL AND campaign_id IS NOT NULL)
+SELECT 'social_data' AS feed, key_id, campaign_id, count(*) AS rows, count(*) FILTER (WHERE ok) AS rule_valid,
+       min(_seq) FILTER (WHERE ok) AS kept_seq FROM s GROUP BY key_id, campaign_id HAVING count(*) > 1
+UNION ALL
+SELECT 'ad_campaign', key_id, campaign_id, count(*), count(*) FILTER (WHERE ok), min(_seq) FILTER (WHERE ok)
+FROM a GROUP BY key_id, campaign_id HAVING count(*) > 1
+"""
+
+BY_JOB.update({
+    "curate_ad_campaigns": CLEANED_AD_CAMPAIGNS_SQL,
+    "curate_social_posts": CLEANED_SOCIAL_POSTS_SQL,
+    "curate_access_logs": CLEANED_ACCESS_LOGS_SQL,
+    "curate_logs_unruled": CURATE_LOGS_UNRULED_SQL,
+    "curate_all_feeds": CURATE_ALL_FEEDS_SQL,
+    "kpi_by_event_day": KPI_BY_EVENT_DAY_SQL,
+    "reject_reason_counts": REJECT_REASON_COUNTS_SQL,
+    "preview_rejects": PREVIEW_REJECTS_SQL,
+    "late_event_report": LATE_EVENT_REPORT_SQL,
+    "late_arrivals_by_feed_day": LATE_ARRIVALS_BY_FEED_DAY_SQL,
+    "daily_completed_revenue": DAILY_COMPLETED_REVENUE_SQL,
+    "product_sales_ranking": PRODUCT_SALES_RANKING_SQL,
+    "user_engagement": USER_ENGAGEMENT_SQL,
+    "top_hashtags_per_day": TOP_HASHTAGS_PER_DAY_SQL,
+    "status_counts_by_hour": STATUS_COUNTS_BY_HOUR_SQL,
+    "requests_per_ip": REQUESTS_PER_IP_SQL,
+    "error_rate_by_path": ERROR_RATE_BY_PATH_SQL,
+    "search_posts_by_user": SEARCH_POSTS_BY_USER_SQL,
+    "search_ads_by_clicks": SEARCH_ADS_BY_CLICKS_SQL,
+    "top_ads_by_clicks": TOP_ADS_BY_CLICKS_SQL,
+    "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
+})

@@ -3,6 +3,8 @@ import decimal
 
 
 def norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
