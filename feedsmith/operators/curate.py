@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -89,7 +90,10 @@ def curate_all(spark: SparkSession, raws: dict[str, DataFrame], specs: list[Feed
     """Full refresh: curate every feed with one run date, then replace the
     governance table with exactly this run's KPIs."""
     day = as_date(run_date)
-    results = [curate_feed(spark, raws[s.name], s, warehouse, day, publish_kpi=False) for s in specs]
+    # feeds are independent: their jobs run concurrently and share the executors
+    with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+        results = list(pool.map(lambda s: curate_feed(spark, raws[s.name], s, warehouse, day, publish_kpi=False),
+                                specs))
     G.replace_governance(spark, table_path(warehouse, "governance"), [(r.kpi_name, r.kpi) for r in results])
     return results
 

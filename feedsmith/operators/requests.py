@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from feedsmith.operators.ranking import rank_within
 from feedsmith.operators.search import AD_SEARCH_CAP, DEFAULT_LIMIT, DEFAULT_MIN_CLICKS
+from feedsmith.session import work_dir
 
 TX_PREFIX = "/transactions/search/"
 USER_PREFIX = "/transactions/social/search/"
@@ -28,6 +29,9 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 
 # Probes shipped to tasks per pass; more probes are answered in further passes.
 PROBES_PER_PASS = 1000
+# Largest number of surviving matches of one probe ranked by a plain window;
+# beyond it (very large limits) the range-sliced ranker is used.
+WINDOW_ROWS_LIMIT = 1_000_000
 
 
 def _param(query: Column, name: str) -> Column:
@@ -159,10 +163,18 @@ def answer_probes(probes: DataFrame, tx: DataFrame, posts: DataFrame, ads: DataF
     trimmed = results[0]
     for r in results[1:]:
         trimmed = trimmed.unionByName(r)
+    work_dir(spark)
+    trimmed = trimmed.checkpoint()
     counts = trimmed.filter(F.col("_seq").isNull()).groupBy("probe_id") \
                     .agg(F.sum("matches").cast("bigint").alias("matches"))
-    ranked = rank_within(trimmed.filter(F.col("_seq").isNotNull()).select("probe_id", "_seq"),
-                         ["probe_id"], [F.col("_seq")])
+    survivors = trimmed.filter(F.col("_seq").isNotNull()).select("probe_id", "_seq")
+    largest = survivors.groupBy("probe_id").count().agg(F.max("count")).first()[0] or 0
+    if largest <= WINDOW_ROWS_LIMIT:
+        # every probe's survivors fit one task comfortably
+        ranked = survivors.withColumn("rank", F.row_number().over(
+            Window.partitionBy("probe_id").orderBy("_seq")).cast("int"))
+    else:
+        ranked = rank_within(survivors, ["probe_id"], [F.col("_seq")])
     need = probes.select("probe_id", "need")
     kept = ranked.join(need, "probe_id").filter(F.col("rank") <= F.col("need")) \
                  .select("probe_id", "rank", F.col("_seq").alias("record_seq"), F.lit(None).cast("bigint").alias("matches"))
@@ -184,7 +196,7 @@ def serve(requests: DataFrame, tx: DataFrame, posts: DataFrame, ads: DataFrame)
     """(records served per request, outcome per request)."""
     parsed, probes = plan_requests(requests)
     probes = probes.checkpoint()
-    answers = answer_probes(probes, tx, posts, ads).checkpoint()
+    answers = answer_probes(probes, tx, posts, ads)
     hits = answers.filter(F.col("rank").isNotNull())
     counts = answers.filter(F.col("rank").isNull()).select("probe_id", "matches")
     good = parsed.filter(~F.col("bad"))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from feedsmith.functions.jsonmsg import as_object, json_type
 from feedsmith.functions.timefmt import utc_date
-from feedsmith.operators import governance as G
-from feedsmith.operators.curate import curate_feed
+from feedsmith.operators.curate import curate_all
 from feedsmith.operators.feeds import FEEDS_BY_DATASET
 from feedsmith.operators.routing import accepted, generated_id, record_id_report, refused, screen
 from feedsmith.operators.validate import tag
@@ -113,11 +112,8 @@ def infer_feed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def curate_raw_zone(spark: SparkSession, raw_path: str, warehouse: str, run_date: RunDate) -> DataFrame:
     """Curate every dataset of a raw zone and replace governance with the four KPIs."""
     raw = spark.read.parquet(raw_path)
-    results = []
-    for dataset in CURATION_DATASETS:
-        spec = FEEDS_BY_DATASET[dataset]
-        results.append(curate_feed(spark, parse_dataset(raw, spec), spec, warehouse, run_date, publish_kpi=False))
-    G.replace_governance(spark, f"{warehouse}/governance", [(r.kpi_name, r.kpi) for r in results])
+    specs = [FEEDS_BY_DATASET[d] for d in CURATION_DATASETS]
+    curate_all(spark, {s.name: parse_dataset(raw, s) for s in specs}, specs, warehouse, run_date)
     return spark.read.parquet(f"{warehouse}/governance")
 
 
