@@ -402,3 +402,37 @@ BY_JOB.update({
     "top_ads_by_clicks": TOP_ADS_BY_CLICKS_SQL,
     "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
 })
+
+
+# ------------------------------------------------------------ streaming jobs (final results)
+
+STREAM_DEDUP_SOCIAL_POSTS_SQL = f"""
+SELECT _seq, post_id, user_id, timestamp FROM ({CLEANED_SOCIAL_POSTS_SQL})
+"""
+
+STREAM_LOG_STATUS_WINDOWS_SQL = f"""
+SELECT make_timestamp((epoch_us(t) // 300000000) * 300000000) AS window_start, CAST(status AS INTEGER) AS status,
+       count(*) AS requests
+FROM (SELECT {_clf_utc('timestamp')} AS t, status FROM ({CLEANED_ACCESS_LOGS_SQL}))
+WHERE t IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_CAMPAIGN_CLICKS_HOURLY_SQL = f"""
+SELECT date_trunc('hour', t) AS hour, campaign_id, currency, count(*) AS ads, sum(clicks)::DECIMAL(38,6) AS clicks,
+       sum(spend)::DECIMAL(38,6) AS spend
+FROM (SELECT {_iso_utc('timestamp')} AS t, * FROM ({CLEANED_AD_CAMPAIGNS_SQL}))
+WHERE t IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+STREAM_KPI_RUNNING_SQL = f"""
+SELECT 'KPI_fiability_' || feed AS KPI_name, cleaned, raw_rows - cleaned AS quarantined, kpi AS KPI_value
+FROM ({FEED_QUALITY_COUNTS_SQL})
+"""
+
+BY_JOB.update({
+    "stream_curate_transactions": CLEANED_TRANSACTIONS_SQL,
+    "stream_dedup_social_posts": STREAM_DEDUP_SOCIAL_POSTS_SQL,
+    "stream_log_status_windows": STREAM_LOG_STATUS_WINDOWS_SQL,
+    "stream_campaign_clicks_hourly": STREAM_CAMPAIGN_CLICKS_HOURLY_SQL,
+    "stream_kpi_running": STREAM_KPI_RUNNING_SQL,
+})
