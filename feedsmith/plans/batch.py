@@ -296,3 +296,25 @@ def log_traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedsmith.operators.insights import log_traffic_anomalies as anomalies
 
     return anomalies(_logs(spark, tables_dir))
+
+
+def quarantine_of_transactions(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
+                               run_date: RunDate = DEFAULT_RUN_DATE) -> DataFrame:
+    """Curate transactions; returns the written quarantine table with reject reasons."""
+    wh = warehouse_or_new(spark, warehouse, "curate-transactions")
+    result = curate_feed(spark, raw_feed(spark, tables_dir, TRANSACTIONS), TRANSACTIONS, wh, run_date)
+    return spark.read.parquet(result.invalid_path)
+
+
+def governance_after_one_feed(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
+                              run_date: RunDate = DEFAULT_RUN_DATE) -> DataFrame:
+    """Curate social posts alone; returns the governance table with its appended KPI row."""
+    wh = warehouse_or_new(spark, warehouse, "curate-social")
+    curate_feed(spark, raw_feed(spark, tables_dir, SOCIAL_POSTS), SOCIAL_POSTS, wh, run_date)
+    return spark.read.parquet(f"{wh}/governance")
+
+
+def unmatched_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged search requests that are well formed but match nothing: the calls a
+    service would answer with a not-found error."""
+    return search_request_outcomes(spark, tables_dir).filter(F.col("outcome") == "not_found")
