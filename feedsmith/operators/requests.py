@@ -141,45 +141,80 @@ def _trim(probes: list[tuple[int, str, str | None, float | None, int]]):
     return run
 
 
-def answer_probes(probes: DataFrame, tx: DataFrame, posts: DataFrame, ads: DataFrame) -> DataFrame:
-    """For each probe: ``probe_id, rank, record_seq`` of its first ``need`` matches,
-    plus one row with ``rank`` NULL carrying the total ``matches``."""
-    spark = probes.sparkSession
-    rows = (tx.select("_seq", F.col("payment_method"), F.lit(None).cast("string").alias("user_id"),
-                      F.lit(None).cast("double").alias("clicks"), F.lit("payment_method").alias("_table"))
-              .unionByName(posts.select("_seq", F.lit(None).cast("string").alias("payment_method"), "user_id",
-                                        F.lit(None).cast("double").alias("clicks"), F.lit("user_id").alias("_table")))
-              .unionByName(ads.select("_seq", F.lit(None).cast("string").alias("payment_method"),
-                                      F.lit(None).cast("string").alias("user_id"), F.col("clicks").cast("double"),
-                                      F.lit("ads").alias("_table"))))
-    # the probe list is bounded by the distinct requests; shipped in passes of bounded size
-    listed = probes.orderBy("probe_id").collect()
+def _searchable_rows(tx: DataFrame, posts: DataFrame, ads: DataFrame) -> DataFrame:
+    """``_seq``, the searched columns and the source ``_table`` of every cleaned row."""
+    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
+    return (tx.select("_seq", "payment_method", none_s.alias("user_id"), none_d.alias("clicks"),
+                      F.lit("payment_method").alias("_table"))
+              .unionByName(posts.select("_seq", none_s.alias("payment_method"), "user_id", none_d.alias("clicks"),
+                                        F.lit("user_id").alias("_table")))
+              .unionByName(ads.select("_seq", none_s.alias("payment_method"), none_s.alias("user_id"),
+                                      F.col("clicks").cast("double"), F.lit("ads").alias("_table"))))
+
+
+def _rank_survivors(survivors: DataFrame) -> DataFrame:
+    """Rank ``probe_id, _seq`` rows by ``_seq`` within each probe: a plain window when
+    the largest probe is small (checked), the range-sliced ranker otherwise."""
+    largest = survivors.groupBy("probe_id").count().agg(F.max("count")).first()[0] or 0
+    if largest <= WINDOW_ROWS_LIMIT:
+        return survivors.withColumn("rank", F.row_number().over(
+            Window.partitionBy("probe_id").orderBy("_seq")).cast("int"))
+    return rank_within(survivors, ["probe_id"], [F.col("_seq")])
+
+
+def _shipped(rows: DataFrame, listed: list) -> tuple[DataFrame, DataFrame] | None:
+    """Probes shipped to the scan tasks (in passes of bounded size), which keep only
+    the first ``need`` matches per probe of their own rows."""
     results = []
     for start in range(0, len(listed), PROBES_PER_PASS):
         chunk = [(r.probe_id, r.route, r.key, r.threshold, int(r.need)) for r in listed[start:start + PROBES_PER_PASS]]
         results.append(rows.mapInPandas(_trim(chunk), "probe_id int, _seq bigint, matches bigint"))
     if not results:
-        return spark.createDataFrame([], "probe_id int, rank int, record_seq bigint, matches bigint")
+        return None
     trimmed = results[0]
     for r in results[1:]:
         trimmed = trimmed.unionByName(r)
-    work_dir(spark)
     trimmed = trimmed.checkpoint()
     counts = trimmed.filter(F.col("_seq").isNull()).groupBy("probe_id") \
                     .agg(F.sum("matches").cast("bigint").alias("matches"))
-    survivors = trimmed.filter(F.col("_seq").isNotNull()).select("probe_id", "_seq")
-    largest = survivors.groupBy("probe_id").count().agg(F.max("count")).first()[0] or 0
-    if largest <= WINDOW_ROWS_LIMIT:
-        # every probe's survivors fit one task comfortably
-        ranked = survivors.withColumn("rank", F.row_number().over(
-            Window.partitionBy("probe_id").orderBy("_seq")).cast("int"))
-    else:
-        ranked = rank_within(survivors, ["probe_id"], [F.col("_seq")])
+    return _rank_survivors(trimmed.filter(F.col("_seq").isNotNull()).select("probe_id", "_seq")), counts
+
+
+def _joined(rows: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Equality probes answered by a join on (table, key) when there are too many to
+    ship; matches are ranked per probe with the range-sliced ranker."""
+    keyed = rows.filter(F.col("_table") != "ads").select(
+        "_seq", F.col("_table").alias("route"),
+        F.when(F.col("_table") == "payment_method", F.col("payment_method")).otherwise(F.col("user_id")).alias("key"))
+    matched = keyed.join(probes.select("route", "key", "probe_id"), ["route", "key"]).select("probe_id", "_seq")
+    matched = matched.checkpoint()
+    counts = matched.groupBy("probe_id").agg(F.count(F.lit(1)).alias("matches"))
+    return _rank_survivors(matched), counts
+
+
+def answer_probes(probes: DataFrame, tx: DataFrame, posts: DataFrame, ads: DataFrame) -> DataFrame:
+    """For each probe: ``probe_id, rank, record_seq`` of its first ``need`` matches,
+    plus one row with ``rank`` NULL carrying the total ``matches``."""
+    spark = probes.sparkSession
+    work_dir(spark)
+    rows = _searchable_rows(tx, posts, ads)
+    equality = probes.filter(F.col("route") != "min_clicks")
+    many = equality.count() > PROBES_PER_PASS
+    shipped = probes.filter(F.col("route") == "min_clicks") if many else probes
+    # bounded: distinct click thresholds, plus equality probes only while they fit one pass
+    parts = [p for p in (_shipped(rows, shipped.orderBy("probe_id").collect()),
+                         _joined(rows, equality) if many else None) if p is not None]
+    if not parts:
+        return spark.createDataFrame([], "probe_id int, rank int, record_seq bigint, matches bigint")
     need = probes.select("probe_id", "need")
-    kept = ranked.join(need, "probe_id").filter(F.col("rank") <= F.col("need")) \
-                 .select("probe_id", "rank", F.col("_seq").alias("record_seq"), F.lit(None).cast("bigint").alias("matches"))
-    return kept.unionByName(counts.select("probe_id", F.lit(None).cast("int").alias("rank"),
-                                          F.lit(None).cast("bigint").alias("record_seq"), "matches"))
+    out = None
+    for ranked, counts in parts:
+        kept = ranked.join(need, "probe_id").filter(F.col("rank") <= F.col("need")).select(
+            "probe_id", "rank", F.col("_seq").alias("record_seq"), F.lit(None).cast("bigint").alias("matches"))
+        part = kept.unionByName(counts.select("probe_id", F.lit(None).cast("int").alias("rank"),
+                                              F.lit(None).cast("bigint").alias("record_seq"), "matches"))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def plan_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:

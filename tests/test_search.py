@@ -66,3 +66,13 @@ def test_served_rows_match_brute_force(spark, small_dir):
         assert sorted(served.get(rid, [])) == want
         assert outcomes[rid].outcome == ("ok" if seqs else "not_found")
         assert outcomes[rid].returned == len(want)
+
+
+def test_join_path_matches_shipped_path(spark, small_dir, monkeypatch):
+    from feedsmith.operators import requests as RQ
+
+    shipped = sorted(batch.serve_search_requests(spark, small_dir).collect())
+    outcomes = sorted(batch.search_request_outcomes(spark, small_dir).collect())
+    monkeypatch.setattr(RQ, "PROBES_PER_PASS", 2)
+    assert sorted(batch.serve_search_requests(spark, small_dir).collect()) == shipped
+    assert sorted(batch.search_request_outcomes(spark, small_dir).collect()) == outcomes
