@@ -318,3 +318,12 @@ def unmatched_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame
     """Logged search requests that are well formed but match nothing: the calls a
     service would answer with a not-found error."""
     return search_request_outcomes(spark, tables_dir).filter(F.col("outcome") == "not_found")
+
+
+def quarantine_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows per feed, failed rule and event day, to see when a rule
+    started failing (a row failing two rules counts under both)."""
+    parts = [t.select(F.lit(feed).alias("feed"), Q.event_day(FEEDS[feed]).alias("day"),
+                      F.explode("reject_reasons").alias("reason"))
+             for feed, t in all_tagged(spark, tables_dir).items()]
+    return Q.union_all(parts).groupBy("feed", "reason", "day").agg(F.count(F.lit(1)).alias("rows"))

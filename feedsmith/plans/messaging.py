@@ -255,3 +255,9 @@ def rejects_by_landing_file(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("valid")).alias("cleaned"), F.count_if(~F.col("valid")).alias("quarantined"))
     return counts.join(top, ["path", "modificationTime"], "left").select(
         "path", "modificationTime", "dataset", "records", "refused", "cleaned", "quarantined")
+
+
+def unreadable_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing file versions with a known suffix that emit nothing because they cannot
+    be read, with the reason: invalid_utf8, invalid_json or not_array."""
+    return L.unreadable_versions(_landing(spark, tables_dir)).select("path", "modificationTime", "reason")

@@ -436,3 +436,10 @@ BY_JOB.update({
     "stream_campaign_clicks_hourly": STREAM_CAMPAIGN_CLICKS_HOURLY_SQL,
     "stream_kpi_running": STREAM_KPI_RUNNING_SQL,
 })
+
+QUARANTINE_REASONS_BY_DAY_SQL = f"""
+SELECT feed, reason, day, count(*) AS rows
+FROM (SELECT feed, day, unnest(reject_reasons) AS reason FROM ({_ALL_TAGGED_SQL})) GROUP BY ALL
+"""
+
+BY_JOB["quarantine_reasons_by_day"] = QUARANTINE_REASONS_BY_DAY_SQL

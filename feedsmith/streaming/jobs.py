@@ -225,22 +225,35 @@ def stream_feed_message_counts(spark: SparkSession, tables_dir: str, warehouse:
 
 def stream_new_files(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Ingest the first version of each landing path as it appears; later versions
-    of a seen path are ignored. Records are published to the topic."""
+    of a seen path are ignored. Records are published to the topic.
+
+    Each micro-batch keeps the earliest version per path and drops paths already in
+    the ``seen`` table, which gains one folder per batch id (so a replayed batch
+    neither loses nor repeats a file). File contents stay in the JVM throughout.
+    """
     wh = warehouse_or_new(spark, warehouse, "stream-files")
     listing = table_stream(spark, tables_dir, "landing_files")
-    firsts = _first_versions(listing)
+    seen_path = f"{wh}/seen"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        records = L.file_records(batch.filter(~F.col("duplicate")))
+        earliest = batch.groupBy("path").agg(F.min("modificationTime").alias("modificationTime"))
+        seen = _seen_before(spark, seen_path, batch_id)
+        new = earliest.join(seen, "path", "left_anti")
+        firsts = batch.join(new, ["path", "modificationTime"], "left_semi")
+        records = L.file_records(firsts).persist()
         write_batch(records, f"{wh}/records", batch_id)
         write_batch(encode_records(records), f"{wh}/topic", batch_id)
+        write_batch(new.select("path"), seen_path, batch_id)
+        records.unpersist()
 
-    run_until_caught_up(firsts.writeStream.foreachBatch(sink), f"{wh}/checkpoint")
+    run_until_caught_up(listing.writeStream.foreachBatch(sink), f"{wh}/checkpoint")
     return read_batches(spark, f"{wh}/records", L.RECORD_SCHEMA)
 
 
-def _first_versions(listing: DataFrame) -> DataFrame:
-    """Listing rows flagged ``duplicate`` unless they are the earliest version of their path."""
-    with_order = listing.select("path", "modificationTime", "content",
-                                F.unix_micros("modificationTime").alias("_t"))
-    return flag_first_seen(with_order, ["path"], order="_t").drop("_t")
+def _seen_before(spark: SparkSession, seen_path: str, batch_id: int) -> DataFrame:
+    """Paths recorded by earlier micro-batches (a replay of this batch ignores its own rows)."""
+    from feedsmith.session import path_exists
+
+    if not path_exists(spark, seen_path):
+        return spark.createDataFrame([], "path string")
+    return spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id).select("path")

@@ -33,3 +33,14 @@ def test_stream_kpi_equals_full_refresh(spark, small_dir, tmp_dir):
     kpi = {r.KPI_name: r.KPI_value for r in jobs.stream_kpi_running(spark, small_dir, warehouse=tmp_dir).collect()}
     gov = {r.KPI_name: r.KPI_value for r in batch.curate_all_feeds(spark, small_dir, warehouse=tmp_dir + "/b").collect()}
     assert kpi == gov
+
+
+def test_stream_new_files_takes_first_versions_once(spark, small_dir, tmp_dir):
+    from pyspark.sql import functions as F
+
+    got = rows_of(jobs.stream_new_files(spark, small_dir, warehouse=tmp_dir))
+    records = messaging.ingest_landing_files(spark, small_dir, warehouse=tmp_dir + "/b")
+    firsts = records.groupBy("path").agg(F.min("modificationTime").alias("modificationTime"))
+    assert got == rows_of(records.join(firsts, ["path", "modificationTime"], "left_semi")
+                          .select("path", "modificationTime", "record_index", "value"))
+    assert rows_of(jobs.stream_new_files(spark, small_dir, warehouse=tmp_dir)) == got
