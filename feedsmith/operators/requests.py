@@ -84,7 +84,8 @@ def _trim(probes: list[tuple[int, str, str | None, float | None, int]]):
     comparison each. Batches are folded one at a time, so a task holds at most
     ``need`` sequence numbers per probe besides the current Arrow batch.
     """
-    lookup: dict[str, dict[str, int]] = {"payment_method": {}, "user_id": {}}
+    lookup: dict[str, list[str]] = {"payment_method": [], "user_id": []}
+    index: dict[str, dict[str, int]] = {"payment_method": {}, "user_id": {}}
     thresholds = []
     need_of = {}
     for probe_id, route, key, threshold, need in probes:
@@ -92,13 +93,14 @@ def _trim(probes: list[tuple[int, str, str | None, float | None, int]]):
         if route == "min_clicks":
             thresholds.append((probe_id, threshold))
         else:
-            lookup[route][key] = probe_id
+            index[route][key] = len(lookup[route])
+            lookup[route].append(probe_id)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best: dict[int, np.ndarray] = {}
         total: dict[int, int] = {}
 
-        def fold(probe_id: int, hits: np.ndarray) -> None:
+        def fold(probe_id: str, hits: np.ndarray) -> None:
             total[probe_id] = total.get(probe_id, 0) + int(hits.size)
             merged = np.concatenate([best.get(probe_id, hits[:0]), hits])
             need = need_of[probe_id]
@@ -111,7 +113,7 @@ def _trim(probes: list[tuple[int, str, str | None, float | None, int]]):
                 if not keys:
                     continue
                 rows = tables == route
-                ids = pdf.loc[rows, route].map(keys).to_numpy(dtype="float64", na_value=np.nan)
+                ids = pdf.loc[rows, route].map(index[route]).to_numpy(dtype="float64", na_value=np.nan)
                 found = ~np.isnan(ids)
                 if not found.any():
                     continue
@@ -120,8 +122,8 @@ def _trim(probes: list[tuple[int, str, str | None, float | None, int]]):
                 pid, seq = pid[order], seq[order]
                 firsts, starts = np.unique(pid, return_index=True)
                 ends = np.append(starts[1:], pid.size)
-                for probe_id, lo, hi in zip(firsts, starts, ends):
-                    fold(int(probe_id), seq[lo:hi])
+                for slot, lo, hi in zip(firsts, starts, ends):
+                    fold(keys[int(slot)], seq[lo:hi])
             if thresholds:
                 ad_rows = tables == "ads"
                 clicks = pdf["clicks"].to_numpy(dtype="float64", na_value=np.nan)[ad_rows]
@@ -135,7 +137,7 @@ def _trim(probes: list[tuple[int, str, str | None, float | None, int]]):
             out_probe += [probe_id] * (len(found) + 1)
             out_seq += [int(x) for x in found] + [None]
             out_count += [None] * len(found) + [total[probe_id]]
-        yield pd.DataFrame({"probe_id": pd.Series(out_probe, dtype="int32"),
+        yield pd.DataFrame({"probe_id": pd.Series(out_probe, dtype="object"),
                             "_seq": pd.Series(out_seq, dtype="Int64"),
                             "matches": pd.Series(out_count, dtype="Int64")})
     return run
@@ -168,7 +170,7 @@ def _shipped(rows: DataFrame, listed: list) -> tuple[DataFrame, DataFrame] | Non
     results = []
     for start in range(0, len(listed), PROBES_PER_PASS):
         chunk = [(r.probe_id, r.route, r.key, r.threshold, int(r.need)) for r in listed[start:start + PROBES_PER_PASS]]
-        results.append(rows.mapInPandas(_trim(chunk), "probe_id int, _seq bigint, matches bigint"))
+        results.append(rows.mapInPandas(_trim(chunk), "probe_id string, _seq bigint, matches bigint"))
     if not results:
         return None
     trimmed = results[0]
@@ -205,7 +207,7 @@ def answer_probes(probes: DataFrame, tx: DataFrame, posts: DataFrame, ads: DataF
     parts = [p for p in (_shipped(rows, shipped.orderBy("probe_id").collect()),
                          _joined(rows, equality) if many else None) if p is not None]
     if not parts:
-        return spark.createDataFrame([], "probe_id int, rank int, record_seq bigint, matches bigint")
+        return spark.createDataFrame([], "probe_id string, rank int, record_seq bigint, matches bigint")
     need = probes.select("probe_id", "need")
     out = None
     for ranked, counts in parts:
@@ -218,13 +220,14 @@ def answer_probes(probes: DataFrame, tx: DataFrame, posts: DataFrame, ads: DataF
 
 
 def plan_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed requests with their ``probe_id``, and the distinct probes with ``need``."""
-    parsed = parse_requests(requests).withColumn("_pk", _probe_key(F.col("route"), F.col("key"), F.col("threshold")))
+    """Parsed requests with their ``probe_id`` (the exact route and key, as text), and
+    the distinct probes with ``need``."""
+    parsed = parse_requests(requests).withColumn(
+        "_pk", F.when(~F.col("bad"), _probe_key(F.col("route"), F.col("key"), F.col("threshold"))))
     good = parsed.filter(~F.col("bad"))
     probes = good.groupBy("_pk", "route", "key", "threshold").agg(F.max("n").alias("need"))
     # one row per distinct request target, so numbering them in one task is cheap
-    probes = probes.withColumn("probe_id", F.dense_rank().over(Window.orderBy("_pk")).cast("int"))
-    return parsed.join(probes.select("_pk", "probe_id"), "_pk", "left").drop("_pk"), probes.drop("_pk")
+    return parsed.withColumnRenamed("_pk", "probe_id"), probes.withColumnRenamed("_pk", "probe_id")
 
 
 def serve(requests: DataFrame, tx: DataFrame, posts: DataFrame, ads: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,12 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the library relies on: UTC wall clock for every date/time expression,
-# adaptive execution for skewed joins and partition coalescing.
+# adaptive execution for skewed joins and partition coalescing, and an on-disk
+# state store because streaming dedup keeps every key it has seen.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
