@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.functions.access_log import with_clf_fields
+from feedsmith.operators import insights
 from feedsmith.operators import quality as Q
 from feedsmith.operators import reports as RP
 from feedsmith.operators import search as S
 from feedsmith.operators.curate import curate_all, curate_feed
 from feedsmith.operators.feeds import (ACCESS_LOGS, ACCESS_LOGS_UNRULED, AD_CAMPAIGNS, FEEDS, SOCIAL_POSTS,
                                        TRANSACTION_FIELDS, TRANSACTIONS)
+from feedsmith.operators.requests import serve
 from feedsmith.operators.validate import validation_report
 from feedsmith.plans.catalog import (DEFAULT_RUN_DATE, all_tagged, cleaned_feed, raw_feed, read_table,
                                      warehouse_or_new)
+from feedsmith.session import work_dir
 
 RunDate = dt.date | str | None
 
@@ -264,9 +267,6 @@ def top_ads_by_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ logged requests
 
 def _served(spark: SparkSession, tables_dir: str):
-    from feedsmith.operators.requests import serve
-    from feedsmith.session import work_dir
-
     work_dir(spark)
     return serve(read_table(spark, tables_dir, "search_requests"), _tx(spark, tables_dir),
                  _posts(spark, tables_dir), _ads(spark, tables_dir))
@@ -286,16 +286,12 @@ def search_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ad_performance_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned ad records grouped into performance segments by k-means."""
-    from feedsmith.operators.insights import ad_performance_segments as segments
-
-    return segments(_ads(spark, tables_dir))
+    return insights.ad_performance_segments(_ads(spark, tables_dir))
 
 
 def log_traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours of cleaned access logs whose volumes depart from the learned baseline."""
-    from feedsmith.operators.insights import log_traffic_anomalies as anomalies
-
-    return anomalies(_logs(spark, tables_dir))
+    return insights.log_traffic_anomalies(_logs(spark, tables_dir))
 
 
 def quarantine_of_transactions(spark: SparkSession, tables_dir: str, warehouse: str | None = None,

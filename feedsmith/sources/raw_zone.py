@@ -3,11 +3,12 @@ partitioned by ``dataset``; plus parsing a dataset's payloads into feed fields."
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.operators.feeds import FeedSpec
 from feedsmith.operators.ranking import rank_within
+from feedsmith.session import path_exists
 
 # Feed fields parsed from payload JSON with every leaf as text: JSON numbers
 # become their literal text and absent keys are NULL.
@@ -42,10 +43,8 @@ def append_raw_zone(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").partitionBy("dataset").parquet(path)
 
 
-def max_seq(spark, path: str) -> int:
+def max_seq(spark: SparkSession, path: str) -> int:
     """Highest ``_seq`` already in a raw zone (0 when it does not exist yet)."""
-    from feedsmith.session import path_exists
-
     if not path_exists(spark, path):
         return 0
     got = spark.read.parquet(path).agg(F.max("_seq")).first()[0]

@@ -20,6 +20,7 @@ from feedsmith.operators.feeds import ACCESS_LOGS, AD_CAMPAIGNS, FEEDS, SOCIAL_P
 from feedsmith.operators.routing import accepted, refused, screen
 from feedsmith.operators.validate import cleaned_rows, quarantine_rows, rule_reasons, tag
 from feedsmith.plans.catalog import DEFAULT_RUN_DATE, warehouse_or_new
+from feedsmith.session import path_exists
 from feedsmith.sources import landing as L
 from feedsmith.sources.raw_zone import assign_seq
 from feedsmith.sources.topic import encode_records
@@ -52,8 +53,6 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All micro-batch folders of a table as one frame (empty before the first batch)."""
-    from feedsmith.session import path_exists
-
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(table).drop("batch_id")
@@ -62,7 +61,10 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
 def run_until_caught_up(stream_writer, checkpoint: str, timeout_s: int = 3600) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination(timeout_s)
+    finished = q.awaitTermination(timeout_s)
+    if not finished:
+        q.stop()
+        raise TimeoutError(f"stream did not catch up within {timeout_s} s; progress is kept in {checkpoint}")
     if q.exception() is not None:
         raise q.exception()
 
@@ -252,8 +254,6 @@ def stream_new_files(spark: SparkSession, tables_dir: str, warehouse: str | None
 
 def _seen_before(spark: SparkSession, seen_path: str, batch_id: int) -> DataFrame:
     """Paths recorded by earlier micro-batches (a replay of this batch ignores its own rows)."""
-    from feedsmith.session import path_exists
-
     if not path_exists(spark, seen_path):
         return spark.createDataFrame([], "path string")
     return spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id).select("path")
