@@ -105,3 +105,53 @@ def test_screening_has_no_python_udf(spark, small_dir):
     plan = screen(spark.read.parquet(f"{small_dir}/topic_messages.parquet"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
 
+
+
+def _python_payload_and_id(value):
+    obj = json.loads(value.decode("utf-8"))
+    rid = obj.get("_id")
+    if isinstance(rid, dict) and "$oid" in rid:
+        rid = rid["$oid"].lower()
+    elif not isinstance(rid, str):
+        rid = None
+    return {k: v for k, v in obj.items() if k != "_id"}, rid
+
+
+def test_payloads_and_ids_match_python(spark, odd_dir):
+    path = f"{odd_dir}/topic_messages.parquet"
+    values = {(r["partition"], r["offset"]): r["value"]
+              for r in pq.read_table(path, columns=["partition", "offset", "value"]).to_pylist()}
+    rows = screen(spark.read.parquet(path)).filter("reason IS NULL").select("partition", "offset", "_id", "payload")
+    ids = set()
+    for r in rows.collect():
+        payload, rid = _python_payload_and_id(values[(r.partition, r.offset)])
+        assert json.loads(r.payload) == payload
+        if rid is not None:
+            assert r._id == rid
+        else:
+            assert re.fullmatch(r"[0-9a-f]{24}", r._id)
+            ids.add(r._id)
+    assert len(ids) == len(set(ids))
+
+
+def test_record_id_report_matches_python(spark, odd_dir):
+    path = f"{odd_dir}/topic_messages.parquet"
+    want = {}
+    for r in pq.read_table(path, columns=["partition", "offset", "value"]).to_pylist():
+        try:
+            obj = json.loads(r["value"].decode("utf-8"), parse_constant=lambda _: (_ for _ in ()).throw(ValueError()))
+        except (ValueError, UnicodeDecodeError, AttributeError):
+            continue
+        if not isinstance(obj, dict) or "_id" not in obj:
+            continue
+        rid = obj["_id"]
+        if isinstance(rid, dict) and "$oid" in rid:
+            ok = isinstance(rid["$oid"], str) and re.fullmatch(r"[0-9a-fA-F]{24}", rid["$oid"]) is not None
+            want[(r["partition"], r["offset"])] = ("oid", ok, rid["$oid"].lower() if ok else None)
+        elif isinstance(rid, str):
+            want[(r["partition"], r["offset"])] = ("text", True, rid)
+        else:
+            want[(r["partition"], r["offset"])] = ("other", True, None)
+    got = {(r.partition, r.offset): (r.kind, r.valid, r.record_id)
+           for r in record_id_report(spark.read.parquet(path)).collect()}
+    assert got == want

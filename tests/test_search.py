@@ -1,5 +1,7 @@
 """Searches, limits, not-found errors and bulk request serving."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +78,31 @@ def test_join_path_matches_shipped_path(spark, small_dir, monkeypatch):
     monkeypatch.setattr(RQ, "PROBES_PER_PASS", 2)
     assert sorted(batch.serve_search_requests(spark, small_dir).collect()) == shipped
     assert sorted(batch.search_request_outcomes(spark, small_dir).collect()) == outcomes
+
+
+def test_request_parsing_matches_python(spark, small_dir):
+    from urllib.parse import unquote
+
+    def expected(path, query):
+        pairs = [p.split("=", 1) if "=" in p else [p, ""] for p in (query or "").split("&")]
+        first = {}
+        for name, value in pairs:
+            first.setdefault(name, value)
+        if path.startswith("/transactions/search/"):
+            route, key = "payment_method", unquote(path[len("/transactions/search/"):])
+        elif path.startswith("/transactions/social/search/"):
+            route, key = "user_id", unquote(path[len("/transactions/social/search/"):])
+        elif path == "/transactions/adcampaign/search":
+            route, key = "min_clicks", None
+        else:
+            return None, True
+        if route == "min_clicks":
+            v = first.get("minClicks", "50")
+            return route, re.fullmatch(r"-?[0-9]+", v) is None
+        v = first.get("limit", "5")
+        return route, re.fullmatch(r"-?[0-9]+", v) is None or int(v) <= 0
+
+    rows = pq.read_table(f"{small_dir}/search_requests.parquet").to_pylist()
+    got = {r.request_id: (r.route, r.bad) for r in parse_requests(spark.read.parquet(
+        f"{small_dir}/search_requests.parquet")).collect()}
+    assert got == {r["request_id"]: expected(r["path"], r["query"]) for r in rows}
