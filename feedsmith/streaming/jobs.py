@@ -39,8 +39,20 @@ def read_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files
                  .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_stream(spark, tables_dir.rstrip("/"), f"{name}.parquet")
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """A table ``<tables_dir>/<name>.parquet`` as a stream: a folder of Parquet files
+    streams each new file as it lands; a single file is streamed once."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if _is_dir(spark, path):
+        return read_stream(spark, path, "*.parquet", files_per_trigger)
+    return read_stream(spark, tables_dir.rstrip("/"), f"{name}.parquet", files_per_trigger)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -108,7 +120,8 @@ def _flagged(stream: DataFrame, spec: FeedSpec, carry: list[str]) -> DataFrame:
 
 def stream_dedup_social_posts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Emit each valid post the first time its post_id appears; later valid twins
-    go to quarantine as duplicates."""
+    go to quarantine as duplicates. Rows are expected to arrive in ``_seq`` order
+    (files land in ingest order); within a micro-batch the lowest ``_seq`` wins."""
     wh = warehouse_or_new(spark, warehouse, "stream-posts")
     spec = SOCIAL_POSTS
     carry = ["_seq", "post_id", "user_id", "timestamp"]

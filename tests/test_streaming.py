@@ -44,3 +44,29 @@ def test_stream_new_files_takes_first_versions_once(spark, small_dir, tmp_dir):
     assert got == rows_of(records.join(firsts, ["path", "modificationTime"], "left_semi")
                           .select("path", "modificationTime", "record_index", "value"))
     assert rows_of(jobs.stream_new_files(spark, small_dir, warehouse=tmp_dir)) == got
+
+
+def test_restart_picks_up_new_files_and_repeats_nothing(spark, small_dir, tmp_dir):
+    from pyspark.sql import functions as F
+
+    # the raw table arrives as files in _seq order, in two installments of two files
+    raw = spark.read.parquet(f"{small_dir}/social_data_raw.parquet")
+    cuts = raw.agg(F.percentile_approx("_seq", [0.25, 0.5, 0.75])).first()[0]
+    bounds = [-1, *cuts, 1 << 62]
+    landing = f"{tmp_dir}/landing"
+    target = f"{landing}/social_data_raw.parquet"
+
+    def arrive(i):
+        part = raw.filter((F.col("_seq") > bounds[i]) & (F.col("_seq") <= bounds[i + 1]))
+        part.coalesce(1).sortWithinPartitions("_seq").write.mode("append").parquet(target)
+
+    arrive(0)
+    arrive(1)
+    first_rows = rows_of(jobs.stream_dedup_social_posts(spark, landing, warehouse=f"{tmp_dir}/wh"))
+    arrive(2)
+    arrive(3)
+    final = rows_of(jobs.stream_dedup_social_posts(spark, landing, warehouse=f"{tmp_dir}/wh"))
+    want = rows_of(batch.curate_social_posts(spark, small_dir, warehouse=f"{tmp_dir}/b")
+                   .select("_seq", "post_id", "user_id", "timestamp"))
+    assert set(first_rows) <= set(final)
+    assert final == want
