@@ -32,8 +32,17 @@ def quality_counts(tagged: DataFrame) -> DataFrame:
 
 
 def kpi_rows(spark: SparkSession, values: list[tuple[str, float]]) -> DataFrame:
-    """Governance rows for a handful of KPIs (one per feed, so always tiny)."""
-    return spark.createDataFrame(values, GOVERNANCE_SCHEMA)
+    """Governance rows for a handful of KPIs (one per feed, so always tiny), built
+    from literals so no data passes from Python to the JVM."""
+    if not values:
+        return spark.createDataFrame([], GOVERNANCE_SCHEMA)
+    rows = [spark.range(1).select(F.lit(name).cast("string").alias("KPI_name"),
+                                  F.lit(float(value)).cast("double").alias("KPI_value"))
+            for name, value in values]
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
 
 
 def append_kpi(spark: SparkSession, path: str, name: str, value: float) -> None:
