@@ -169,7 +169,7 @@ def _unruled_cleaned() -> list[Column]:
     return [F.col("log")]
 
 
-# The log feed as the original job ran it: no rules at all, so every line is kept.
+# The log feed curated without rules: every line is kept and the quarantine stays empty.
 ACCESS_LOGS_UNRULED = FeedSpec(
     name="logs", dataset="log", raw_table="logs_raw",
     cleaned_table="logs_cleaned", invalid_table="logs_invalid",
