@@ -32,3 +32,14 @@ def read_messages(spark: SparkSession, source: str, fmt: str = "parquet", option
     if fmt == "kafka":
         return r.option("startingOffsets", "earliest").load()
     return r.load(source)
+
+
+def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
+                        options: dict | None = None) -> DataFrame:
+    """The topic as a stream from the earliest offset; stored offsets take over
+    after a restart. For Parquet, ``source`` is a folder that receives new files."""
+    r = spark.readStream.format(fmt).options(**(options or {}))
+    if fmt == "kafka":
+        return r.option("startingOffsets", "earliest").load()
+    schema = spark.read.format(fmt).load(source).schema
+    return r.schema(schema).load(source)

@@ -205,23 +205,31 @@ def stream_campaign_clicks_hourly(spark: SparkSession, tables_dir: str, warehous
 
 # ------------------------------------------------------------ topic and files
 
-def stream_route_messages(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Route topic messages continuously into the raw zone and dead letters."""
-    wh = warehouse_or_new(spark, warehouse, "stream-route")
-    screened = screen(table_stream(spark, tables_dir, "topic_messages"))
+def route_stream(spark: SparkSession, messages: DataFrame, warehouse: str) -> DataFrame:
+    """Route a message stream (Kafka-shaped: ``partition, offset, timestamp, value``)
+    into ``<warehouse>/raw`` and ``<warehouse>/dead_letters`` until caught up.
+    ``_seq`` is the batch id in the high bits and the ingest rank within the batch."""
+    screened = screen(messages)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
         ok = assign_seq(accepted(b), [F.col("timestamp"), F.col("partition"), F.col("offset")], batch_id << 32)
-        write_batch(ok.select("_id", "_seq", "dataset", "payload", "partition", "offset"), f"{wh}/raw", batch_id,
-                    ["dataset"])
-        write_batch(refused(b).select("partition", "offset", "value", "reason"), f"{wh}/dead_letters", batch_id)
+        write_batch(ok.select("_id", "_seq", "dataset", "payload", "partition", "offset"), f"{warehouse}/raw",
+                    batch_id, ["dataset"])
+        write_batch(refused(b).select("partition", "offset", "value", "reason"), f"{warehouse}/dead_letters",
+                    batch_id)
         b.unpersist()
 
-    run_until_caught_up(screened.writeStream.foreachBatch(sink), f"{wh}/checkpoint")
-    return read_batches(spark, f"{wh}/raw", "_id string, _seq bigint, dataset string, payload string, "
-                                            "partition int, offset bigint") \
-        .select("partition", "offset", "dataset", "_id", "payload")
+    run_until_caught_up(screened.writeStream.foreachBatch(sink), f"{warehouse}/checkpoint")
+    return read_batches(spark, f"{warehouse}/raw", "_id string, _seq bigint, dataset string, payload string, "
+                                                   "partition int, offset bigint")
+
+
+def stream_route_messages(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Route topic messages continuously into the raw zone and dead letters."""
+    wh = warehouse_or_new(spark, warehouse, "stream-route")
+    raw = route_stream(spark, table_stream(spark, tables_dir, "topic_messages"), wh)
+    return raw.select("partition", "offset", "dataset", "_id", "payload")
 
 
 def stream_feed_message_counts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
