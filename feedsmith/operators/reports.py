@@ -125,6 +125,13 @@ def _rate(numerator: str, divisor: str):
     return F.when(F.col(divisor) != 0, F.col(numerator).cast("double") / F.col(divisor).cast("double"))
 
 
+def spend_by_currency_day(ads: DataFrame) -> DataFrame:
+    """Cleaned ad spend per event day and currency (exact text, NULL its own group);
+    currencies are never converted or added together."""
+    return (ads.groupBy(leading_date(F.col("timestamp")).alias("day"), "currency")
+               .agg(F.count(F.lit(1)).alias("ads"), _dsum("spend").alias("spend"), _dsum("clicks").alias("clicks")))
+
+
 # ------------------------------------------------------------ access logs
 
 def with_event_time(logs: DataFrame) -> DataFrame:

@@ -221,6 +221,11 @@ def campaign_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.campaign_performance(_ads(spark, tables_dir))
 
 
+def campaign_spend_by_currency_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily cleaned ad spend and clicks per currency."""
+    return RP.spend_by_currency_day(_ads(spark, tables_dir))
+
+
 def status_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.status_counts_by_hour(_logs(spark, tables_dir))
 

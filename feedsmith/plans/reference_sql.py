@@ -443,3 +443,11 @@ FROM (SELECT feed, day, unnest(reject_reasons) AS reason FROM ({_ALL_TAGGED_SQL}
 """
 
 BY_JOB["quarantine_reasons_by_day"] = QUARANTINE_REASONS_BY_DAY_SQL
+
+CAMPAIGN_SPEND_BY_CURRENCY_DAY_SQL = f"""
+SELECT {_leading_date('timestamp')} AS day, currency, count(*) AS ads, sum(spend)::DECIMAL(38,6) AS spend,
+       sum(clicks)::DECIMAL(38,6) AS clicks
+FROM ({CLEANED_AD_CAMPAIGNS_SQL}) GROUP BY 1, 2
+"""
+
+BY_JOB["campaign_spend_by_currency_day"] = CAMPAIGN_SPEND_BY_CURRENCY_DAY_SQL
