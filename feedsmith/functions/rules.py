@@ -31,9 +31,28 @@ def strip_ws(c: Column) -> Column:
 
 
 def to_number(c: Column) -> Column:
-    """The numeric value of a text field, or NULL when it is not numeric."""
+    """The numeric value of a text field, or NULL when it is not numeric.
+
+    The order of magnitude is read from the text first, so the cast only ever sees
+    values near the decimal(38,6) range: a literal such as '5e300000005' would make
+    the cast itself fail rather than yield NULL. All-zero mantissas are 0, values of
+    magnitude 10^32 or more do not fit, and values below 10^-7 round to 0.
+    """
     s = strip_ws(c)
-    return F.when(s.rlike(DECIMAL_LITERAL), s.try_cast(NUMERIC_TYPE))
+    mantissa = F.regexp_extract(s, r"^[+-]?([0-9]*\.?[0-9]*)", 1)
+    exp_text = F.regexp_extract(s, r"[eE]([+-]?[0-9]+)$", 1)
+    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("bigint"))
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    first_nonzero = F.length(digits) - F.length(F.regexp_replace(digits, r"^0+", "")) + 1
+    point = F.when(F.instr(mantissa, ".") > 0, F.instr(mantissa, ".")).otherwise(F.length(mantissa) + 1)
+    magnitude = (point - 1) - first_nonzero + exponent
+    zero = F.lit(0).cast(NUMERIC_TYPE)
+    return (F.when(~s.rlike(DECIMAL_LITERAL), F.lit(None).cast(NUMERIC_TYPE))
+             .when(digits.rlike(r"^0*$"), zero)
+             .when(exponent.isNull(), F.when(exp_text.startswith("-"), zero))
+             .when(magnitude >= 32, F.lit(None).cast(NUMERIC_TYPE))
+             .when(magnitude < -7, zero)
+             .otherwise(s.try_cast(NUMERIC_TYPE)))
 
 
 def missing(name: str, c: Column) -> Rule:
