@@ -29,7 +29,7 @@ def slices(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
 
 def rank_within(df: DataFrame, groups: list[str], order: list[Column], *, ties: bool = False,
                 num_partitions: int | None = None, out: str = "rank") -> DataFrame:
-    """Add ``out``: the 1-based position of each row inside its group by ``order``.
+    """Add ``out`` (bigint): the 1-based position of each row inside its group by ``order``.
 
     With ``ties=True`` the value is 1 + the number of group rows strictly before it
     (SQL ``RANK``); otherwise rows get consecutive numbers (``ROW_NUMBER``), which
@@ -47,5 +47,5 @@ def rank_within(df: DataFrame, groups: list[str], order: list[Column], *, ties:
     numbered = sliced.withColumn("_local", (F.rank() if ties else F.row_number()).over(local))
     joined = numbered.join(offsets, ["_slice", *groups], "left") if groups else \
         numbered.join(offsets, ["_slice"], "left")
-    return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")) \
+    return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint")) \
                  .drop("_slice", "_offset", "_local")

@@ -19,7 +19,8 @@ COMPLETED = "Completed"
 
 
 def _dsum(c: str):
-    return F.sum(F.col(c)).cast(DEC)
+    """Sum of a decimal(38,6) column; NULL instead of a failed job on overflow."""
+    return F.try_sum(F.col(c)).cast(DEC)
 
 
 # ------------------------------------------------------------ transactions
@@ -51,7 +52,7 @@ def product_sales_ranking(tx: DataFrame) -> DataFrame:
                                 .agg(_dsum("quantity").alias("units"), _dsum("total_amount").alias("revenue"),
                                      F.count(F.lit(1)).alias("transactions")))
     ranked = rank_within(per_product, [], [F.col("revenue").desc()], ties=True)
-    return ranked.select("product_id", "units", "revenue", "transactions", "rank")
+    return ranked.select("product_id", "units", "revenue", "transactions", F.col("rank").cast("int"))
 
 
 def distinct_customers_by_method(tx: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def post_tags(posts: DataFrame) -> DataFrame:
 def hashtag_counts(posts: DataFrame) -> DataFrame:
     return (post_tags(posts).groupBy("hashtag")
                             .agg(F.count(F.lit(1)).alias("posts"),
-                                 F.sum(F.col("reactions.likes")).cast(DEC).alias("likes")))
+                                 F.try_sum(F.col("reactions.likes")).cast(DEC).alias("likes")))
 
 
 def approx_top_hashtags(posts: DataFrame, n: int = 10) -> DataFrame:
@@ -107,7 +108,7 @@ def top_hashtags_per_day(posts: DataFrame, n: int = 3) -> DataFrame:
 def user_engagement(posts: DataFrame) -> DataFrame:
     return (posts.groupBy("user_id")
                  .agg(F.count(F.lit(1)).alias("posts"),
-                      *[F.sum(F.col(f"reactions.{m}")).cast(DEC).alias(m) for m in ("likes", "shares", "comments")]))
+                      *[F.try_sum(F.col(f"reactions.{m}")).cast(DEC).alias(m) for m in ("likes", "shares", "comments")]))
 
 
 # ------------------------------------------------------------ ad campaigns
@@ -144,9 +145,9 @@ def _server_error():
 
 def status_counts_by_hour(logs: DataFrame) -> DataFrame:
     timed = with_event_time(logs).filter(F.col("event_time").isNotNull())
-    return (timed.groupBy(utc_hour(F.col("event_time")).alias("hour"), F.col("status").cast("int").alias("status"))
+    return (timed.groupBy(utc_hour(F.col("event_time")).alias("hour"), F.col("status").try_cast("int").alias("status"))
                  .agg(F.count(F.lit(1)).alias("requests"),
-                      F.coalesce(F.sum(digits_only(F.col("bytes"))), F.lit(0)).cast("bigint").alias("bytes")))
+                      F.coalesce(F.try_sum(digits_only(F.col("bytes"))), F.lit(0)).cast("bigint").alias("bytes")))
 
 
 def approx_distinct_ips_per_hour(logs: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -160,7 +160,7 @@ def _rank_survivors(survivors: DataFrame) -> DataFrame:
     largest = survivors.groupBy("probe_id").count().agg(F.max("count")).first()[0] or 0
     if largest <= WINDOW_ROWS_LIMIT:
         return survivors.withColumn("rank", F.row_number().over(
-            Window.partitionBy("probe_id").orderBy("_seq")).cast("int"))
+            Window.partitionBy("probe_id").orderBy("_seq")).cast("bigint"))
     return rank_within(survivors, ["probe_id"], [F.col("_seq")])
 
 
@@ -212,7 +212,8 @@ def answer_probes(probes: DataFrame, tx: DataFrame, posts: DataFrame, ads: DataF
     out = None
     for ranked, counts in parts:
         kept = ranked.join(need, "probe_id").filter(F.col("rank") <= F.col("need")).select(
-            "probe_id", "rank", F.col("_seq").alias("record_seq"), F.lit(None).cast("bigint").alias("matches"))
+            "probe_id", F.col("rank").cast("int"), F.col("_seq").alias("record_seq"),
+            F.lit(None).cast("bigint").alias("matches"))
         part = kept.unionByName(counts.select("probe_id", F.lit(None).cast("int").alias("rank"),
                                               F.lit(None).cast("bigint").alias("record_seq"), "matches"))
         out = part if out is None else out.unionByName(part)

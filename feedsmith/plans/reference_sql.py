@@ -336,7 +336,7 @@ FROM c QUALIFY rank <= 3
 """
 
 STATUS_COUNTS_BY_HOUR_SQL = f"""
-SELECT date_trunc('hour', {_clf_utc('timestamp')}) AS hour, CAST(status AS INTEGER) AS status, count(*) AS requests,
+SELECT date_trunc('hour', {_clf_utc('timestamp')}) AS hour, TRY_CAST(status AS INTEGER) AS status, count(*) AS requests,
        coalesce(sum(CASE WHEN regexp_matches(bytes, '^[0-9]+$') THEN TRY_CAST(bytes AS BIGINT) END), 0)::BIGINT AS bytes
 FROM ({CLEANED_ACCESS_LOGS_SQL}) WHERE {_clf_utc('timestamp')} IS NOT NULL GROUP BY 1, 2
 """
@@ -411,7 +411,7 @@ SELECT _seq, post_id, user_id, timestamp FROM ({CLEANED_SOCIAL_POSTS_SQL})
 """
 
 STREAM_LOG_STATUS_WINDOWS_SQL = f"""
-SELECT make_timestamp((epoch_us(t) // 300000000) * 300000000) AS window_start, CAST(status AS INTEGER) AS status,
+SELECT make_timestamp((epoch_us(t) // 300000000) * 300000000) AS window_start, TRY_CAST(status AS INTEGER) AS status,
        count(*) AS requests
 FROM (SELECT {_clf_utc('timestamp')} AS t, status FROM ({CLEANED_ACCESS_LOGS_SQL}))
 WHERE t IS NOT NULL GROUP BY 1, 2

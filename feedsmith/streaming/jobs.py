@@ -171,7 +171,7 @@ def stream_log_status_windows(spark: SparkSession, tables_dir: str, warehouse: s
     ruled = rule_reasons(stream, ACCESS_LOGS).filter(F.size("rule_reasons") == 0)
     timed = ruled.withColumn("event_time", clf_time(F.col("timestamp"))).filter(F.col("event_time").isNotNull())
     counts = timed.groupBy(utc_window_start(F.col("event_time"), 300).alias("window_start"),
-                           F.col("_n_status").cast("int").alias("status")).agg(F.count(F.lit(1)).alias("requests"))
+                           F.col("_n_status").try_cast("int").alias("status")).agg(F.count(F.lit(1)).alias("requests"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{wh}/windows")
@@ -191,16 +191,16 @@ def stream_campaign_clicks_hourly(spark: SparkSession, tables_dir: str, warehous
     def sink(batch: DataFrame, batch_id: int) -> None:
         hourly = (batch.filter("valid").withColumn("_t", iso_utc(F.col("timestamp"))).filter(F.col("_t").isNotNull())
                        .groupBy(utc_hour(F.col("_t")).alias("hour"), "campaign_id", "currency")
-                       .agg(F.count(F.lit(1)).alias("ads"), F.sum("_n_clicks").cast(DEC).alias("clicks"),
-                            F.sum("_n_spend").cast(DEC).alias("spend")))
+                       .agg(F.count(F.lit(1)).alias("ads"), F.try_sum("_n_clicks").cast(DEC).alias("clicks"),
+                            F.try_sum("_n_spend").cast(DEC).alias("spend")))
         write_batch(hourly, f"{wh}/partials", batch_id)
 
     run_until_caught_up(flagged.writeStream.foreachBatch(sink), f"{wh}/checkpoint")
     partials = read_batches(spark, f"{wh}/partials", f"hour timestamp, campaign_id string, currency string, "
                                                      f"ads bigint, clicks {DEC}, spend {DEC}")
     return (partials.groupBy("hour", "campaign_id", "currency")
-                    .agg(F.sum("ads").cast("bigint").alias("ads"), F.sum("clicks").cast(DEC).alias("clicks"),
-                         F.sum("spend").cast(DEC).alias("spend")))
+                    .agg(F.sum("ads").cast("bigint").alias("ads"), F.try_sum("clicks").cast(DEC).alias("clicks"),
+                         F.try_sum("spend").cast(DEC).alias("spend")))
 
 
 # ------------------------------------------------------------ topic and files
