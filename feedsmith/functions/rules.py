@@ -25,20 +25,41 @@ NUMERIC_TYPE = "decimal(38,6)"
 Rule = tuple[str, Column]
 
 
+# Unicode White_Space characters, the set trimmed around values (``trim`` alone
+# removes only spaces): tab, line feed, vertical tab, form feed, carriage return,
+# space, next line, no-break space, ogham space mark, en quad .. hair space, line
+# separator, paragraph separator, narrow no-break space, medium mathematical
+# space, ideographic space.
+WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (``trim`` only removes spaces)."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing Unicode white space."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def to_number(c: Column) -> Column:
     """The numeric value of a text field, or NULL when it is not numeric.
 
-    The order of magnitude is read from the text first, so the cast only ever sees
-    values near the decimal(38,6) range: a literal such as '5e300000005' would make
-    the cast itself fail rather than yield NULL. All-zero mantissas are 0, values of
-    magnitude 10^32 or more do not fit, and values below 10^-7 round to 0.
+    Ordinary literals are cast directly. Zero is 0 whatever its exponent. Literals
+    with exponents longer than four characters are sized from their text first,
+    because such a cast can fail outright ('5e300000005') instead of yielding NULL:
+    magnitudes of 10^32 or more do not fit, below 10^-7 they round to 0.
     """
     s = strip_ws(c)
+    low = F.lower(s)
+    # zero is numeric whatever its exponent (the cast rejects e.g. '0E40')
+    zero_mantissa = F.translate(F.substring_index(low, "e", 1), "+-0.", "") == ""
+    plain = (F.instr(low, "e") == 0) | (F.length(F.substring_index(low, "e", -1)) <= 4)
+    return (F.when(~s.rlike(DECIMAL_LITERAL), F.lit(None).cast(NUMERIC_TYPE))
+             .when(zero_mantissa, F.lit(0).cast(NUMERIC_TYPE))
+             .when(plain, s.try_cast(NUMERIC_TYPE))
+             .otherwise(_extreme_exponent(s)))
+
+
+def _extreme_exponent(s: Column) -> Column:
+    """Value of a decimal literal whose exponent has more than four digits."""
     mantissa = F.regexp_extract(s, r"^[+-]?([0-9]*\.?[0-9]*)", 1)
     exp_text = F.regexp_extract(s, r"[eE]([+-]?[0-9]+)$", 1)
     exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("bigint"))
@@ -47,8 +68,7 @@ def to_number(c: Column) -> Column:
     point = F.when(F.instr(mantissa, ".") > 0, F.instr(mantissa, ".")).otherwise(F.length(mantissa) + 1)
     magnitude = (point - 1) - first_nonzero + exponent
     zero = F.lit(0).cast(NUMERIC_TYPE)
-    return (F.when(~s.rlike(DECIMAL_LITERAL), F.lit(None).cast(NUMERIC_TYPE))
-             .when(digits.rlike(r"^0*$"), zero)
+    return (F.when(digits.rlike(r"^0*$"), zero)
              .when(exponent.isNull(), F.when(exp_text.startswith("-"), zero))
              .when(magnitude >= 32, F.lit(None).cast(NUMERIC_TYPE))
              .when(magnitude < -7, zero)

@@ -15,7 +15,8 @@ TX_SCHEMA = ("_seq bigint, _id string, transaction_id string, customer_id string
 def test_numeric_text(spark):
     cases = {"0.50": "0.5", "1e3": "1000", "3000000000": "3000000000", " 19.99 ": "19.99", "\t7": "7",
              "0.0000005": "0.000001", "NaN": None, "Infinity": None, "abc": None, "12,50": None, "two": None,
-             "١٢": None, "1e40": None, "": None}
+             "١٢": None, "1e40": None, "": None, "0E40": "0", "+000E12000": "0", "5e300000005": None,
+             "12E-799999999999999999999999999999999": "0", "\u00a012\u3000": "12", "1e31": "1e31"}
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: r.n for r in df.select("s", to_number(F.col("s")).alias("n")).collect()}
     for text, want in cases.items():
