@@ -42,37 +42,25 @@ def strip_ws(c: Column) -> Column:
 def to_number(c: Column) -> Column:
     """The numeric value of a text field, or NULL when it is not numeric.
 
-    Ordinary literals are cast directly. Zero is 0 whatever its exponent. Literals
-    with exponents longer than four characters are sized from their text first,
-    because such a cast can fail outright ('5e300000005') instead of yielding NULL:
-    magnitudes of 10^32 or more do not fit, below 10^-7 they round to 0.
+    Literals without an exponent, or with one of at most 9999 in magnitude, are
+    cast directly (half-up to six places, NULL when they do not fit). Zero is 0
+    whatever its exponent (the cast rejects '0E40'). Larger exponents are decided
+    by their sign, as a cast of e.g. '5e300000005' fails outright instead of
+    yielding NULL: a positive one cannot fit, a negative one rounds to 0 (exact
+    unless the mantissa itself runs to thousands of digits).
     """
     s = strip_ws(c)
+    no_exponent = (F.instr(s, "e") == 0) & (F.instr(s, "E") == 0)
     low = F.lower(s)
-    # zero is numeric whatever its exponent (the cast rejects e.g. '0E40')
+    exponent_text = F.substring_index(low, "e", -1)
     zero_mantissa = F.translate(F.substring_index(low, "e", 1), "+-0.", "") == ""
-    plain = (F.instr(low, "e") == 0) | (F.length(F.substring_index(low, "e", -1)) <= 4)
+    moderate = F.abs(exponent_text.try_cast("bigint")) <= 9999
     return (F.when(~s.rlike(DECIMAL_LITERAL), F.lit(None).cast(NUMERIC_TYPE))
+             .when(no_exponent, s.try_cast(NUMERIC_TYPE))
              .when(zero_mantissa, F.lit(0).cast(NUMERIC_TYPE))
-             .when(plain, s.try_cast(NUMERIC_TYPE))
-             .otherwise(_extreme_exponent(s)))
-
-
-def _extreme_exponent(s: Column) -> Column:
-    """Value of a decimal literal whose exponent has more than four digits."""
-    mantissa = F.regexp_extract(s, r"^[+-]?([0-9]*\.?[0-9]*)", 1)
-    exp_text = F.regexp_extract(s, r"[eE]([+-]?[0-9]+)$", 1)
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("bigint"))
-    digits = F.replace(mantissa, F.lit("."), F.lit(""))
-    first_nonzero = F.length(digits) - F.length(F.regexp_replace(digits, r"^0+", "")) + 1
-    point = F.when(F.instr(mantissa, ".") > 0, F.instr(mantissa, ".")).otherwise(F.length(mantissa) + 1)
-    magnitude = (point - 1) - first_nonzero + exponent
-    zero = F.lit(0).cast(NUMERIC_TYPE)
-    return (F.when(digits.rlike(r"^0*$"), zero)
-             .when(exponent.isNull(), F.when(exp_text.startswith("-"), zero))
-             .when(magnitude >= 32, F.lit(None).cast(NUMERIC_TYPE))
-             .when(magnitude < -7, zero)
-             .otherwise(s.try_cast(NUMERIC_TYPE)))
+             .when(moderate, s.try_cast(NUMERIC_TYPE))
+             .when(exponent_text.startswith("-"), F.lit(0).cast(NUMERIC_TYPE))
+             .otherwise(F.lit(None).cast(NUMERIC_TYPE)))
 
 
 def missing(name: str, c: Column) -> Rule:
