@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.llm import decontaminate, language_id, line_dedup, mixing, secret_scan, simhash, url_rules
+from feedsmith.llm import decontaminate, language_id, line_dedup, mixing, neighbours, ngram_lm, secret_scan, simhash, surrogates, url_rules
 from feedsmith.plans.catalog import read_table
 
 
@@ -55,3 +57,25 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's url is allowed or blocked, and by which rule."""
     return url_rules.judge(read_table(spark, tables_dir, "pages"))
+
+
+def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is under a language model; a seventh of them, held out, is never learned from."""
+    held_out = F.coalesce(_hash_part(7) == 2, F.lit(False))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = ngram_lm.train(docs.where("not held_out"))
+    return ngram_lm.score(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(model.totals.get("tokens", 0))).cast("long").alias("train_tokens"),
+        "base_score", "score", "perplexity")
+
+
+def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with its personal data replaced; ``key`` defaults to the environment's SURROGATE_KEY."""
+    key = key or os.environ.get("SURROGATE_KEY", "change me for each release").encode()
+    return surrogates.pseudonymize(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.search(vectors, vectors.where("vec_id % 50 = 0"))

@@ -30,12 +30,19 @@ ROUNDS = 3
 # Expected count that every piece starts with in every language.
 SMOOTHING = 0.01
 UNKNOWN_LETTER = -20.0
+# Longer runs of letters are cut, so that their probabilities stay within the range of a float.
+LONGEST_WORD = 30
+# Expected gain of one more letter; taken out during the forward pass to keep its sums near one.
+LETTER_SCALE = 2.2
 UNDETERMINED = "und"
 # Token scores that a worker keeps, and new words scored at once.
-KEPT_TOKENS = 1_000_000
+KEPT_TOKENS = 400_000
 WORDS_AT_ONCE = 20_000
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Characters of the texts whose tokens are counted at once.
+CHARS_AT_ONCE = 2_000_000
+
+_WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
 
 
 def read_pieces(path: str | None = None) -> list[str]:
@@ -81,7 +88,8 @@ class Segmenter:
         self.seen = np.zeros(1 << 20, bool)
         self.seen[hashes >> np.uint64(44)] = True
         self.unknown = len(pieces)
-        self.logp = np.vstack([logp, np.full((1, logp.shape[1]), UNKNOWN_LETTER)])
+        scale = LETTER_SCALE * np.append(lengths, 1)[:, None]
+        self.scaled = np.exp(np.vstack([logp, np.full((1, logp.shape[1]), UNKNOWN_LETTER)]) + scale)
 
     def _arcs(self, words: list[str]) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
         """Every piece inside the words, in order of its end and start: the words' rows and the pieces."""
@@ -104,50 +112,43 @@ class Segmenter:
             pieces.append(piece)
         places, pieces = np.concatenate(places), np.concatenate(pieces)
         place, row = np.divmod(places, n_rows)
-        order = np.argsort(place, kind="stable")
+        order = np.argsort(place.astype(np.int16), kind="stable")
         place, row, piece = place[order], row[order], pieces[order]
         cuts = np.flatnonzero(np.diff(place)) + 1
         return [(*divmod(int(place[first]), width), row[first:last], piece[first:last])
                 for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(place)])]
 
-    def forward(self, words: list[str], arcs: list | None = None) -> np.ndarray:
-        """Log probability sums of each word's first letters, one layer for each length."""
-        arcs = self._arcs(words) if arcs is None else arcs
-        total = np.full((max(map(len, words)) + 1, len(words), self.logp.shape[1]), -np.inf)
-        total[0] = 0
+    def forward(self, words: list[str], arcs: list) -> np.ndarray:
+        """Scaled probability sums of each word's first letters, one layer for each length."""
+        total = np.zeros((max(map(len, words)) + 1, len(words), self.scaled.shape[1]))
+        total[0] = 1
         for end, start, rows, pieces in arcs:
-            total[end][rows] = np.logaddexp(total[end][rows], total[start][rows] + self.logp[pieces])
+            total[end][rows] += total[start][rows] * self.scaled[pieces]
         return total
 
     def score(self, words: list[str]) -> np.ndarray:
         """One row of log probabilities for each word."""
-        marked = ["▁" + w for w in words]
-        out = np.empty((len(words), self.logp.shape[1]))
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
-        at = 0
-        while at < len(order):        # words of like length together, fewer of them when they are long
-            some = order[at:at + max(1, min(WORDS_AT_ONCE, 1_000_000 // (len(words[order[at]]) + 20)))]
-            while len(some) > 1 and len(words[some[-1]]) > 2 * len(words[some[0]]) + 20:
-                some = some[:len(some) // 2]
-            total = self.forward([marked[i] for i in some])
-            out[some] = total[[len(marked[i]) for i in some], np.arange(len(some))]
-            at += len(some)
-        return out
+        out = []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = ["▁" + w for w in words[at:at + WORDS_AT_ONCE]]
+            lengths = np.array([len(w) for w in some])
+            total = self.forward(some, self._arcs(some))[lengths, np.arange(len(some))]
+            out.append(np.log(total) - LETTER_SCALE * lengths[:, None])
+        return np.concatenate(out)
 
     def expected(self, words: list[str], weights: np.ndarray) -> np.ndarray:
         """How often each piece is expected in the words; ``weights``: a word's count in each column."""
         words = ["▁" + w for w in words]
         arcs = self._arcs(words)
         ahead = self.forward(words, arcs)
-        lengths, rows_all = np.array([len(w) for w in words]), np.arange(len(words))
-        whole = ahead[lengths, rows_all]
-        behind = np.full_like(ahead, -np.inf)
-        behind[lengths, rows_all] = 0
-        counts = np.zeros_like(self.logp)
+        ends = np.array([len(w) for w in words]), np.arange(len(words))
+        behind = np.zeros_like(ahead)
+        behind[ends] = weights / ahead[ends]
+        counts = np.zeros_like(self.scaled)
         for end, start, rows, pieces in reversed(arcs):
-            through = self.logp[pieces] + behind[end][rows]
-            behind[start][rows] = np.logaddexp(behind[start][rows], through)
-            np.add.at(counts, pieces, np.exp(ahead[start][rows] + through - whole[rows]) * weights[rows])
+            through = self.scaled[pieces] * behind[end][rows]
+            behind[start][rows] += through
+            np.add.at(counts, pieces, ahead[start][rows] * through)
         return counts[:-1]
 
 
@@ -157,7 +158,7 @@ class TokenScores:
     def __init__(self, segmenter: Segmenter):
         self.segmenter = segmenter
         self.known: dict[str, int] = {}
-        self.scores = np.zeros((0, segmenter.logp.shape[1]))
+        self.scores = np.zeros((0, segmenter.scaled.shape[1]))
 
     def _learn(self, tokens: list[str]) -> None:
         """Score new tokens: the sum over their runs of letters, NaN for none."""
@@ -270,7 +271,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         languages, scorer = shared.value[1], _scorers[name]
         for texts in batches:
             out = []
-            for total in scorer.totals(texts) if languages else [None] * len(texts):
+            size = texts.str.len().fillna(0).cumsum() // CHARS_AT_ONCE
+            totals = (t for _, some in texts.groupby(size.to_numpy()) for t in scorer.totals(some))
+            for total in totals if languages else [None] * len(texts):
                 if total is None:
                     out.append((UNDETERMINED, 0.0, False))
                     continue
