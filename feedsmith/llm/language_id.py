@@ -271,8 +271,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         languages, scorer = shared.value[1], _scorers[name]
         for texts in batches:
             out = []
-            size = texts.str.len().fillna(0).cumsum() // CHARS_AT_ONCE
-            totals = (t for _, some in texts.groupby(size.to_numpy()) for t in scorer.totals(some))
+            part = np.cumsum([len(t) if t else 0 for t in texts]) // CHARS_AT_ONCE
+            totals = (t for _, some in texts.groupby(part) for t in scorer.totals(some))
             for total in totals if languages else [None] * len(texts):
                 if total is None:
                     out.append((UNDETERMINED, 0.0, False))

@@ -24,9 +24,10 @@ from feedsmith.llm.text import lower_words
 from feedsmith.session import new_run_dir
 
 START, END = np.uint64(1), np.uint64(2)
-# Text bytes for each shard, so that one shard's pairs fit a worker at every size of the corpus.
-SHARD_BYTES = 16 << 20
-CHARS_AT_ONCE = 4_000_000
+# Text bytes for each shard: a worker holds one shard's pairs, some 15 times its own size while it sorts them.
+SHARD_BYTES = 4 << 20
+# Characters of the texts whose pairs are counted, or looked up, at once.
+CHARS_AT_ONCE = 3_000_000
 WORD_COLUMNS = ("count", "contexts", "total", "followers", "once", "twice")
 _SUMS = ("thrice", "four_times")
 
@@ -53,7 +54,7 @@ def token_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def slices(texts: pd.Series) -> Iterator[list[str | None]]:
     """The texts in order, in groups of bounded length."""
-    part = texts.str.len().fillna(0).cumsum().to_numpy() // CHARS_AT_ONCE
+    part = np.cumsum([len(t) if t else 0 for t in texts]) // CHARS_AT_ONCE
     for _, some in texts.groupby(part):
         yield some.tolist()
 
@@ -114,8 +115,8 @@ class KneserNey:
 
     def __init__(self, folder: str, shards: int, totals: dict[str, float]):
         self.folder, self.shards, self.totals = folder, shards, totals
-        self.pair_discount = discounts(*[totals[c] for c in ("once", "twice", *_SUMS)])
-        self.word_discount = discounts(*[totals[f"contexts_{i}"] for i in (1, 2, 3, 4)])
+        self.pair_discount = discounts(*[totals.get(c, 0) for c in ("once", "twice", *_SUMS)])
+        self.word_discount = discounts(*[totals.get(f"contexts_{i}", 0) for i in (1, 2, 3, 4)])
 
     def open(self) -> None:
         self.words = HashArrays(self.folder, "words", self.shards, len(WORD_COLUMNS))
@@ -167,9 +168,12 @@ def train(docs: DataFrame) -> KneserNey:
 
     def store_pairs(table: pa.Table) -> pa.Table:
         a, b = (table.column(c).to_numpy().view(np.uint64) for c in "ab")
-        keys, at = np.unique(pair_hash(a, b), return_index=True)
-        _, n = summed(pair_hash(a, b), table.column("n").to_numpy())
-        save(f"{folder}/pairs-{table.column('shard')[0]}", keys, n.astype(np.uint32 if n.max() < 1 << 32 else np.uint64))
+        hashes = pair_hash(a, b)
+        order = np.argsort(hashes)
+        first = np.flatnonzero(np.r_[True, np.diff(hashes[order]) > 0])
+        n, at = np.add.reduceat(table.column("n").to_numpy()[order], first), order[first]
+        save(f"{folder}/pairs-{table.column('shard')[0]}", hashes[at], n.astype(np.uint32 if n.max() < 1 << 32 else np.uint64))
+        del hashes, order
         a, b, one = a[at], b[at], np.ones(len(n), np.int64)
         second = summed(b, n, one)
         first = summed(a, n, one, *[(n == i).astype(np.int64) for i in (1, 2, 3, 4)])

@@ -1,0 +1,10 @@
+import pytest
+
+
+@pytest.fixture(scope="session")
+def documents(spark):
+    """Builds a documents table from (doc_id, text, lang, source) rows, short ones padded with null."""
+    def build(rows):
+        return spark.createDataFrame([(tuple(r) + (None,) * 4)[:4] for r in rows],
+                                     "doc_id long, text string, lang string, source string")
+    return build
