@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One whole line of the combined log format; eleven capture groups.
-CLF_PATTERN = r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) ([^"]+)" (\S+) (\S+) "([^"]*)" "([^"]*)"$'
+CLF_PATTERN = r'^(\S+) (\S+) (\S+) \[([^\]]+)\] "(\S+) (\S+) ([^"]+)" (\S+) (\S+) "([^"]*)" "([^"]*)"\z'
 
 # Names of the capture groups, in order.
 CLF_FIELDS = ("ip", "ident", "user", "timestamp", "method", "url", "protocol",
@@ -45,4 +45,4 @@ def url_path(url: Column) -> Column:
 
 def digits_only(c: Column) -> Column:
     """Integer value of an all-digit text, else NULL."""
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))

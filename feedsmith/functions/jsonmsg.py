@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A valid object id: exactly 24 hex digits, either case.
-OBJECT_ID = r"^[0-9a-fA-F]{24}$"
+OBJECT_ID = r"^[0-9a-fA-F]{24}\z"
 
 
 def utf8_text(value: Column) -> Column:
@@ -62,7 +62,3 @@ def oid_of(id_value: Column) -> tuple[Column, Column]:
     holds = has_key(obj, "$oid")
     oid = F.when(F.schema_of_variant(obj["$oid"]) == "STRING", F.try_variant_get(obj["$oid"], "$", "string"))
     return holds, oid
-
-
-def to_json_text(obj: Column) -> Column:
-    return F.to_json(obj)

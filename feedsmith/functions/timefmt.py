@@ -9,10 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes of the event-time texts the feeds carry.
-SQL_DATETIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"          # 2024-02-03 08:15:00
-ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"              # 2024-02-03T08:15:00Z
-CLF_TIME = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}$"  # 03/Feb/2024:08:15:00 +0000
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+SQL_DATETIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"          # 2024-02-03 08:15:00
+ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"              # 2024-02-03T08:15:00Z
+CLF_TIME = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\z"  # 03/Feb/2024:08:15:00 +0000
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def leading_date(c: Column) -> Column:

@@ -25,7 +25,7 @@ from feedsmith.session import work_dir
 TX_PREFIX = "/transactions/search/"
 USER_PREFIX = "/transactions/social/search/"
 AD_PATH = "/transactions/adcampaign/search"
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 # Probes shipped to tasks per pass; more probes are answered in further passes.
 PROBES_PER_PASS = 1000

@@ -20,6 +20,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,6 +29,9 @@ from pyspark.sql import functions as F
 
 from feedsmith.functions.jsonmsg import as_array, strict_json, utf8_text
 
+# cells may be as long as a file
+csv.field_size_limit(sys.maxsize)
+
 SUFFIX_READERS = {".json": "json", ".csv": "csv", ".txt": "txt"}
 RECORD_SCHEMA = "path string, modificationTime timestamp, record_index int, value string"
 VERSION_KEYS = ["path", "modificationTime"]

@@ -70,13 +70,10 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.parquet(table).drop("batch_id")
 
 
-def run_until_caught_up(stream_writer, checkpoint: str, timeout_s: int = 3600) -> None:
+def run_until_caught_up(stream_writer, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finished = q.awaitTermination(timeout_s)
-    if not finished:
-        q.stop()
-        raise TimeoutError(f"stream did not catch up within {timeout_s} s; progress is kept in {checkpoint}")
+    q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
 
@@ -213,7 +210,7 @@ def route_stream(spark: SparkSession, messages: DataFrame, warehouse: str) -> Da
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
-        ok = assign_seq(accepted(b), [F.col("timestamp"), F.col("partition"), F.col("offset")], batch_id << 32)
+        ok = assign_seq(accepted(b), [F.col("timestamp"), F.col("partition"), F.col("offset")], batch_id << 40)
         write_batch(ok.select("_id", "_seq", "dataset", "payload", "partition", "offset"), f"{warehouse}/raw",
                     batch_id, ["dataset"])
         write_batch(refused(b).select("partition", "offset", "value", "reason"), f"{warehouse}/dead_letters",
