@@ -159,19 +159,24 @@ def train(docs: DataFrame) -> KneserNey:
                 order = np.lexsort((tokens, before))
                 tokens, before = tokens[order], before[order]
                 first = np.flatnonzero(np.r_[True, (tokens[1:] != tokens[:-1]) | (before[1:] != before[:-1])])
-                n = np.diff(np.r_[first, len(tokens)])
+                n = np.diff(np.r_[first, len(tokens)]).astype(np.uint32)
+                before, tokens = before[first], tokens[first]
+                # a shard's pairs travel as whole columns, which compress far better than rows
+                shard = (before % np.uint64(shards)).astype(np.int32)
+                order = np.argsort(shard, kind="stable")
+                parts = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((before[first] % np.uint64(shards)).astype(np.int32)), pa.array(before[first].view(np.int64)),
-                     pa.array(tokens[first].view(np.int64)), pa.array(n)], ["shard", "a", "b", "n"])
+                    [pa.array([shard[p[0]] for p in parts], pa.int32()),
+                     *[pa.array([x[p].tobytes() for p in parts], pa.binary()) for x in (before, tokens, n)]], ["shard", "a", "b", "n"])
 
     columns = [*WORD_COLUMNS, *_SUMS]
 
     def store_pairs(table: pa.Table) -> pa.Table:
-        a, b = (table.column(c).to_numpy().view(np.uint64) for c in "ab")
+        a, b, n = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in zip("abn", (np.uint64, np.uint64, np.uint32)))
         hashes = pair_hash(a, b)
         order = np.argsort(hashes)
         first = np.flatnonzero(np.r_[True, np.diff(hashes[order]) > 0])
-        n, at = np.add.reduceat(table.column("n").to_numpy()[order], first), order[first]
+        n, at = np.add.reduceat(n[order].astype(np.int64), first), order[first]
         save(f"{folder}/pairs-{table.column('shard')[0]}", hashes[at], n.astype(np.uint32 if n.max() < 1 << 32 else np.uint64))
         del hashes, order
         a, b, one = a[at], b[at], np.ones(len(n), np.int64)
@@ -190,7 +195,7 @@ def train(docs: DataFrame) -> KneserNey:
         out |= {c: v[c].sum() for c in ("once", "twice", *_SUMS)} | {f"contexts_{i}": (v["contexts"] == i).sum() for i in (1, 2, 3, 4)}
         return pa.table({"name": list(out), "value": [float(x) for x in out.values()]})
 
-    word_rows = docs.select("text").mapInArrow(count, "shard int, a long, b long, n long") \
+    word_rows = docs.select("text").mapInArrow(count, "shard int, a binary, b binary, n binary") \
         .groupBy("shard").applyInArrow(store_pairs, "shard int, word long, " + ", ".join(f"{c} long" for c in columns))
     # words are summed in the JVM first: frequent ones come from every shard
     totals = word_rows.groupBy("shard", "word").agg(*[F.sum(c).alias(c) for c in columns]) \
