@@ -189,7 +189,8 @@ def train(docs: DataFrame) -> KneserNey:
 
     def store_words(table: pa.Table) -> pa.Table:
         keys, *values = summed(table.column("word").to_numpy().view(np.uint64), *[table.column(c).to_numpy() for c in columns])
-        save(f"{folder}/words-{table.column('shard')[0]}", keys, np.stack(values[:len(WORD_COLUMNS)], 1))
+        kept = np.stack(values[:len(WORD_COLUMNS)], 1)
+        save(f"{folder}/words-{table.column('shard')[0]}", keys, kept.astype(np.uint32 if kept.max() < 1 << 32 else np.uint64))
         v = dict(zip(columns, values))
         out = {"tokens": v["count"].sum(), "words": (v["count"] > 0).sum(), "pairs": v["contexts"].sum()}
         out |= {c: v[c].sum() for c in ("once", "twice", *_SUMS)} | {f"contexts_{i}": (v["contexts"] == i).sum() for i in (1, 2, 3, 4)}
