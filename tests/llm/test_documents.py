@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 ODD = [(None, None), (7, None), (8, ""), (9, " \t\n"), (10, "one"), (10, "one"), (11, "x" * 200_000), (12, "a b " * 50_000)]
 
 
+@pytest.fixture(scope="module")
+def documents(spark):
+    """Builds a documents table from (doc_id, text, lang, source) rows, short ones padded with null."""
+    def build(rows):
+        return spark.createDataFrame([(tuple(r) + (None,) * 4)[:4] for r in rows],
+                                     "doc_id long, text string, lang string, source string")
+    return build
+
+
 def words(rng, n, pool=400):
     return " ".join(f"w{rng.randrange(pool)}" for _ in range(n))
 
