@@ -5,7 +5,7 @@ Messages are parsed once into a VARIANT; everything else reads that value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A valid object id: exactly 24 hex digits, either case.
@@ -19,9 +19,9 @@ def utf8_text(value: Column) -> Column:
 
 def strict_json(text: Column) -> Column:
     """The JSON value of a text as a VARIANT, NULL unless the whole text is exactly
-    one strict JSON value (no single quotes, bare NaN, duplicate keys or trailing text).
+    one strict JSON value (no single quotes, bare NaN or trailing text).
 
-    ``try_parse_json`` already refuses the first three; trailing text is refused by
+    ``try_parse_json`` already refuses the first two; trailing text is refused by
     also parsing the text as the only element of an array and as the value of an
     object: text after the value would have to start with both ']' and '}'.
     """
@@ -36,9 +36,9 @@ def as_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def as_array(v: Column) -> Column:
-    """A VARIANT array as ``array<variant>``; NULL for any other JSON type."""
-    return F.try_variant_get(v, "$", "array<variant>")
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let parsing keep the last value of a repeated JSON key instead of refusing the text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def has_key(obj: Column, key: str) -> Column:

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.functions.jsonmsg import OBJECT_ID, as_object, has_key, oid_of, strict_json, utf8_text
+from feedsmith.functions.jsonmsg import (OBJECT_ID, accept_repeated_keys, as_object, has_key, oid_of, strict_json,
+                                         utf8_text)
 
 REASONS = ("null_value", "invalid_utf8", "invalid_json", "not_object", "empty_object", "reserved_key",
            "bad_object_id")
@@ -46,7 +47,9 @@ def generated_id(partition: Column, offset: Column) -> Column:
 def parsed_objects(messages: DataFrame) -> DataFrame:
     """Messages plus ``_text`` (UTF-8 text), ``_json`` (strict VARIANT) and ``_obj``
     (the object as a map). Each step is its own plan node, so every message is
-    decoded and parsed once even though later expressions use the results often."""
+    decoded and parsed once even though later expressions use the results often. Of a
+    repeated key the last value counts (a setting of the session, switched on here)."""
+    accept_repeated_keys(messages.sparkSession)
     step1 = messages.withColumn("_text", utf8_text(F.col("value")))
     # a generator keeps filters on the parse result from being inlined below it
     step2 = step1.select("*", F.inline(F.array(F.struct(strict_json(F.col("_text")).alias("_json")))))

@@ -11,8 +11,10 @@ from 0 in file order. Readers are chosen by case-sensitive suffix:
 * ``.txt``: each stripped, non-blank line becomes ``{"log": line}``.
 
 Other suffixes emit nothing. Versions that cannot be read are returned by
-``unreadable_versions`` with a reason. JSON and text parsing are built-in column
-expressions; CSV records are split per file in Arrow batches.
+``unreadable_versions`` with a reason. Text lines are split by built-in column
+expressions. JSON arrays and CSV files are split in Arrow batches, one call per
+file: a VARIANT is limited to 128 MiB, and a record keeps the exact text it has in
+the file, repeated keys and number literals included.
 """
 
 from __future__ import annotations
@@ -20,14 +22,16 @@ from __future__ import annotations
 import csv
 import io
 import json
+import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from feedsmith.functions.jsonmsg import as_array, strict_json, utf8_text
+from feedsmith.functions.jsonmsg import utf8_text
 
 # cells may be as long as a file
 csv.field_size_limit(sys.maxsize)
@@ -35,6 +39,9 @@ csv.field_size_limit(sys.maxsize)
 SUFFIX_READERS = {".json": "json", ".csv": "csv", ".txt": "txt"}
 RECORD_SCHEMA = "path string, modificationTime timestamp, record_index int, value string"
 VERSION_KEYS = ["path", "modificationTime"]
+# Characters of record text handed back to Spark at a time.
+BATCH_CHARS = 32 << 20
+JSON_SPACE = re.compile(r"[ \t\n\r]*")
 
 
 def reader_of(path: Column) -> Column:
@@ -57,12 +64,59 @@ def _decoded(files: DataFrame) -> DataFrame:
                         utf8_text(F.col("content")).alias("text"))
 
 
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+# numbers stay text: only the extent of each value is needed
+_decoder = json.JSONDecoder(parse_float=str, parse_int=str, parse_constant=_refuse_constant)
+
+
+def _value_end(text: str, start: int) -> int:
+    """End of the JSON value at ``start``, white space after it included; ValueError if there is none."""
+    try:
+        _, end = _decoder.raw_decode(text, start)
+    except RecursionError as e:
+        raise ValueError("nested too deeply") from e
+    return JSON_SPACE.match(text, end).end()
+
+
+def json_elements(text: str) -> list[tuple[int, int]] | None:
+    """Extents of the elements of a text that is exactly one JSON array, None for another
+    JSON value; ValueError when the text is not JSON."""
+    at = JSON_SPACE.match(text).end()
+    if text[at:at + 1] != "[":
+        if _value_end(text, at) != len(text):
+            raise ValueError("text after the value")
+        return None
+    spans: list[tuple[int, int]] = []
+    at = JSON_SPACE.match(text, at + 1).end()
+    closed = text[at:at + 1] == "]"
+    while not closed:
+        end = _value_end(text, at)
+        spans.append((at, end))
+        if text[end:end + 1] not in (",", "]"):
+            raise ValueError("array not closed")
+        closed = text[end] == "]"
+        at = end if closed else JSON_SPACE.match(text, end + 1).end()
+    if JSON_SPACE.match(text, at + 1).end() != len(text):
+        raise ValueError("text after the array")
+    return spans
+
+
+def json_array_records(text: str) -> Iterator[str]:
+    """JSON text of each element of a root array; nothing when the text is anything else."""
+    try:
+        spans = json_elements(text)
+    except ValueError:
+        return
+    for start, end in spans or ():
+        yield text[start:end].rstrip(" \t\n\r")
+
+
 def json_records(files: DataFrame) -> DataFrame:
     """Records of ``.json`` versions: the elements of a root JSON array."""
-    d = _decoded(files).filter(F.col("reader") == "json")
-    elements = as_array(strict_json(F.col("text")))
-    return (d.select(*VERSION_KEYS, F.posexplode(elements).alias("record_index", "element"))
-             .select(*VERSION_KEYS, F.col("record_index").cast("int"), F.to_json("element").alias("value")))
+    return _split_files(files, "json", json_array_records)
 
 
 def text_records(files: DataFrame) -> DataFrame:
@@ -76,41 +130,47 @@ def text_records(files: DataFrame) -> DataFrame:
                      F.to_json(F.struct(F.col("line").alias("log"))).alias("value")))
 
 
-def csv_rows(text: str) -> list[str]:
+def csv_rows(text: str) -> Iterator[str]:
     """JSON texts of the records of one CSV document (first row is the header)."""
-    rows = csv.reader(io.StringIO(text, newline=""), strict=False)
     header = None
-    out = []
-    for row in rows:
+    for row in csv.reader(io.StringIO(text, newline=""), strict=False):
         if not row or (len(row) == 1 and row[0].strip() == ""):
             continue
         if header is None:
             header = row
             continue
         record = {name: (row[i] if i < len(row) and row[i] != "" else None) for i, name in enumerate(header)}
-        out.append(json.dumps(record, ensure_ascii=False))
-    return out
+        yield json.dumps(record, ensure_ascii=False)
 
 
-def _split_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        paths, times, idx, values = [], [], [], []
-        for path, mtime, text in zip(pdf["path"], pdf["modificationTime"], pdf["text"]):
-            for i, value in enumerate(csv_rows(text)):
-                paths.append(path)
-                times.append(mtime)
-                idx.append(i)
-                values.append(value)
-        yield pd.DataFrame({"path": paths, "modificationTime": pd.Series(times, dtype="datetime64[us, UTC]")
-                            if times else pd.Series([], dtype="datetime64[us, UTC]"),
-                            "record_index": pd.Series(idx, dtype="int32"), "value": values})
+def csv_records(files: DataFrame) -> DataFrame:
+    """Records of ``.csv`` versions: one object per row after the header."""
+    return _split_files(files, "csv", csv_rows)
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """Records of ``.csv`` versions. Each file is split by one Python call per file
-    inside an Arrow batch; files are spread over tasks like any other rows."""
-    d = _decoded(files).filter((F.col("reader") == "csv") & F.col("text").isNotNull())
-    return d.select(*VERSION_KEYS, "text").mapInPandas(_split_csv, RECORD_SCHEMA)
+def _record_batch(path: str, time: pd.Timestamp, first: int, values: list[str]) -> pd.DataFrame:
+    return pd.DataFrame({"path": path, "modificationTime": time,
+                         "record_index": pd.Series(range(first, first + len(values)), dtype="int32"), "value": values})
+
+
+def _split_files(files: DataFrame, reader: str, split: Callable[[str], Iterable[str]]) -> DataFrame:
+    """Records of the versions of one reader. Files are spread over tasks like any other
+    rows; a file's records leave the task in batches of bounded size."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, time, text in zip(pdf["path"], pdf["modificationTime"], pdf["text"]):
+                first, held, chars = 0, [], 0
+                for value in split(text):
+                    held.append(value)
+                    chars += len(value)
+                    if chars >= BATCH_CHARS:
+                        yield _record_batch(path, time, first, held)
+                        first, held, chars = first + len(held), [], 0
+                if held:
+                    yield _record_batch(path, time, first, held)
+
+    d = _decoded(files).filter((F.col("reader") == reader) & F.col("text").isNotNull())
+    return d.select(*VERSION_KEYS, "text").mapInPandas(run, RECORD_SCHEMA)
 
 
 def file_records(files: DataFrame) -> DataFrame:
@@ -118,12 +178,23 @@ def file_records(files: DataFrame) -> DataFrame:
     return json_records(files).unionByName(csv_records(files)).unionByName(text_records(files))
 
 
+def _json_problem(text: str | None) -> str | None:
+    if text is None:
+        return None
+    try:
+        return "not_array" if json_elements(text) is None else None
+    except ValueError:
+        return "invalid_json"
+
+
 def unreadable_versions(files: DataFrame) -> DataFrame:
     """File versions with a reader that emit nothing because they cannot be read,
     with a reason: invalid_utf8, invalid_json or not_array."""
+    @F.pandas_udf(StringType())
+    def json_problem(texts: pd.Series) -> pd.Series:
+        return texts.map(_json_problem)
+
     d = _decoded(files).filter(F.col("reader").isNotNull())
-    parsed = strict_json(F.col("text"))
-    reason = (F.when(F.col("text").isNull(), F.lit("invalid_utf8"))
-               .when((F.col("reader") == "json") & parsed.isNull(), F.lit("invalid_json"))
-               .when((F.col("reader") == "json") & as_array(parsed).isNull(), F.lit("not_array")))
+    of_json = json_problem(F.when(F.col("reader") == "json", F.col("text")))
+    reason = F.when(F.col("text").isNull(), F.lit("invalid_utf8")).otherwise(of_json)
     return d.select(*VERSION_KEYS, "content", reason.alias("reason")).filter(F.col("reason").isNotNull())

@@ -14,6 +14,7 @@ def spark():
 
     s = (SparkSession.builder.master("local[4]").appName("feedsmith-tests")
          .config("spark.ui.enabled", "false")
+         .config("spark.driver.memory", "6g")
          .config("spark.sql.shuffle.partitions", "4")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="feedsmith-test-"))

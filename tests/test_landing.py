@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from feedsmith.sources.landing import file_records, unreadable_versions
+from feedsmith.sources.landing import file_records, json_array_records, read_listing, unreadable_versions
 
 T0 = dt.datetime(2024, 1, 1)
 SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -45,3 +45,33 @@ def test_csv_files(spark):
 def test_text_files(spark):
     got = _records(spark, [("/l/s.txt", b"first\n\n\t padded \t\r\n   \nlast")])
     assert got == {"/l/s.txt": [{"log": "first"}, {"log": "padded"}, {"log": "last"}]}
+
+
+def test_long_cells_and_repeated_keys_keep_every_record(spark):
+    cell = "x" * 200_000
+    got = _records(spark, [("/l/long.csv", f"a,b\n1,{cell}\n2,y\n".encode()),
+                           ("/l/twice.json", b' [ {"a":1,"a":2} , {"b":1.50}\n] ')])
+    assert got == {"/l/long.csv": [{"a": "1", "b": cell}, {"a": "2", "b": "y"}], "/l/twice.json": [{"a": 2}, {"b": 1.5}]}
+
+
+def test_array_above_128_mib(spark, tmp_dir):
+    # made-up records of 1 MiB each
+    with open(f"{tmp_dir}/big.json", "wb") as f:
+        f.write(b"[" + b",".join(b'{"n":%d,"pad":"%s"}' % (i, b"x" * (1 << 20)) for i in range(130)) + b"]")
+    records = file_records(read_listing(spark, tmp_dir))
+    assert [r.record_index for r in records.select("record_index").collect()] == list(range(130))
+
+
+def test_json_arrays_are_read_like_a_json_parser_reads_them():
+    def parsed(text):
+        def refuse(_):
+            raise ValueError
+        try:
+            value = json.loads(text, parse_constant=refuse)
+        except ValueError:
+            return []
+        return value if isinstance(value, list) else []
+
+    for text in ["[]", " [ ] ", "[1,]", "[,1]", "[1 2]", "[1]x", "[1],", "[NaN]", "[1", "[", "", " ", "{}", "[]]", "[null, 1e5 ,\"a\"]",
+                 '[{"a":[1,{"b":"]"}]}\n,\t"x,"]', "['a']", "[1]\n", "[01]", '["\\ud800"]']:
+        assert [json.loads(v) for v in json_array_records(text)] == parsed(text), text

@@ -24,6 +24,7 @@ CASES = [  # made-up messages for the test
     (b'"x"', "not_object", None),
     (b"{bad", "invalid_json", None),
     (b"{'a':1}", "invalid_json", None),
+    (b'{"log":1,"log":2}', None, "log"),
     (b'{"a":1} trailing', "invalid_json", None),
     (b'{"a":NaN}', "invalid_json", None),
     (b"", "invalid_json", None),
@@ -52,14 +53,8 @@ def _python_route(value):
     def no_const(_):
         raise ValueError
 
-    def no_dupes(pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            raise ValueError
-        return dict(pairs)
-
     try:
-        obj = json.loads(text, parse_constant=no_const, object_pairs_hook=no_dupes)
+        obj = json.loads(text, parse_constant=no_const)
     except ValueError:
         return "invalid_json", None
     if not isinstance(obj, dict):
