@@ -2,9 +2,9 @@
 
 Rule evaluation is a narrow projection. Deduplication keeps, per dedup key, the
 lowest ``_seq`` among rows that pass every rule; the other rule-passing rows get
-only the reason 'duplicate'. It is computed as a grouped ``min(_seq)`` (partially
-aggregated before the shuffle, so a hot key costs one row per map task) joined
-back on the unique ``_seq``, so no task ever holds all rows of one key.
+only the reason 'duplicate'. Only keys that several such rows share are joined back
+to the feed: their list is short, is written first and so has a known size, and is
+broadcast when that size is small. The feed itself is then not shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedsmith.functions import rules as R
 from feedsmith.operators.feeds import FeedSpec
+from feedsmith.session import written
 
 DUPLICATE = "duplicate"
 
@@ -26,24 +27,24 @@ def rule_reasons(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     return prepared.select("*", F.inline(F.array(F.struct(R.reasons(spec.rules()).alias("rule_reasons")))))
 
 
-def earliest_per_key(candidates: DataFrame, keys: tuple[str, ...], seq: str = "_seq") -> DataFrame:
-    """One column ``seq``: the lowest sequence number of each key group."""
-    return candidates.groupBy(*keys).agg(F.min(seq).alias(seq)).select(seq)
+def shared_keys(candidates: DataFrame, keys: tuple[str, ...], seq: str = "_seq") -> DataFrame:
+    """Keys held by several rows, with the lowest sequence number of each as ``_kept``."""
+    groups = candidates.groupBy(*keys).agg(F.min(seq).alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+    return groups.filter("_rows > 1").drop("_rows")
 
 
 def tag(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Raw rows with typed helpers, ``reject_reasons`` (sorted, empty when valid) and ``valid``."""
     ruled = rule_reasons(raw, spec)
-    rule_ok = F.size("rule_reasons") == 0
+    reasons = F.col("rule_reasons")
+    columns = ruled.columns
     if spec.dedup_keys:
-        kept = earliest_per_key(ruled.filter(rule_ok), spec.dedup_keys).withColumn("_kept", F.lit(True))
-        ruled = ruled.join(kept, "_seq", "left")
-        reasons = F.when(rule_ok & F.col("_kept").isNull(), F.array(F.lit(DUPLICATE))) \
-                   .otherwise(F.col("rule_reasons"))
-        ruled = ruled.withColumn("reject_reasons", reasons).drop("_kept")
-    else:
-        ruled = ruled.withColumn("reject_reasons", F.col("rule_reasons"))
-    return ruled.drop("rule_reasons").withColumn("valid", F.size("reject_reasons") == 0)
+        rule_ok = F.size("rule_reasons") == 0
+        shared = written(shared_keys(ruled.filter(rule_ok), spec.dedup_keys), f"shared-keys-{spec.name}")
+        ruled = ruled.join(shared, list(spec.dedup_keys), "left")
+        reasons = F.when(rule_ok & (F.col("_seq") != F.col("_kept")), F.array(F.lit(DUPLICATE))).otherwise(reasons)
+    return ruled.select(*[c for c in columns if c != "rule_reasons"], reasons.alias("reject_reasons")) \
+                .withColumn("valid", F.size("reject_reasons") == 0)
 
 
 def validation_report(raw: DataFrame, spec: FeedSpec) -> DataFrame:

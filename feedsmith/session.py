@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on: UTC wall clock for every date/time expression,
 # adaptive execution for skewed joins and partition coalescing, and an on-disk
@@ -54,6 +54,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """The rows of ``df`` written once to the work folder and read back. Unlike a lazy
+    frame the result has a known size, so joins broadcast it only when it is small."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -71,4 +79,4 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-__all__ = ["RECOMMENDED_CONF", "builder", "work_dir", "new_run_dir", "path_exists", "delete_path"]
+__all__ = ["RECOMMENDED_CONF", "builder", "work_dir", "new_run_dir", "written", "path_exists", "delete_path"]

@@ -27,10 +27,10 @@ def test_feeds_without_dedup_do_not_shuffle(spark, small_dir):
         assert "Exchange" not in _plan(getattr(batch, job)(spark, small_dir)), job
 
 
-def test_dedup_shuffles_keys_and_seq_only(spark, small_dir):
-    plan = _plan(batch.validate_social_posts(spark, small_dir))
-    exchanges = re.findall(r"Exchange (\w+partitioning\([^)]*\))", plan)
-    assert exchanges and all("post_id" in e or "_seq" in e for e in exchanges)
+def test_dedup_does_not_shuffle_the_feed(spark, small_dir):
+    for job in ("validate_social_posts", "validate_ad_campaigns"):
+        exchanges = re.findall(r"Exchange (\w+)", _plan(getattr(batch, job)(spark, small_dir)))
+        assert "hashpartitioning" not in exchanges, job
 
 
 def test_reports_prune_columns(spark, small_dir):
