@@ -1,37 +1,38 @@
 """Answering logged HTTP search requests in bulk.
 
-A request is parsed into a *probe* (which table, which value or click threshold)
-and a row limit. All requests are answered together: each distinct probe needs
-the ``need`` matching rows with the lowest ``_seq`` (``need`` = the largest limit
-asked for it) and its match count. Every scan task keeps only the first ``need``
-matches per probe of its own rows, so the shuffle carries at most
-``need x tasks`` rows per probe, never a hot value's whole match set; those
-survivors are then ranked with the range-partitioned ranker.
+A request is parsed into a *target* (which table, which value or click threshold)
+and a row limit. Equal targets are answered once, with the largest limit asked for:
+
+* Equality targets are joined to the rows on their value. Each target's matches are
+  first cut down in salted groups, so a value that much of a table holds is neither
+  shuffled nor sorted whole, and the rest is ranked in range slices.
+* Click thresholds are sorted, and each ad belongs to the highest threshold below its
+  clicks. A threshold asks for the first ads of its own and all higher thresholds.
+  That range is a union of few aligned blocks (one per power of two), each of which
+  keeps only its first ads, so no ad is compared with every threshold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedsmith.operators.quality import prior_running_max
 from feedsmith.operators.ranking import rank_within
 from feedsmith.operators.search import AD_SEARCH_CAP, DEFAULT_LIMIT, DEFAULT_MIN_CLICKS
-from feedsmith.session import work_dir
+from feedsmith.session import written
 
 TX_PREFIX = "/transactions/search/"
 USER_PREFIX = "/transactions/social/search/"
 AD_PATH = "/transactions/adcampaign/search"
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
-# Probes shipped to tasks per pass; more probes are answered in further passes.
-PROBES_PER_PASS = 1000
-# Largest number of surviving matches of one probe ranked by a plain window;
-# beyond it (very large limits) the range-sliced ranker is used.
-WINDOW_ROWS_LIMIT = 1_000_000
+# Cleaned clicks have this type; longer request numbers lie beyond all of its values.
+CLICKS_TYPE = "decimal(38,6)"
+MOST_CLICKS = "9" * 32 + ".999999"
+MOST_ROWS = 2**63 - 1
+# Groups that one target's matches are spread over before they are ranked.
+SALTS = 32
 
 
 def _param(query: Column, name: str) -> Column:
@@ -48,6 +49,15 @@ def _decode(segment: Column) -> Column:
     return F.coalesce(decoded, segment)
 
 
+def _integer(text: Column, data_type: str, digits: int, beyond: str) -> Column:
+    """An integer text of any length as a number, NULL for other text. Numbers of more
+    than ``digits`` digits become ``beyond``, with their sign."""
+    magnitude = F.regexp_replace(text, "^-?0*", "")
+    sign = F.when(text.startswith("-"), "-0").otherwise("0")
+    number = F.concat(sign, F.when(F.length(magnitude) > digits, beyond).otherwise(magnitude))
+    return F.when(text.rlike(INTEGER_TEXT), number.try_cast(data_type))
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """``request_id, route, key, threshold, n, bad``: one row per request."""
     path, query = F.col("path"), F.coalesce(F.col("query"), F.lit(""))
@@ -56,195 +66,78 @@ def parse_requests(requests: DataFrame) -> DataFrame:
               .when(path == AD_PATH, F.lit("min_clicks")))
     key = (F.when(route == "payment_method", _decode(F.substring(path, len(TX_PREFIX) + 1, 1 << 30)))
             .when(route == "user_id", _decode(F.substring(path, len(USER_PREFIX) + 1, 1 << 30))))
-    limit_text = _param(query, "limit")
-    clicks_text = _param(query, "minClicks")
-    limit = F.when(limit_text.isNull(), F.lit(DEFAULT_LIMIT).cast("decimal(38,0)")) \
-             .otherwise(F.when(limit_text.rlike(INTEGER_TEXT), limit_text.try_cast("decimal(38,0)")))
-    threshold = F.when(clicks_text.isNull(), F.lit(DEFAULT_MIN_CLICKS).cast("decimal(38,0)")) \
-                 .otherwise(F.when(clicks_text.rlike(INTEGER_TEXT), clicks_text.try_cast("decimal(38,0)")))
+    limit = _integer(F.coalesce(_param(query, "limit"), F.lit(str(DEFAULT_LIMIT))), "bigint", 18, str(MOST_ROWS))
+    threshold = _integer(F.coalesce(_param(query, "minClicks"), F.lit(str(DEFAULT_MIN_CLICKS))), CLICKS_TYPE, 32,
+                         MOST_CLICKS)
     is_ad = route == "min_clicks"
-    bad = (route.isNull()
-           | (is_ad & threshold.isNull())
-           | (~is_ad & (limit.isNull() | (limit <= 0))))
-    n = F.when(is_ad, F.lit(AD_SEARCH_CAP)).otherwise(F.least(limit, F.lit(2**31 - 1)).cast("int"))
+    bad = route.isNull() | (is_ad & threshold.isNull()) | (~is_ad & (limit.isNull() | (limit <= 0)))
+    n = F.when(is_ad, F.lit(AD_SEARCH_CAP)).otherwise(limit)
     return requests.select("request_id", route.alias("route"), key.alias("key"),
-                           F.when(is_ad, threshold.cast("double")).alias("threshold"),
-                           F.when(~bad, n).alias("n"), bad.alias("bad"))
-
-
-def _probe_key(route: Column, key: Column, threshold: Column) -> Column:
-    return F.concat_ws("\u0000", route, F.coalesce(key, threshold.cast("string")))
-
-
-def _trim(probes: list[tuple[int, str, str | None, float | None, int]]):
-    """Per task: for each probe, the first ``need`` matches by ``_seq`` and the count.
-
-    Equality probes are found with one hash lookup per row (key -> probe id) and a
-    sort by (probe, ``_seq``); threshold probes, few by nature, are one vectorized
-    comparison each. Batches are folded one at a time, so a task holds at most
-    ``need`` sequence numbers per probe besides the current Arrow batch.
-    """
-    lookup: dict[str, list[str]] = {"payment_method": [], "user_id": []}
-    index: dict[str, dict[str, int]] = {"payment_method": {}, "user_id": {}}
-    thresholds = []
-    need_of = {}
-    for probe_id, route, key, threshold, need in probes:
-        need_of[probe_id] = need
-        if route == "min_clicks":
-            thresholds.append((probe_id, threshold))
-        else:
-            index[route][key] = len(lookup[route])
-            lookup[route].append(probe_id)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best: dict[int, np.ndarray] = {}
-        total: dict[int, int] = {}
-
-        def fold(probe_id: str, hits: np.ndarray) -> None:
-            total[probe_id] = total.get(probe_id, 0) + int(hits.size)
-            merged = np.concatenate([best.get(probe_id, hits[:0]), hits])
-            need = need_of[probe_id]
-            best[probe_id] = np.sort(merged)[:need] if merged.size > need else merged
-
-        for pdf in batches:
-            seqs = pdf["_seq"].to_numpy(dtype="int64")
-            tables = pdf["_table"].to_numpy()
-            for route, keys in lookup.items():
-                if not keys:
-                    continue
-                rows = tables == route
-                ids = pdf.loc[rows, route].map(index[route]).to_numpy(dtype="float64", na_value=np.nan)
-                found = ~np.isnan(ids)
-                if not found.any():
-                    continue
-                pid, seq = ids[found].astype("int64"), seqs[rows][found]
-                order = np.lexsort((seq, pid))
-                pid, seq = pid[order], seq[order]
-                firsts, starts = np.unique(pid, return_index=True)
-                ends = np.append(starts[1:], pid.size)
-                for slot, lo, hi in zip(firsts, starts, ends):
-                    fold(keys[int(slot)], seq[lo:hi])
-            if thresholds:
-                ad_rows = tables == "ads"
-                clicks = pdf["clicks"].to_numpy(dtype="float64", na_value=np.nan)[ad_rows]
-                ad_seqs = seqs[ad_rows]
-                for probe_id, threshold in thresholds:
-                    hits = ad_seqs[clicks > threshold]
-                    if hits.size:
-                        fold(probe_id, hits)
-        out_probe, out_seq, out_count = [], [], []
-        for probe_id, found in best.items():
-            out_probe += [probe_id] * (len(found) + 1)
-            out_seq += [int(x) for x in found] + [None]
-            out_count += [None] * len(found) + [total[probe_id]]
-        yield pd.DataFrame({"probe_id": pd.Series(out_probe, dtype="object"),
-                            "_seq": pd.Series(out_seq, dtype="Int64"),
-                            "matches": pd.Series(out_count, dtype="Int64")})
-    return run
-
-
-def _searchable_rows(tx: DataFrame, posts: DataFrame, ads: DataFrame) -> DataFrame:
-    """``_seq``, the searched columns and the source ``_table`` of every cleaned row."""
-    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
-    return (tx.select("_seq", "payment_method", none_s.alias("user_id"), none_d.alias("clicks"),
-                      F.lit("payment_method").alias("_table"))
-              .unionByName(posts.select("_seq", none_s.alias("payment_method"), "user_id", none_d.alias("clicks"),
-                                        F.lit("user_id").alias("_table")))
-              .unionByName(ads.select("_seq", none_s.alias("payment_method"), none_s.alias("user_id"),
-                                      F.col("clicks").cast("double"), F.lit("ads").alias("_table"))))
-
-
-def _rank_survivors(survivors: DataFrame) -> DataFrame:
-    """Rank ``probe_id, _seq`` rows by ``_seq`` within each probe: a plain window when
-    the largest probe is small (checked), the range-sliced ranker otherwise."""
-    largest = survivors.groupBy("probe_id").count().agg(F.max("count")).first()[0] or 0
-    if largest <= WINDOW_ROWS_LIMIT:
-        return survivors.withColumn("rank", F.row_number().over(
-            Window.partitionBy("probe_id").orderBy("_seq")).cast("bigint"))
-    return rank_within(survivors, ["probe_id"], [F.col("_seq")])
-
-
-def _shipped(rows: DataFrame, listed: list) -> tuple[DataFrame, DataFrame] | None:
-    """Probes shipped to the scan tasks (in passes of bounded size), which keep only
-    the first ``need`` matches per probe of their own rows."""
-    results = []
-    for start in range(0, len(listed), PROBES_PER_PASS):
-        chunk = [(r.probe_id, r.route, r.key, r.threshold, int(r.need)) for r in listed[start:start + PROBES_PER_PASS]]
-        results.append(rows.mapInPandas(_trim(chunk), "probe_id string, _seq bigint, matches bigint"))
-    if not results:
-        return None
-    trimmed = results[0]
-    for r in results[1:]:
-        trimmed = trimmed.unionByName(r)
-    trimmed = trimmed.checkpoint()
-    counts = trimmed.filter(F.col("_seq").isNull()).groupBy("probe_id") \
-                    .agg(F.sum("matches").cast("bigint").alias("matches"))
-    return _rank_survivors(trimmed.filter(F.col("_seq").isNotNull()).select("probe_id", "_seq")), counts
-
-
-def _joined(rows: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Equality probes answered by a join on (table, key) when there are too many to
-    ship; matches are ranked per probe with the range-sliced ranker."""
-    keyed = rows.filter(F.col("_table") != "ads").select(
-        "_seq", F.col("_table").alias("route"),
-        F.when(F.col("_table") == "payment_method", F.col("payment_method")).otherwise(F.col("user_id")).alias("key"))
-    matched = keyed.join(probes.select("route", "key", "probe_id"), ["route", "key"]).select("probe_id", "_seq")
-    matched = matched.checkpoint()
-    counts = matched.groupBy("probe_id").agg(F.count(F.lit(1)).alias("matches"))
-    return _rank_survivors(matched), counts
-
-
-def answer_probes(probes: DataFrame, tx: DataFrame, posts: DataFrame, ads: DataFrame) -> DataFrame:
-    """For each probe: ``probe_id, rank, record_seq`` of its first ``need`` matches,
-    plus one row with ``rank`` NULL carrying the total ``matches``."""
-    spark = probes.sparkSession
-    work_dir(spark)
-    rows = _searchable_rows(tx, posts, ads)
-    equality = probes.filter(F.col("route") != "min_clicks")
-    many = equality.count() > PROBES_PER_PASS
-    shipped = probes.filter(F.col("route") == "min_clicks") if many else probes
-    # bounded: distinct click thresholds, plus equality probes only while they fit one pass
-    parts = [p for p in (_shipped(rows, shipped.orderBy("probe_id").collect()),
-                         _joined(rows, equality) if many else None) if p is not None]
-    if not parts:
-        return spark.createDataFrame([], "probe_id string, rank int, record_seq bigint, matches bigint")
-    need = probes.select("probe_id", "need")
-    out = None
-    for ranked, counts in parts:
-        kept = ranked.join(need, "probe_id").filter(F.col("rank") <= F.col("need")).select(
-            "probe_id", F.col("rank").cast("int"), F.col("_seq").alias("record_seq"),
-            F.lit(None).cast("bigint").alias("matches"))
-        part = kept.unionByName(counts.select("probe_id", F.lit(None).cast("int").alias("rank"),
-                                              F.lit(None).cast("bigint").alias("record_seq"), "matches"))
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def plan_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parsed requests with their ``probe_id`` (the exact route and key, as text), and
-    the distinct probes with ``need``."""
-    parsed = parse_requests(requests).withColumn(
-        "_pk", F.when(~F.col("bad"), _probe_key(F.col("route"), F.col("key"), F.col("threshold"))))
-    good = parsed.filter(~F.col("bad"))
-    probes = good.groupBy("_pk", "route", "key", "threshold").agg(F.max("n").alias("need"))
-    # one row per distinct request target, so numbering them in one task is cheap
-    return parsed.withColumnRenamed("_pk", "probe_id"), probes.withColumnRenamed("_pk", "probe_id")
+                           F.when(is_ad, threshold).alias("threshold"), F.when(~bad, n).alias("n"), bad.alias("bad"))
+
+
+def _first(rows: DataFrame, groups: list[str], n: int) -> DataFrame:
+    """The ``n`` rows with the lowest ``_seq`` of each group; Spark applies the limit before the shuffle too."""
+    position = F.row_number().over(Window.partitionBy(*groups).orderBy("_seq"))
+    return rows.withColumn("_at", position).filter(F.col("_at") <= min(n, 2**31 - 1)).drop("_at")
+
+
+def equal_matches(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """``route, key, rank, _seq``: each target's first ``need`` rows having its key."""
+    most = targets.agg(F.max("need")).first()[0] or 1
+    found = rows.join(targets, ["route", "key"]).withColumn("_salt", F.pmod(F.xxhash64("_seq"), F.lit(SALTS)))
+    cut = _first(found, ["route", "key", "_salt"], most).drop("_salt")
+    return rank_within(cut, ["route", "key"], [F.col("_seq")]).filter("rank <= need") \
+        .select("route", "key", "rank", "_seq")
+
+
+def threshold_matches(ads: DataFrame, thresholds: DataFrame, n: int = AD_SEARCH_CAP) -> DataFrame:
+    """``threshold, rank, _seq``: for each distinct threshold the first ``n`` ads with more clicks."""
+    placed = written(rank_within(thresholds.select("threshold"), [], [F.col("threshold")], out="pos"), "thresholds")
+    # of ads with equal clicks only the first n can be asked for
+    points = _first(ads.select("_seq", "clicks"), ["clicks"], n) \
+        .select("_seq", F.struct(F.col("clicks").alias("value"), F.lit(0).alias("after")).alias("at"),
+                F.lit(None).cast("bigint").alias("pos")) \
+        .unionByName(placed.select(F.lit(None).cast("bigint").alias("_seq"),
+                                   F.struct(F.col("threshold").alias("value"), F.lit(1).alias("after")).alias("at"),
+                                   "pos")).withColumn("_all", F.lit(0))
+    above = prior_running_max(points, "_all", "at", "pos", "below").filter("_seq is not null and below is not null")
+    # block (level, i) covers the positions i * 2^level up to (i + 1) * 2^level
+    blocks = _first(above.select("_seq", "below"), ["below"], n).select("_seq", F.expr(
+        "inline(transform(filter(sequence(0, 62), l -> l = 0 or (shiftright(below, l) & 1) = 1),"
+        " l -> struct(l as level, shiftright(below, l) as block)))"))
+    asked = placed.select("threshold", F.expr(
+        "inline(concat(array(struct(0 as level, pos as block)),"
+        " transform(filter(sequence(0, 62), l -> (shiftright(pos, l) & 1) = 0),"
+        " l -> struct(l as level, shiftright(pos, l) + 1 as block))))"))
+    found = _first(blocks, ["level", "block"], n).join(asked, ["level", "block"])
+    rank = F.row_number().over(Window.partitionBy("threshold").orderBy("_seq")).cast("bigint")
+    return found.select("threshold", rank.alias("rank"), "_seq").filter(F.col("rank") <= n)
 
 
 def serve(requests: DataFrame, tx: DataFrame, posts: DataFrame, ads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(records served per request, outcome per request)."""
-    parsed, probes = plan_requests(requests)
-    probes = probes.checkpoint()
-    answers = answer_probes(probes, tx, posts, ads)
-    hits = answers.filter(F.col("rank").isNotNull())
-    counts = answers.filter(F.col("rank").isNull()).select("probe_id", "matches")
-    good = parsed.filter(~F.col("bad"))
-    served = good.join(hits, "probe_id").filter(F.col("rank") <= F.col("n")) \
-                 .select("request_id", F.col("rank").cast("int"), "record_seq")
-    with_count = parsed.join(counts, "probe_id", "left")
-    matches = F.coalesce(F.col("matches"), F.lit(0))
-    outcome = (F.when(F.col("bad"), F.lit("bad_request"))
-                .when(matches == 0, F.lit("not_found")).otherwise(F.lit("ok")))
-    returned = F.when(outcome == "ok", F.least(matches, F.col("n").cast("bigint"))).otherwise(F.lit(0)).cast("bigint")
-    outcomes = with_count.select("request_id", "route", outcome.alias("outcome"), returned.alias("returned"))
+    parsed = parse_requests(requests)
+    target = ["route", "key", "threshold"]
+    targets = written(parsed.filter(~F.col("bad")).groupBy(*target).agg(F.max("n").alias("need")), "search-targets")
+    rows = tx.select("_seq", F.lit("payment_method").alias("route"), F.col("payment_method").alias("key")) \
+             .unionByName(posts.select("_seq", F.lit("user_id").alias("route"), F.col("user_id").alias("key")))
+    equal = equal_matches(rows, targets.filter("route != 'min_clicks'").drop("threshold"))
+    clicks = threshold_matches(ads, targets.filter("route = 'min_clicks'"))
+    hits = written(
+        equal.withColumn("threshold", F.lit(None).cast(CLICKS_TYPE)).unionByName(
+            clicks.withColumn("route", F.lit("min_clicks")).withColumn("key", F.lit(None).cast("string"))),
+        "search-matches")
+
+    def same_target(matches: DataFrame, how: str) -> DataFrame:
+        on = [parsed[c].eqNullSafe(matches[c]) for c in target]
+        return parsed.join(matches, on, how).drop(*[matches[c] for c in target])
+
+    served = same_target(hits, "inner").filter(~F.col("bad") & (F.col("rank") <= F.col("n"))) \
+        .select("request_id", F.col("rank").cast("int"), F.col("_seq").alias("record_seq"))
+    found = F.coalesce(F.col("found"), F.lit(0))
+    outcome = F.when(F.col("bad"), "bad_request").when(found == 0, "not_found").otherwise("ok")
+    returned = F.when(F.col("bad"), 0).otherwise(F.least(found, F.col("n"))).cast("bigint")
+    outcomes = same_target(hits.groupBy(*target).agg(F.max("rank").alias("found")), "left") \
+        .select("request_id", "route", outcome.alias("outcome"), returned.alias("returned"))
     return served, outcomes

@@ -1,13 +1,15 @@
 """Searches, limits, not-found errors and bulk request serving."""
 
+import random
 import re
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from feedsmith.operators import search as S
-from feedsmith.operators.requests import parse_requests
+from feedsmith.operators.requests import parse_requests, serve
 from feedsmith.plans import batch
 from feedsmith.plans.catalog import cleaned_feed
 from feedsmith.operators.feeds import AD_CAMPAIGNS, SOCIAL_POSTS, TRANSACTIONS
@@ -63,21 +65,35 @@ def test_served_rows_match_brute_force(spark, small_dir):
         elif p.route == "user_id":
             seqs = sorted(posts[posts.user_id == p.key]["_seq"])
         else:
-            seqs = sorted(ads[ads.clicks.astype(float) > p.threshold]["_seq"])
+            seqs = sorted(ads[[c > p.threshold for c in ads.clicks]]["_seq"])
         want = [(i + 1, s) for i, s in enumerate(seqs[:p.n])]
         assert sorted(served.get(rid, [])) == want
         assert outcomes[rid].outcome == ("ok" if seqs else "not_found")
         assert outcomes[rid].returned == len(want)
 
 
-def test_join_path_matches_shipped_path(spark, small_dir, monkeypatch):
-    from feedsmith.operators import requests as RQ
-
-    shipped = sorted(batch.serve_search_requests(spark, small_dir).collect())
-    outcomes = sorted(batch.search_request_outcomes(spark, small_dir).collect())
-    monkeypatch.setattr(RQ, "PROBES_PER_PASS", 2)
-    assert sorted(batch.serve_search_requests(spark, small_dir).collect()) == shipped
-    assert sorted(batch.search_request_outcomes(spark, small_dir).collect()) == outcomes
+def test_many_thresholds_long_numbers_and_exact_comparison(spark):
+    # made-up ads and requests
+    rng = random.Random(3)
+    clicks = {i: rng.choice([rng.randrange(5000), 7, 4999]) for i in range(1, 1500)}
+    clicks[1500] = 2**53 + 1
+    ads = spark.createDataFrame([(i, Decimal(c)) for i, c in clicks.items()], "_seq bigint, clicks decimal(38,6)")
+    tx = spark.createDataFrame([(i, f"m{i % 900}") for i in range(1, 3000)], "_seq bigint, payment_method string")
+    posts = spark.createDataFrame([(1, "u")], "_seq bigint, user_id string")
+    asked = [*range(0, 5200, 3), 2**53, 2**53 + 1, 10**40, -10**40]
+    rows = [(i, "/transactions/adcampaign/search", f"minClicks={t}") for i, t in enumerate(asked)]
+    rows += [(10_000 + i, f"/transactions/search/m{i}", f"limit={'9' * 40 if i % 2 else 2}") for i in range(1200)]
+    served, outcomes = serve(spark.createDataFrame(rows, "request_id bigint, path string, query string"), tx, posts, ads)
+    got = {}
+    for r in served.orderBy("request_id", "rank").collect():
+        got.setdefault(r.request_id, []).append(r.record_seq)
+    want = {i: [s for s, c in clicks.items() if c > t][:100] for i, t in enumerate(asked)}
+    for i in range(1200):
+        found = [s for s in range(1, 3000) if s % 900 == i]
+        want[10_000 + i] = found if i % 2 else found[:2]
+    assert got == {k: v for k, v in want.items() if v}
+    assert {r.request_id: (r.outcome, r.returned) for r in outcomes.collect()} == {
+        k: ("ok" if v else "not_found", len(v)) for k, v in want.items()}
 
 
 def test_request_parsing_matches_python(spark, small_dir):
