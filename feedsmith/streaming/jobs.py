@@ -18,28 +18,30 @@ from feedsmith.functions.timefmt import clf_time, iso_utc, utc_hour, utc_window_
 from feedsmith.operators.curate import as_date, version_from_date
 from feedsmith.operators.feeds import ACCESS_LOGS, AD_CAMPAIGNS, FEEDS, SOCIAL_POSTS, TRANSACTIONS, FeedSpec
 from feedsmith.operators.routing import accepted, refused, screen
-from feedsmith.operators.validate import cleaned_rows, quarantine_rows, rule_reasons, tag
+from feedsmith.operators.validate import DUPLICATE, cleaned_rows, quarantine_rows, rule_reasons, tag
 from feedsmith.plans.catalog import DEFAULT_RUN_DATE, warehouse_or_new
 from feedsmith.session import path_exists
 from feedsmith.sources import landing as L
 from feedsmith.sources.raw_zone import assign_seq
 from feedsmith.sources.topic import encode_records
-from feedsmith.streaming.state import flag_first_seen
+from feedsmith.streaming.state import changes, kept_rows
 
 RunDate = dt.date | str | None
 DEC = "decimal(38,6)"
+# New files per micro-batch: enough that a large backlog needs few batches.
+FILES_PER_BATCH = 1000
 
 
 # ------------------------------------------------------------ plumbing
 
-def read_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """New Parquet files of a folder as a stream (schema taken from the files present)."""
     schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", glob)
                  .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A table ``<tables_dir>/<name>.parquet`` as a stream: a folder of Parquet files
     streams each new file as it lands; a single file is streamed once."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -70,6 +72,16 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.parquet(table).drop("batch_id")
 
 
+def log_changes(arrived: DataFrame, keys: list[str], order: str, log: str, batch_id: int) -> DataFrame:
+    """Log which of the batch's rows are kept from now on, and return those changes."""
+    spark = arrived.sparkSession
+    earlier = arrived.withColumn("sign", F.lit(1)).filter(F.lit(False))
+    if path_exists(spark, log):
+        earlier = spark.read.schema(earlier.schema).parquet(log).filter(F.col("batch_id") < batch_id).drop("batch_id")
+    write_batch(changes(arrived, earlier, keys, order), log, batch_id)
+    return spark.read.schema(earlier.schema).parquet(f"{log}/batch_id={batch_id}")
+
+
 def run_until_caught_up(stream_writer, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -98,53 +110,60 @@ def stream_curate_transactions(spark: SparkSession, tables_dir: str, warehouse:
     return spark.read.parquet(f"{wh}/cleaned").drop("batch_id")
 
 
-def _flagged(stream: DataFrame, spec: FeedSpec, carry: list[str]) -> DataFrame:
-    """Stream rows (``carry`` columns) with ``valid`` and ``reject_reasons``; rule-passing
-    rows of feeds with dedup keys go through the first-seen state."""
-    ruled = rule_reasons(stream, spec)
-    ok = F.size("rule_reasons") == 0
+def _judged(batch: DataFrame, spec: FeedSpec, carry: list[str]) -> DataFrame:
+    """``carry`` columns and ``reject_reasons`` of the batch's rows by every rule but the duplicate one."""
+    return rule_reasons(batch, spec).select(*carry, F.col("rule_reasons").alias("reject_reasons"))
+
+
+def _kept_changes(judged: DataFrame, spec: FeedSpec, log: str, batch_id: int) -> DataFrame:
+    """Rows that the batch adds to the cleaned ones (``sign`` 1) or takes from them (-1)."""
+    passed = judged.filter(F.size("reject_reasons") == 0).drop("reject_reasons")
     if not spec.dedup_keys:
-        return ruled.select(*carry, F.col("rule_reasons").alias("reject_reasons"), ok.alias("valid"))
-    keys = list(spec.dedup_keys)
-    candidates = ruled.filter(ok).select(*dict.fromkeys(["_seq", *keys, *carry]))
-    seen = flag_first_seen(candidates, keys)
-    kept = seen.select(*carry, F.when(F.col("duplicate"), F.array(F.lit("duplicate")))
-                                .otherwise(F.array().cast("array<string>")).alias("reject_reasons"),
-                       (~F.col("duplicate")).alias("valid"))
-    failed = ruled.filter(~ok).select(*carry, F.col("rule_reasons").alias("reject_reasons"), F.lit(False).alias("valid"))
-    return kept.unionByName(failed)
+        return passed.withColumn("sign", F.lit(1))
+    return log_changes(passed, list(spec.dedup_keys), "_seq", log, batch_id)
 
 
 def stream_dedup_social_posts(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Emit each valid post the first time its post_id appears; later valid twins
-    go to quarantine as duplicates. Rows are expected to arrive in ``_seq`` order
-    (files land in ingest order); within a micro-batch the lowest ``_seq`` wins."""
+    """Emit each valid post the first time its post_id appears; its valid twins go to
+    quarantine as duplicates. When a twin with a lower ``_seq`` arrives late, it replaces
+    the post emitted before, which then goes to quarantine."""
     wh = warehouse_or_new(spark, warehouse, "stream-posts")
     spec = SOCIAL_POSTS
     carry = ["_seq", "post_id", "user_id", "timestamp"]
-    flagged = _flagged(table_stream(spark, tables_dir, spec.raw_table), spec, carry)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        write_batch(b.filter("valid").select(*carry), f"{wh}/emitted", batch_id)
-        write_batch(b.filter(~F.col("valid")), f"{wh}/quarantine", batch_id)
-        b.unpersist()
+        judged = _judged(batch, spec, carry).persist()
+        changed = _kept_changes(judged, spec, f"{wh}/emitted", batch_id)
+        twins = judged.filter(F.size("reject_reasons") == 0).join(changed.filter("sign = 1"), "_seq", "left_anti") \
+                      .select(*carry).unionByName(changed.filter("sign = -1").select(*carry))
+        failed = judged.filter(F.size("reject_reasons") > 0)
+        write_batch(failed.unionByName(twins.withColumn("reject_reasons", F.array(F.lit(DUPLICATE)))),
+                    f"{wh}/quarantine", batch_id)
+        judged.unpersist()
 
-    run_until_caught_up(flagged.writeStream.foreachBatch(sink), f"{wh}/checkpoint")
-    return read_batches(spark, f"{wh}/emitted", "_seq bigint, post_id string, user_id string, timestamp string")
+    run_until_caught_up(table_stream(spark, tables_dir, spec.raw_table).writeStream.foreachBatch(sink),
+                        f"{wh}/checkpoint")
+    log = read_batches(spark, f"{wh}/emitted", "_seq bigint, post_id string, user_id string, timestamp string, sign int")
+    return kept_rows(log, list(spec.dedup_keys), "_seq").select(*carry)
 
 
 def stream_kpi_running(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each feed's cleaned/quarantined counts and KPI, kept current as raw rows stream in."""
     wh = warehouse_or_new(spark, warehouse, "stream-kpi")
     for spec in FEEDS.values():
-        flagged = _flagged(table_stream(spark, tables_dir, spec.raw_table), spec, ["_seq"])
-
         def sink(batch: DataFrame, batch_id: int, spec: FeedSpec = spec) -> None:
-            counts = batch.agg(F.count_if("valid").alias("cleaned"), F.count_if(~F.col("valid")).alias("quarantined"))
-            write_batch(counts.select(F.lit(spec.kpi_name).alias("KPI_name"), "*"), f"{wh}/counts/{spec.name}", batch_id)
-
-        run_until_caught_up(flagged.writeStream.foreachBatch(sink), f"{wh}/checkpoint/{spec.name}")
+            judged = _judged(batch, spec, ["_seq", *spec.dedup_keys]).persist()
+            changed = _kept_changes(judged, spec, f"{wh}/kept/{spec.name}", batch_id)
+            cleaned = changed.agg(F.coalesce(F.sum("sign"), F.lit(0)).alias("cleaned"))
+            # one row each
+            counts = judged.agg(F.count(F.lit(1)).alias("_rows")).join(F.broadcast(cleaned))
+            write_batch(counts.select(F.lit(spec.kpi_name).alias("KPI_name"), "cleaned",
+                                      (F.col("_rows") - F.col("cleaned")).alias("quarantined")),
+                        f"{wh}/counts/{spec.name}", batch_id)
+            judged.unpersist()
+
+        run_until_caught_up(table_stream(spark, tables_dir, spec.raw_table).writeStream.foreachBatch(sink),
+                            f"{wh}/checkpoint/{spec.name}")
     names = spark.createDataFrame([(s.kpi_name,) for s in FEEDS.values()], "KPI_name string")
     schema = "KPI_name string, cleaned bigint, quarantined bigint"
     frames = [read_batches(spark, f"{wh}/counts/{s.name}", schema) for s in FEEDS.values()]
@@ -182,22 +201,26 @@ def stream_campaign_clicks_hourly(spark: SparkSession, tables_dir: str, warehous
     Each micro-batch writes its partial sums; the result rolls them up."""
     wh = warehouse_or_new(spark, warehouse, "stream-ads")
     spec = AD_CAMPAIGNS
-    carry = ["_seq", "timestamp", "campaign_id", "currency", "_n_clicks", "_n_spend"]
-    flagged = _flagged(table_stream(spark, tables_dir, spec.raw_table), spec, carry)
+    carry = ["_seq", "timestamp", "ad_id", "campaign_id", "currency", "_n_clicks", "_n_spend"]
+
+    def signed_sum(name: str):
+        return F.try_sum(F.when(F.col("sign") > 0, F.col(name)).otherwise(-F.col(name))).cast(DEC)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        hourly = (batch.filter("valid").withColumn("_t", iso_utc(F.col("timestamp"))).filter(F.col("_t").isNotNull())
-                       .groupBy(utc_hour(F.col("_t")).alias("hour"), "campaign_id", "currency")
-                       .agg(F.count(F.lit(1)).alias("ads"), F.try_sum("_n_clicks").cast(DEC).alias("clicks"),
-                            F.try_sum("_n_spend").cast(DEC).alias("spend")))
+        changed = _kept_changes(_judged(batch, spec, carry), spec, f"{wh}/kept", batch_id)
+        hourly = (changed.withColumn("_t", iso_utc(F.col("timestamp"))).filter(F.col("_t").isNotNull())
+                         .groupBy(utc_hour(F.col("_t")).alias("hour"), "campaign_id", "currency")
+                         .agg(F.sum("sign").alias("ads"), signed_sum("_n_clicks").alias("clicks"),
+                              signed_sum("_n_spend").alias("spend")))
         write_batch(hourly, f"{wh}/partials", batch_id)
 
-    run_until_caught_up(flagged.writeStream.foreachBatch(sink), f"{wh}/checkpoint")
+    run_until_caught_up(table_stream(spark, tables_dir, spec.raw_table).writeStream.foreachBatch(sink),
+                        f"{wh}/checkpoint")
     partials = read_batches(spark, f"{wh}/partials", f"hour timestamp, campaign_id string, currency string, "
                                                      f"ads bigint, clicks {DEC}, spend {DEC}")
     return (partials.groupBy("hour", "campaign_id", "currency")
                     .agg(F.sum("ads").cast("bigint").alias("ads"), F.try_sum("clicks").cast(DEC).alias("clicks"),
-                         F.try_sum("spend").cast(DEC).alias("spend")))
+                         F.try_sum("spend").cast(DEC).alias("spend")).filter("ads > 0"))
 
 
 # ------------------------------------------------------------ topic and files
@@ -244,34 +267,23 @@ def stream_feed_message_counts(spark: SparkSession, tables_dir: str, warehouse:
 
 
 def stream_new_files(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Ingest the first version of each landing path as it appears; later versions
-    of a seen path are ignored. Records are published to the topic.
+    """Ingest the first version of each landing path as it appears; later versions of a
+    path are ignored. Records are published to the topic.
 
-    Each micro-batch keeps the earliest version per path and drops paths already in
-    the ``seen`` table, which gains one folder per batch id (so a replayed batch
-    neither loses nor repeats a file). File contents stay in the JVM throughout.
+    When an earlier version arrives after a later one, its records are published too and
+    replace the later version's in the result.
     """
     wh = warehouse_or_new(spark, warehouse, "stream-files")
-    listing = table_stream(spark, tables_dir, "landing_files")
-    seen_path = f"{wh}/seen"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.groupBy("path").agg(F.min("modificationTime").alias("modificationTime"))
-        seen = _seen_before(spark, seen_path, batch_id)
-        new = earliest.join(seen, "path", "left_anti")
-        firsts = batch.join(new, ["path", "modificationTime"], "left_semi")
-        records = L.file_records(firsts).persist()
-        write_batch(records, f"{wh}/records", batch_id)
+        changed = log_changes(batch.select(*L.VERSION_KEYS), ["path"], "modificationTime", f"{wh}/versions", batch_id)
+        firsts = batch.join(changed.filter("sign = 1"), L.VERSION_KEYS, "left_semi")
+        write_batch(L.file_records(firsts), f"{wh}/records", batch_id)
+        records = spark.read.schema(L.RECORD_SCHEMA).parquet(f"{wh}/records/batch_id={batch_id}")
         write_batch(encode_records(records), f"{wh}/topic", batch_id)
-        write_batch(new.select("path"), seen_path, batch_id)
-        records.unpersist()
-
-    run_until_caught_up(listing.writeStream.foreachBatch(sink), f"{wh}/checkpoint")
-    return read_batches(spark, f"{wh}/records", L.RECORD_SCHEMA)
 
-
-def _seen_before(spark: SparkSession, seen_path: str, batch_id: int) -> DataFrame:
-    """Paths recorded by earlier micro-batches (a replay of this batch ignores its own rows)."""
-    if not path_exists(spark, seen_path):
-        return spark.createDataFrame([], "path string")
-    return spark.read.parquet(seen_path).filter(F.col("batch_id") < batch_id).select("path")
+    run_until_caught_up(table_stream(spark, tables_dir, "landing_files").writeStream.foreachBatch(sink),
+                        f"{wh}/checkpoint")
+    versions = read_batches(spark, f"{wh}/versions", "path string, modificationTime timestamp, sign int")
+    return read_batches(spark, f"{wh}/records", L.RECORD_SCHEMA) \
+        .join(kept_rows(versions, ["path"], "modificationTime"), L.VERSION_KEYS, "left_semi")

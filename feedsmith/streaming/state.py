@@ -1,35 +1,34 @@
-"""Stateful first-seen deduplication on the streaming state store.
+"""Which row of each key a stream keeps, whatever order its files arrive in.
 
-Rows are grouped by their dedup key in every micro-batch. The state of a key
-records the ``_seq`` kept the first time the key was seen, with no expiry, so
-later rows of the key are duplicates in any later batch; within a batch the
-lowest ``_seq`` wins. The state lives in the query's checkpoint, so a restart
-resumes it.
+The kept row of a key is the one with the lowest ``order``. Every micro-batch logs its
+changes: rows that become the kept one (``sign`` 1) and rows that an earlier one, arriving
+late, replaces (``sign`` -1). The log is the state: a batch reads only what earlier batches
+logged, so a replayed batch gives the same changes. Minimums are partly computed before the
+shuffle, so a key with very many rows does not fill a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
-
-
-def _first_seen(order: str):
-    def run(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(order, kind="stable")
-        duplicate = [True] * len(pdf)
-        if not state.exists:
-            duplicate[0] = False
-            state.update((int(pdf[order].iloc[0]),))
-        yield pdf.assign(duplicate=duplicate)
-    return run
-
-
-def flag_first_seen(rows: DataFrame, keys: list[str], order: str = "_seq") -> DataFrame:
-    """Add ``duplicate``: false for the first row ever seen of each key, else true."""
-    schema = StructType(list(rows.schema.fields)).add("duplicate", "boolean")
-    return rows.groupBy(*keys).applyInPandasWithState(
-        _first_seen(order), schema, "kept_seq long", "append", GroupStateTimeout.NoTimeout)
+from pyspark.sql import functions as F
+
+
+def lowest(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """The row with the lowest ``order`` of each key."""
+    return rows.groupBy(*keys).agg(F.min_by(F.struct(*rows.columns), order).alias("_row")).select("_row.*")
+
+
+def kept_rows(log: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """The rows kept after all logged changes: a later change of a key always has a lower ``order``."""
+    return lowest(log.filter("sign = 1").drop("sign"), keys, order)
+
+
+def changes(arrived: DataFrame, log: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """``arrived`` columns and ``sign``: rows that become the kept one of their key, and rows they replace."""
+    first = lowest(arrived, keys, order)
+    held = kept_rows(log.join(arrived.select(*keys), keys, "left_semi"), keys, order).select(*arrived.columns)
+    before = held.select(*keys, F.col(order).alias("_held"))
+    added = first.join(before, keys, "left").filter(F.col("_held").isNull() | (F.col(order) < F.col("_held")))
+    added = added.select(*arrived.columns)
+    replaced = held.join(added.select(*keys), keys, "left_semi").select(*arrived.columns)
+    return added.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))

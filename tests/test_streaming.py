@@ -1,5 +1,7 @@
 """Streaming jobs equal their batch counterparts, and a restart adds nothing."""
 
+from pyspark.sql import Window
+
 from feedsmith.plans import batch, messaging
 from feedsmith.streaming import jobs
 from helpers import rows_of
@@ -70,3 +72,34 @@ def test_restart_picks_up_new_files_and_repeats_nothing(spark, small_dir, tmp_di
                    .select("_seq", "post_id", "user_id", "timestamp"))
     assert set(first_rows) <= set(final)
     assert final == want
+
+
+def _arriving_backwards(spark, source, target, order, parts=3):
+    """A table split into files that land from the last rows to the first, one yield per arrival."""
+    from pyspark.sql import functions as F
+
+    rows = spark.read.parquet(source)
+    numbered = rows.withColumn("_part", F.ntile(parts).over(Window.orderBy(F.col(order).desc()))).persist()
+    for i in range(1, parts + 1):
+        numbered.filter(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(target)
+        yield i
+
+
+def test_late_first_rows_replace_the_kept_ones(spark, small_dir, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    for _ in _arriving_backwards(spark, f"{small_dir}/social_data_raw.parquet", f"{landing}/social_data_raw.parquet", "_seq"):
+        got = rows_of(jobs.stream_dedup_social_posts(spark, landing, warehouse=f"{tmp_dir}/posts"))
+    posts = batch.curate_social_posts(spark, small_dir, warehouse=f"{tmp_dir}/b")
+    assert got == rows_of(posts.select("_seq", "post_id", "user_id", "timestamp"))
+    rejected = spark.read.parquet(f"{tmp_dir}/posts/quarantine")
+    report = batch.validate_social_posts(spark, small_dir).filter("not valid").select("_seq", "reject_reasons")
+    assert rows_of(rejected.select("_seq", "reject_reasons")) == rows_of(report)
+
+    for _ in _arriving_backwards(spark, f"{small_dir}/ad_campaign_raw.parquet", f"{landing}/ad_campaign_raw.parquet", "_seq"):
+        got = rows_of(jobs.stream_campaign_clicks_hourly(spark, landing, warehouse=f"{tmp_dir}/ads"))
+    assert got == rows_of(jobs.stream_campaign_clicks_hourly(spark, small_dir, warehouse=f"{tmp_dir}/ads-once"))
+
+    for _ in _arriving_backwards(spark, f"{small_dir}/landing_files.parquet", f"{landing}/landing_files.parquet",
+                                 "modificationTime"):
+        got = rows_of(jobs.stream_new_files(spark, landing, warehouse=f"{tmp_dir}/files"))
+    assert got == rows_of(jobs.stream_new_files(spark, small_dir, warehouse=f"{tmp_dir}/files-once"))
