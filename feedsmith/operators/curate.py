@@ -96,8 +96,3 @@ def curate_all(spark: SparkSession, raws: dict[str, DataFrame], specs: list[Feed
                                 specs))
     G.replace_governance(spark, table_path(warehouse, "governance"), [(r.kpi_name, r.kpi) for r in results])
     return results
-
-
-def stamp(cleaned: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:
-    """Add the ``version`` column of a run date to cleaned rows."""
-    return cleaned.withColumn("version", F.lit(version_from_date(as_date(run_date))))

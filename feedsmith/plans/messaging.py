@@ -17,7 +17,7 @@ from feedsmith.operators.validate import tag
 from feedsmith.plans.catalog import DEFAULT_RUN_DATE, read_table, warehouse_or_new
 from feedsmith.sources import landing as L
 from feedsmith.sources.raw_zone import append_raw_zone, assign_seq, max_seq, parse_dataset
-from feedsmith.session import delete_path, path_exists, work_dir
+from feedsmith.session import path_exists, work_dir, written
 from feedsmith.sources.topic import encode_records, publish
 
 DEAD_LETTER = "dead_letter"
@@ -31,18 +31,19 @@ def _topic(spark, tables_dir):
 
 # ------------------------------------------------------------ routing
 
-def route_to_raw_zone(spark: SparkSession, messages: DataFrame, warehouse: str) -> str:
+def route_to_raw_zone(spark: SparkSession, messages: DataFrame, warehouse: str, origin: tuple[str, ...] = ()) -> str:
     """Screen and classify messages; append accepted ones to ``<warehouse>/raw``
     (partitioned by dataset, ``_seq`` continuing after the zone's highest) and the
-    refused ones, with their reason, to ``<warehouse>/dead_letters``."""
+    refused ones, with their reason, to ``<warehouse>/dead_letters``. ``origin`` names
+    further message columns to keep."""
     work_dir(spark)
     # screened once: the sequence numbering and both writes read it
     screened = screen(messages).checkpoint()
     raw_path = f"{warehouse}/raw"
     start = max_seq(spark, raw_path)
     ok = assign_seq(accepted(screened), [F.col("timestamp"), F.col("partition"), F.col("offset")], start)
-    append_raw_zone(ok.select("_id", "_seq", "dataset", "payload", "partition", "offset"), raw_path)
-    refused(screened).select("partition", "offset", "value", "reason") \
+    append_raw_zone(ok.select("_id", "_seq", "dataset", "payload", "partition", "offset", *origin), raw_path)
+    refused(screened).select("partition", "offset", *origin, "value", "reason") \
                      .write.mode("append").parquet(f"{warehouse}/dead_letters")
     return raw_path
 
@@ -85,11 +86,6 @@ def message_volume_by_feed_day(spark: SparkSession, tables_dir: str) -> DataFram
                   F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("bytes")))
 
 
-def feed_message_counts(messages: DataFrame) -> DataFrame:
-    """Messages per routed dataset (dead letters included)."""
-    return _with_dataset(screen(messages)).groupBy("dataset").agg(F.count(F.lit(1)).alias("messages"))
-
-
 def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset and top-level field: payloads having it, JSON nulls and value types."""
     ok = accepted(screen(_topic(spark, tables_dir)))
@@ -133,39 +129,33 @@ def _landing(spark, tables_dir):
 
 def ingest_files(spark: SparkSession, files: DataFrame, warehouse: str) -> DataFrame:
     """Publish every record of every file version to ``<warehouse>/topic`` and
-    dead-letter unreadable versions; returns the records."""
-    records = L.file_records(files)
-    publish(encode_records(records), f"{warehouse}/topic")
+    dead-letter unreadable versions; returns the published messages."""
+    messages = publish(encode_records(L.file_records(files)), f"{warehouse}/topic", L.RECORD_ORDER, "modificationTime")
     L.unreadable_versions(files).write.mode("append").parquet(f"{warehouse}/file_dead_letters")
-    return records
+    return messages
 
 
 def ingest_landing_files(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every landing file version turned into JSON records, as published."""
     wh = warehouse_or_new(spark, warehouse, "ingest")
-    ingest_files(spark, _landing(spark, tables_dir), wh)
-    return spark.read.parquet(f"{wh}/topic").select(
+    return ingest_files(spark, _landing(spark, tables_dir), wh).select(
         "path", "modificationTime", "record_index", F.decode("value", "UTF-8").alias("value"))
 
 
 def ingest_new_versions(spark: SparkSession, files: DataFrame, warehouse: str, run: int) -> DataFrame:
-    """One run of changed-file ingestion: emit the records of versions missing from
-    the manifest, then record those versions in the manifest (only after the
-    records are written, so a failed run is simply retried). Returns the records
-    emitted by this run."""
-    manifest = f"{warehouse}/manifest"
+    """One run of changed-file ingestion: emit the records of versions that no earlier
+    run sent, then record those versions in the manifest. Both go to folders of this
+    run, which a retry of the run overwrites. Returns the records emitted."""
+    manifest, emitted = f"{warehouse}/manifest", f"{warehouse}/emitted"
     versions = files.select(*L.VERSION_KEYS)
     if path_exists(spark, manifest):
-        versions = versions.join(spark.read.parquet(manifest), L.VERSION_KEYS, "left_anti")
-    pending_path = f"{warehouse}/_pending-{run}"
-    versions.write.mode("overwrite").parquet(pending_path)
-    pending = spark.read.parquet(pending_path)
-    out = f"{warehouse}/emitted"
-    new_files = files.join(pending, L.VERSION_KEYS, "left_semi")
-    L.file_records(new_files).withColumn("run", F.lit(run)).write.mode("append").parquet(out)
-    pending.write.mode("append").parquet(manifest)
-    delete_path(spark, pending_path)
-    return spark.read.parquet(out).filter(F.col("run") == run)
+        sent = spark.read.parquet(manifest).filter(F.col("run") < run)
+        versions = versions.join(sent, L.VERSION_KEYS, "left_anti")
+    pending = written(versions, "pending-files")
+    L.file_records(files.join(pending, L.VERSION_KEYS, "left_semi")) \
+     .write.mode("overwrite").parquet(f"{emitted}/run={run}")
+    pending.write.mode("overwrite").parquet(f"{manifest}/run={run}")
+    return spark.read.parquet(emitted).filter(F.col("run") == run)
 
 
 def ingest_changed_files(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -203,16 +193,8 @@ def _routed_file_records(records: DataFrame) -> DataFrame:
 
 def files_to_raw_zone_rows(spark: SparkSession, files: DataFrame, warehouse: str) -> DataFrame:
     """Landing files -> topic -> raw zone; refused records and files dead-lettered."""
-    records = ingest_files(spark, files, warehouse)
-    work_dir(spark)
-    # routed once: both the raw-zone append and the dead letters read it
-    routed = _routed_file_records(records).checkpoint()
-    ok = accepted(routed).withColumn("_seq", F.col("seq"))
-    append_raw_zone(ok.select("_id", "_seq", "dataset", "payload", "path", "modificationTime", "record_index"),
-                    f"{warehouse}/raw")
-    refused(routed).select("path", "modificationTime", "record_index", "value", "reason") \
-                   .write.mode("append").parquet(f"{warehouse}/dead_letters")
-    return spark.read.parquet(f"{warehouse}/raw")
+    messages = ingest_files(spark, files, warehouse)
+    return spark.read.parquet(route_to_raw_zone(spark, messages, warehouse, tuple(L.RECORD_ORDER)))
 
 
 def files_to_raw_zone(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:

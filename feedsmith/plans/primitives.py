@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from feedsmith.functions import rules as R
 from feedsmith.functions.jsonmsg import json_type
 from feedsmith.functions.timefmt import leading_date
-from feedsmith.operators.feeds import AD_CAMPAIGNS, SOCIAL_POSTS, TRANSACTIONS, TRANSACTION_FIELDS
+from feedsmith.operators.feeds import AD_CAMPAIGNS, FEEDS, SOCIAL_POSTS, TRANSACTIONS, TRANSACTION_FIELDS
+from feedsmith.operators.quality import union_all
 from feedsmith.operators.routing import accepted, parsed_objects, refused, screen
 from feedsmith.operators.validate import quarantine_rows, tag
 from feedsmith.plans.catalog import raw_feed, read_table, warehouse_or_new
 from feedsmith.sources import landing as L
 from feedsmith.sources import topic as T
-from feedsmith.sources.raw_zone import TEXT_SCHEMAS
 
 # ------------------------------------------------------------ landing files
 
@@ -52,7 +52,7 @@ def encode_json_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_messages(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Publish every landing-file record to a topic table and read the topic back."""
     wh = warehouse_or_new(spark, warehouse, "publish")
-    T.publish(encode_json_messages(spark, tables_dir), f"{wh}/topic")
+    T.publish(encode_json_messages(spark, tables_dir), f"{wh}/topic", L.RECORD_ORDER, "modificationTime")
     return T.read_messages(spark, f"{wh}/topic")
 
 
@@ -89,14 +89,14 @@ def classify_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted(screen(read_messages(spark, tables_dir))).select("partition", "offset", "dataset")
 
 
-def scan_raw_inferred(spark: SparkSession, tables_dir: str, dataset: str = "ad_campaign",
-                      warehouse: str | None = None) -> DataFrame:
-    """A routed dataset's payloads stored as JSON lines and scanned with an inferred
-    schema, as a schemaless scan would (conflicting leaf types widen to string)."""
+def scan_raw_inferred(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The payloads of every dataset stored as JSON lines and scanned with an inferred
+    schema, as a schemaless scan would (conflicting leaf types widen to string).
+    ``_dataset`` tells where a row belongs; fields of other datasets are NULL in it."""
     wh = warehouse_or_new(spark, warehouse, "inferred")
-    payloads = accepted(screen(read_messages(spark, tables_dir))).filter(F.col("dataset") == dataset)
-    payloads.select("payload").write.mode("overwrite").text(f"{wh}/{dataset}")
-    return spark.read.json(f"{wh}/{dataset}")
+    payloads = accepted(screen(read_messages(spark, tables_dir))).select(F.col("dataset").alias("_dataset"), "payload")
+    payloads.write.mode("overwrite").partitionBy("_dataset").text(f"{wh}/payloads")
+    return spark.read.json(f"{wh}/payloads")
 
 
 # ------------------------------------------------------------ rules
@@ -150,12 +150,11 @@ def version_from_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ curation steps
 
 def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined ad rows (rule failures and discarded duplicates) with reasons."""
-    return quarantine_rows(tag(raw_feed(spark, tables_dir, AD_CAMPAIGNS), AD_CAMPAIGNS), AD_CAMPAIGNS)
-
-
-def parse_topic_dataset(spark: SparkSession, tables_dir: str, dataset: str = "transaction") -> DataFrame:
-    """Accepted messages of one dataset parsed with every feed field as text."""
-    ok = accepted(screen(read_messages(spark, tables_dir))).filter(F.col("dataset") == dataset)
-    return ok.select("partition", "offset", "_id", F.from_json("payload", TEXT_SCHEMAS[dataset]).alias("r")) \
-             .select("partition", "offset", "_id", "r.*")
+    """Quarantined rows of every feed (rule failures and discarded duplicates) with their
+    reasons; ``record`` holds the feed's fields as they arrived, as JSON."""
+    parts = []
+    for name, spec in FEEDS.items():
+        record = F.to_json(F.struct(*spec.quarantine_fields)).alias("record")
+        rejected = quarantine_rows(tag(raw_feed(spark, tables_dir, spec), spec), spec)
+        parts.append(rejected.select(F.lit(name).alias("feed"), "_seq", "_id", record, "reject_reasons"))
+    return union_all(parts)

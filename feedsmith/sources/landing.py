@@ -39,6 +39,8 @@ csv.field_size_limit(sys.maxsize)
 SUFFIX_READERS = {".json": "json", ".csv": "csv", ".txt": "txt"}
 RECORD_SCHEMA = "path string, modificationTime timestamp, record_index int, value string"
 VERSION_KEYS = ["path", "modificationTime"]
+# Order in which records are published.
+RECORD_ORDER = ["modificationTime", "path", "record_index"]
 # Characters of record text handed back to Spark at a time.
 BATCH_CHARS = 32 << 20
 JSON_SPACE = re.compile(r"[ \t\n\r]*")

@@ -1,8 +1,11 @@
 """Open-output jobs: invariants rather than fixed results."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from feedsmith.operators.feeds import AD_CAMPAIGNS
+from feedsmith.operators.insights import log_traffic_anomalies
 from feedsmith.plans import batch, messaging
 from feedsmith.plans.catalog import cleaned_feed
 
@@ -25,6 +28,17 @@ def test_anomalies_follow_their_scores(spark, small_dir):
         assert r.requests >= r.server_errors >= 0
 
 
+def test_planted_spike_and_outage_are_flagged(spark):
+    # made-up traffic: ten requests an hour for 20 weeks, one hour with 500 and one with none
+    hours = spark.range(20 * 7 * 24).selectExpr("id", "case id when 1000 then 500 when 2000 then 0 else 10 end as n")
+    logs = hours.selectExpr("timestamp_seconds(1704067200 + id * 3600) as t", "explode(sequence(0, n)) as i", "n") \
+                .filter("i < n").selectExpr("date_format(t, 'dd/MMM/yyyy:HH:mm:ss') || ' +0000' as timestamp", "200 as status")
+    rows = log_traffic_anomalies(logs).collect()
+    assert len(rows) == 20 * 7 * 24
+    flagged = {int((r.hour - dt.datetime(2024, 1, 1)).total_seconds() // 3600): r.requests for r in rows if r.anomaly}
+    assert flagged == {1000: 500, 2000: 0}
+
+
 def test_inferred_schema_names_the_feed_fields(spark, small_dir):
     schemas = {r.dataset: r.inferred_schema for r in messaging.infer_feed_schema(spark, small_dir).collect()}
     assert "transaction_id" in schemas["transaction"] and "log" in schemas["log"]

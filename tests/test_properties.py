@@ -49,6 +49,8 @@ def test_changed_file_is_sent_again_whole(spark, tmp_dir):
     assert len(first) == 3 and again == []
     assert sorted((r.path, r.modificationTime, json.loads(r.value)["log"]) for r in changed) == \
         [("/l/a.txt", t1, "a"), ("/l/a.txt", t1, "b")]
+    retried = ingest_new_versions(spark, spark.createDataFrame(v2, schema), tmp_dir, 3).collect()
+    assert sorted(retried) == sorted(changed) and spark.read.parquet(f"{tmp_dir}/emitted").count() == 5
     assert spark.read.parquet(f"{tmp_dir}/manifest").count() == 4
 
 
