@@ -139,7 +139,7 @@ def with_event_time(logs: DataFrame) -> DataFrame:
     return logs.withColumn("event_time", clf_time(F.col("timestamp")))
 
 
-def _server_error():
+def server_error():
     return (F.col("status") >= 500) & (F.col("status") <= 599)
 
 
@@ -165,11 +165,11 @@ def top_urls(logs: DataFrame, n: int = 20) -> DataFrame:
 def requests_per_ip(logs: DataFrame) -> DataFrame:
     timed = with_event_time(logs)
     return (timed.groupBy("ip")
-                 .agg(F.count(F.lit(1)).alias("requests"), F.count_if(_server_error()).alias("server_errors"),
+                 .agg(F.count(F.lit(1)).alias("requests"), F.count_if(server_error()).alias("server_errors"),
                       F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")))
 
 
 def error_rate_by_path(logs: DataFrame) -> DataFrame:
     agg = (logs.groupBy(url_path(F.col("url")).alias("path"))
-               .agg(F.count(F.lit(1)).alias("requests"), F.count_if(_server_error()).alias("server_errors")))
+               .agg(F.count(F.lit(1)).alias("requests"), F.count_if(server_error()).alias("server_errors")))
     return agg.withColumn("error_rate", F.col("server_errors").cast("double") / F.col("requests").cast("double"))

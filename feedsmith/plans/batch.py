@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.functions.access_log import with_clf_fields
-from feedsmith.operators import insights
+from feedsmith.operators import business, insights
 from feedsmith.operators import quality as Q
 from feedsmith.operators import reports as RP
 from feedsmith.operators import search as S
@@ -16,9 +16,9 @@ from feedsmith.operators.curate import curate_all, curate_feed
 from feedsmith.operators.feeds import (ACCESS_LOGS, ACCESS_LOGS_UNRULED, AD_CAMPAIGNS, FEEDS, SOCIAL_POSTS,
                                        TRANSACTION_FIELDS, TRANSACTIONS)
 from feedsmith.operators.requests import serve
-from feedsmith.operators.validate import validation_report
+from feedsmith.operators.validate import quarantine_rows, validation_report
 from feedsmith.plans.catalog import (DEFAULT_RUN_DATE, all_tagged, cleaned_feed, raw_feed, read_table,
-                                     warehouse_or_new)
+                                     tagged_feed, warehouse_or_new)
 from feedsmith.session import work_dir
 
 RunDate = dt.date | str | None
@@ -246,6 +246,31 @@ def error_rate_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.error_rate_by_path(_logs(spark, tables_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers buy again in the months after their first purchase, and for how much."""
+    return business.customer_cohort_retention(_tx(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products that most customers of each product also bought."""
+    return business.products_bought_together(_tx(spark, tables_dir))
+
+
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits to the shop per client address, with length, entry and exit page."""
+    return business.visitor_sessions(_logs(spark, tables_dir))
+
+
+def campaign_budget_pacing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each campaign's daily spend beside its planned budget."""
+    return business.campaign_budget_pacing(_ads(spark, tables_dir), read_table(spark, tables_dir, "campaign_budgets"))
+
+
+def daily_business_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per day over all four cleaned feeds."""
+    return business.daily_business_overview({name: cleaned_feed(spark, tables_dir, spec) for name, spec in FEEDS.items()})
+
+
 # ------------------------------------------------------------ searches
 
 def search_transactions_by_payment(spark: SparkSession, tables_dir: str, payment_method: str = "Credit Card",
@@ -267,8 +292,6 @@ def top_ads_by_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.top_ads_by_clicks(_ads(spark, tables_dir))
 
 
-
-
 # ------------------------------------------------------------ logged requests
 
 def _served(spark: SparkSession, tables_dir: str):
@@ -307,6 +330,18 @@ def quarantine_of_transactions(spark: SparkSession, tables_dir: str, warehouse:
     return spark.read.parquet(result.invalid_path)
 
 
+def quarantine_all_feeds(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the quarantine table of every feed, then return all rejected records with their original fields."""
+    wh = warehouse_or_new(spark, warehouse, "quarantine")
+    rejected = []
+    for name, spec in FEEDS.items():
+        path = f"{wh}/{spec.invalid_table}"
+        rows = quarantine_rows(tagged_feed(spark, tables_dir, spec), spec)
+        rows.write.mode("overwrite").parquet(path)
+        rejected.append(business.rejected_records(spark.read.schema(rows.schema).parquet(path), name))
+    return Q.union_all(rejected)
+
+
 def governance_after_one_feed(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                               run_date: RunDate = DEFAULT_RUN_DATE) -> DataFrame:
     """Curate social posts alone; returns the governance table with its appended KPI row."""

@@ -451,3 +451,78 @@ FROM ({CLEANED_AD_CAMPAIGNS_SQL}) GROUP BY 1, 2
 """
 
 BY_JOB["campaign_spend_by_currency_day"] = CAMPAIGN_SPEND_BY_CURRENCY_DAY_SQL
+
+
+# ------------------------------------------------------------ customers, visitors, campaigns and days
+
+_PURCHASES_SQL = f"""
+SELECT *, {_leading_date('transaction_date')} AS day FROM ({CLEANED_TRANSACTIONS_SQL})
+WHERE transaction_status = 'Completed' AND customer_id <> ''
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH p AS (SELECT customer_id, total_amount, date_trunc('month', day)::DATE AS month FROM ({_PURCHASES_SQL}) WHERE day IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM p GROUP BY customer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_since, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id)::DOUBLE / any_value(cohort_size) AS retention,
+       sum(total_amount)::DECIMAL(38,6) AS revenue
+FROM p JOIN c USING (customer_id) JOIN s USING (cohort_month) GROUP BY cohort_month, month
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT customer_id, product_id FROM ({_PURCHASES_SQL})),
+n AS (SELECT product_id, count(*) AS buyers FROM b GROUP BY product_id),
+p AS (SELECT x.product_id, y.product_id AS companion_id, count(*) AS customers
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id <> y.product_id GROUP BY ALL)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY customers DESC, companion_id) AS INTEGER) AS rank,
+       companion_id, customers, customers::DOUBLE / buyers AS share
+FROM p JOIN n USING (product_id) QUALIFY rank <= 10
+"""
+
+VISITOR_SESSIONS_SQL = f"""
+WITH t AS (SELECT ip, url, status, _seq, {_clf_utc('timestamp')} AS t FROM ({CLEANED_ACCESS_LOGS_SQL})),
+g AS (SELECT *, coalesce(t - lag(t) OVER w > INTERVAL 30 MINUTE, true) AS opens FROM t WHERE t IS NOT NULL
+      WINDOW w AS (PARTITION BY ip ORDER BY t, _seq)),
+s AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY ip ORDER BY t, _seq ROWS UNBOUNDED PRECEDING) AS visit FROM g)
+SELECT ip, min(t) AS started, max(t) AS ended, count(*) AS requests, count(DISTINCT url) AS urls,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+       first(url ORDER BY t, _seq) AS entry_url, last(url ORDER BY t, _seq) AS exit_url
+FROM s GROUP BY ip, visit
+"""
+
+CAMPAIGN_BUDGET_PACING_SQL = f"""
+WITH s AS (SELECT campaign_id, currency, {_leading_date('timestamp')} AS day, count(*) AS ads, sum(spend) AS spend
+           FROM ({CLEANED_AD_CAMPAIGNS_SQL}) GROUP BY ALL),
+b AS (SELECT campaign_id, currency, sum({_num('daily_budget')}) AS budget FROM campaign_budgets
+      WHERE campaign_id IS NOT NULL AND currency IS NOT NULL AND {_num('daily_budget')} IS NOT NULL GROUP BY ALL),
+g AS (SELECT campaign_id, currency, budget, day FROM b, (SELECT DISTINCT day FROM s WHERE day IS NOT NULL))
+SELECT coalesce(s.campaign_id, g.campaign_id) AS campaign_id, coalesce(s.currency, g.currency) AS currency,
+       coalesce(s.day, g.day) AS day, coalesce(ads, 0) AS ads, coalesce(spend, 0)::DECIMAL(38,6) AS spend,
+       budget::DECIMAL(38,6) AS budget, CASE WHEN budget > 0 THEN coalesce(spend, 0)::DOUBLE / budget::DOUBLE END AS budget_used
+FROM s FULL JOIN g ON s.campaign_id = g.campaign_id AND s.currency = g.currency AND s.day = g.day
+"""
+
+DAILY_BUSINESS_OVERVIEW_SQL = f"""
+WITH r AS (
+  SELECT {_leading_date('transaction_date')} AS day, 1 AS transactions,
+         CASE WHEN transaction_status = 'Completed' THEN total_amount END AS revenue FROM ({CLEANED_TRANSACTIONS_SQL})
+  UNION ALL BY NAME SELECT {_leading_date('timestamp')} AS day, 1 AS posts, reactions.likes AS likes FROM ({CLEANED_SOCIAL_POSTS_SQL})
+  UNION ALL BY NAME SELECT {_leading_date('timestamp')} AS day, 1 AS ads, impressions, clicks, conversions
+                    FROM ({CLEANED_AD_CAMPAIGNS_SQL})
+  UNION ALL BY NAME SELECT {_clf_local_date('timestamp')} AS day, 1 AS requests,
+                           CASE WHEN status BETWEEN 500 AND 599 THEN 1 END AS errors FROM ({CLEANED_ACCESS_LOGS_SQL}))
+SELECT day, count(transactions) AS transactions, coalesce(sum(revenue), 0)::DECIMAL(38,6) AS completed_revenue,
+       count(posts) AS posts, coalesce(sum(likes), 0)::DECIMAL(38,6) AS likes, count(ads) AS ads,
+       coalesce(sum(impressions), 0)::DECIMAL(38,6) AS impressions, coalesce(sum(clicks), 0)::DECIMAL(38,6) AS clicks,
+       coalesce(sum(conversions), 0)::DECIMAL(38,6) AS conversions, count(requests) AS requests, count(errors) AS server_errors
+FROM r GROUP BY day
+"""
+
+BY_JOB.update({
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "visitor_sessions": VISITOR_SESSIONS_SQL,
+    "campaign_budget_pacing": CAMPAIGN_BUDGET_PACING_SQL,
+    "daily_business_overview": DAILY_BUSINESS_OVERVIEW_SQL,
+})

@@ -7,7 +7,7 @@ from feedsmith.streaming import jobs
 from feedsmith.plans.reference_sql import BY_JOB
 from helpers import duck, duck_rows, rows_of
 
-TABLES = ["transactions_raw", "social_data_raw", "ad_campaign_raw", "logs_raw"]
+TABLES = ["transactions_raw", "social_data_raw", "ad_campaign_raw", "logs_raw", "campaign_budgets"]
 
 
 @pytest.mark.parametrize("job", sorted(BY_JOB))

@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from feedsmith.functions.timefmt import utc_hour
+from feedsmith.operators import business
 from feedsmith.operators import reports as RP
-from feedsmith.operators.feeds import ACCESS_LOGS, SOCIAL_POSTS, TRANSACTIONS
+from feedsmith.operators.feeds import ACCESS_LOGS, FEEDS, SOCIAL_POSTS, TRANSACTIONS
 from feedsmith.plans import batch, messaging
 from feedsmith.plans.catalog import cleaned_feed
 
@@ -98,3 +99,26 @@ def test_landing_jobs_agree(spark, small_dir, tmp_dir):
     per_file = messaging.rejects_by_landing_file(spark, small_dir).collect()
     assert all(r.records == r.refused + r.cleaned + r.quarantined for r in per_file)
     assert sum(r.records for r in per_file) == n
+
+
+def test_quarantine_holds_every_reject_with_its_fields(spark, odd_dir, tmp_dir):
+    checks = {"transactions": batch.validate_transactions, "social_data": batch.validate_social_posts,
+              "ad_campaign": batch.validate_ad_campaigns, "logs": batch.validate_access_logs}
+    batch.quarantine_all_feeds(spark, odd_dir, warehouse=tmp_dir)
+    found = batch.quarantine_all_feeds(spark, odd_dir, warehouse=tmp_dir).collect()      # replaces the first
+    for feed, check in checks.items():
+        rejects = {r._seq: r.reject_reasons for r in check(spark, odd_dir).where("not valid").collect()}
+        raw = {r.pop("_seq"): r for r in pq.read_table(f"{odd_dir}/{FEEDS[feed].raw_table}.parquet").to_pylist()}
+        mine = [r for r in found if r.feed == feed]
+        assert {r._seq: r.reject_reasons for r in mine} == rejects and len(mine) == len(rejects)
+        for r in mine:
+            assert json.loads(r.record) | {"_id": r._id} == raw[r._seq]
+
+
+def test_visits_end_after_more_than_half_an_hour(spark):
+    # made-up requests of one address, listed out of order
+    rows = [(1, "10:00:00", "/in"), (2, "10:30:00", "/a"), (4, "11:00:01", "/b"), (3, "11:00:01", "/c"), (5, "10:30:00", "/a")]
+    logs = spark.createDataFrame([(s, "1.1.1.1", f"03/Feb/2024:{t} +0000", u, 500) for s, t, u in rows],
+                                 "_seq long, ip string, timestamp string, url string, status int")
+    visits = business.visitor_sessions(logs).orderBy("started").collect()
+    assert [(v.requests, v.urls, v.entry_url, v.exit_url, v.server_errors) for v in visits] == [(3, 2, "/in", "/a", 3), (2, 2, "/c", "/b", 2)]
