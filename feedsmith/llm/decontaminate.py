@@ -5,13 +5,13 @@ under its zeros are ignored. A passage in which single words were replaced there
 seeds with its source. Hashes of all test items are joined with those of every position of every document;
 each hit fixes how document and item line up, and the words around it are compared one by one.
 
-Test items are sent to the workers in blocks of bounded size, one pass over the documents for each block, so
-documents are never shuffled.
+Test items are sent to the workers in blocks of bounded size, with one pass over the documents for each block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from feedsmith.llm.text import row_key, written
+
 # Ten equal words keep at least one whole seed when up to two others stand among them, wherever these are.
 MASKS = ("10101111", "111010011", "11010101001", "11100110001")
 # An overlap is reported from this many equal words on; each replaced word costs as much as four equal ones earn.
@@ -114,36 +116,36 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
         yield block
 
 
-def with_overlaps(docs: DataFrame, benchmark: DataFrame, out: str = "overlaps") -> DataFrame:
-    """``docs`` with the array ``out`` of their overlaps with test items.
+def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row ``doc_id, item_id, start, n_words, n_equal, text_key`` for each document and test item that overlap.
 
-    ``docs`` needs a column ``text``, ``benchmark`` the columns ``item_id, text``. An overlap is a stretch in
+    ``docs`` needs the columns ``doc_id, text``, ``benchmark`` the columns ``item_id, text``. An overlap is a stretch in
     which document and item agree word by word, but for replaced words, with at least ``MIN_WORDS`` equal ones; the best
     stretch for each item is given with its first word in the document. Null and short texts have none, and neither has any
     document when there are no test items. Items shorter than ``MIN_WORDS`` can't be told from chance and match nothing.
+    An item of over half a block is searched in pieces, each with a row of its own.
     """
-    spark = docs.sparkSession
-    found = F.array().cast(OVERLAPS)
+    texts = docs.select("doc_id", "text", row_key("text").alias("text_key"))
+
+    def matches(block: list[tuple[int, np.ndarray]]) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(block)
 
-    def searcher(shared):
         @pandas_udf(OVERLAPS)
-        def search(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             table = SeedTable(shared.value)
-            for batch in texts:
+            for batch in batches:
                 yield pd.Series([[dict(zip(("item_id", "start", "n_words", "n_equal"), o)) for o in table.overlaps(t)]
                                  for t in batch], dtype=object)
-        return search
 
-    for block in _blocks(benchmark):
-        found = F.concat(found, searcher(spark.sparkContext.broadcast(block))("text"))
-    return docs.withColumn(out, found)
+        return texts.select("doc_id", F.inline(search("text")), "text_key")
 
-
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row ``doc_id, item_id, start, n_words, n_equal`` for each document and test item that overlap."""
-    return with_overlaps(docs.select("doc_id", "text"), benchmark).select("doc_id", F.inline("overlaps"))
+    # each block has tasks of its own, so that a worker holds one at a time
+    passes = [matches(block) for block in _blocks(benchmark)] or [matches([])]
+    return reduce(DataFrame.union, passes)
 
 
 def without_test_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that overlap with no test item, unchanged."""
-    return with_overlaps(docs, benchmark, "_overlaps").where(F.size("_overlaps") == 0).drop("_overlaps")
+    found = written(contaminated(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(),
+                    "contaminated")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_key"]), "left_anti")

@@ -38,7 +38,7 @@ def common_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a passage of a benchmark item, with the item and the place."""
-    return decontaminate.contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return decontaminate.contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")).drop("text_key")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

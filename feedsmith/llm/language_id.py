@@ -55,8 +55,8 @@ def read_pieces(path: str | None = None) -> list[str]:
 
 
 def words_of(text: str | None) -> list[str]:
-    """Runs of letters in lower case, with the vocabulary's mark for the start of a word."""
-    return _WORD.findall(text.lower()) if text else []
+    """Runs of letters in lower case; those of signs like "½" alone, which count as word characters too, are left out."""
+    return [w for w in _WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))] if text else []
 
 
 def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

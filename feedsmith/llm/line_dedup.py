@@ -126,8 +126,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, runs:
             yield pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
     keyed = docs.withColumn("_text_key", row_key("text"))
-    joined = keyed.join(found, keyed["doc_id"].eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")
+    joined = keyed.join(found, keyed["doc_id"].eqNullSafe(found["_id"]) & (keyed["_text_key"] == found["_key"]), "left")
     cleaned = joined.withColumn("_clean", without("text", "_common"))
-    return cleaned.select(*[F.col("_clean.text").alias("text") if c == "text" else F.col(c)
+    return cleaned.select(*[F.col("_clean.text").alias("text") if c == "text" else docs[c]
                             for c in docs.columns if c not in ("n_lines", "n_dropped")],
                           "_clean.n_lines", "_clean.n_dropped")

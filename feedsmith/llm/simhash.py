@@ -205,5 +205,5 @@ def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int
     kept = grouped.groupBy("component_id", alone.alias("alone")).agg(F.min(named).alias("kept")) \
                   .select(F.col("kept.doc_id").alias("_id"), F.col("kept.text_key").alias("_key"))
     keyed = docs.withColumn("_text_key", row_key("text"))
-    return keyed.join(kept, keyed["doc_id"].eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi") \
+    return keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_text_key"] == kept["_key"]), "left_semi") \
                 .dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")

@@ -86,7 +86,7 @@ def test_common_lines_go_and_runs_merge(spark, documents, tmp_dir):
     assert runs.runs() == [(2, 0, 3), (0, 4, 4)]
 
 
-def test_benchmark_passages_with_replaced_words(spark, documents):
+def test_benchmark_passages_with_replaced_words(spark, documents, monkeypatch):
     rng = random.Random(4)
     items = [(i, words(rng, 30, 5000)) for i in range(20)] + [(99, None), (98, "too short")]
     clean = [(100 + i, words(rng, 300, 5000)) for i in range(30)]
@@ -100,6 +100,9 @@ def test_benchmark_passages_with_replaced_words(spark, documents):
     assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, benchmark).collect()} == {(i, i) for i in range(20)}
     assert decontaminate.without_test_items(docs, benchmark).count() == len(clean) + len(ODD)
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
+    found = sorted(decontaminate.contaminated(docs, benchmark).collect())
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 150)      # several passes over the documents
+    assert sorted(decontaminate.contaminated(docs, benchmark).collect()) == found
 
 
 def test_mix_meets_targets_and_repeats(documents):
@@ -153,9 +156,9 @@ def test_languages_are_told_apart(documents):
     pools = {"en": "the house with water and of light other".split(), "de": "das haus mit wasser und von licht andere".split()}
     rows = [(i, " ".join(rng.choices(pools[lang], k=30)), lang) for i, lang in enumerate(["en", "de"] * 30)]
     model = language_id.train(documents(rows[:40] + [(99, None, "fr"), (98, "no label")]))
-    got = language_id.identify(documents(rows[40:] + [(90, "12 - 34"), (91, None), (92, "Ж" * 50)]), model).collect()
+    got = language_id.identify(documents(rows[40:] + [(90, "12 - 34"), (91, None), (92, "Ж" * 50), (93, "½ ² Ⅷ")]), model).collect()
     assert all(r.lang_pred == r.lang and r.fits for r in got if r.lang)
-    assert [(r.lang_pred, r.fits) for r in got if r.doc_id in (90, 91)] == [("und", False)] * 2
+    assert [(r.lang_pred, r.fits) for r in got if r.doc_id in (90, 91, 93)] == [("und", False)] * 3
     assert not [r for r in got if r.doc_id == 92][0].fits
     nothing = language_id.identify(documents([(1, "text")]), language_id.train(documents([])))
     assert nothing.first().lang_pred == "und"
@@ -217,3 +220,10 @@ def test_empty_tables_give_empty_results(spark, documents):
     assert simhash.near_duplicates(none).count() == simhash.keep_one(none).count() == 0
     assert line_dedup.drop_common_lines(none).count() == mixing.Mix(none).shares().count() == 0
     assert decontaminate.without_test_items(none, benchmark).count() == surrogates.pseudonymize(none, b"k").count() == 0
+
+
+def test_columns_of_any_name_are_kept(documents):
+    docs = documents([(1, "one two three"), (2, "four")]).withColumn("_id", F.lit("x")).withColumn("_key", F.lit("y"))
+    benchmark = docs.select(F.col("doc_id").alias("item_id"), "text")
+    for kept in (simhash.keep_one(docs), line_dedup.drop_common_lines(docs), decontaminate.without_test_items(docs, benchmark)):
+        assert [(r["_id"], r["_key"]) for r in kept.collect()] == [("x", "y")] * 2
