@@ -68,11 +68,16 @@ def approx_distinct_customers(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_amount_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Greenwald-Khanna quantile sketches merged per group; rank error <= n / accuracy."""
-    q = F.percentile_approx(F.col("total_amount"), [0.5, 0.9, 0.99], accuracy)
-    out = tx.groupBy("payment_method").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return out.select("payment_method", "n", *[F.col("_q")[i].cast(DEC).alias(name)
-                                               for i, name in enumerate(("p50", "p90", "p99"))])
+    """Greenwald-Khanna quantile sketches merged per group; rank error <= n / accuracy.
+
+    Sketches hold doubles, so each quantile is then matched with the smallest amount of its group that has this double.
+    """
+    near = F.col("total_amount").cast("double")
+    names = ("p50", "p90", "p99")
+    found = tx.groupBy("payment_method").agg(F.count(F.lit(1)).alias("n"),
+                                             F.percentile_approx(near, [0.5, 0.9, 0.99], accuracy).alias("_q"))
+    return tx.join(found, "payment_method").groupBy("payment_method", "n").agg(
+        *[F.min(F.when(near == F.col("_q")[i], F.col("total_amount"))).alias(name) for i, name in enumerate(names)])
 
 
 # ------------------------------------------------------------ social posts

@@ -36,6 +36,12 @@ def test_approx_quantiles_rank_bound(spark, odd_dir):
             assert ranks and min(abs(x - target) for x in ranks) <= 0.01 * n + 1e-9
 
 
+def test_quantiles_are_exact_amounts(spark):
+    tx = spark.sql("SELECT 'Cash' AS payment_method, 12345678901234567.123456BD AS total_amount")
+    row = RP.approx_amount_quantiles(tx).first()
+    assert [str(x) for x in (row.p50, row.p90, row.p99)] == ["12345678901234567.123456"] * 3
+
+
 def test_approx_top_hashtags_bound(spark, odd_dir):
     posts = cleaned_feed(spark, odd_dir, SOCIAL_POSTS).count()
     e = 0.001 * posts
