@@ -24,8 +24,10 @@ from feedsmith.llm.text import row_key, written
 
 # Ten equal words keep at least one whole seed when up to two others stand among them, wherever these are.
 MASKS = ("10101111", "111010011", "11010101001", "11100110001")
-# An overlap is reported from this many equal words on; each replaced word costs as much as four equal ones earn.
+# This many successive equal words make an overlap, with at most so many replaced ones among them.
 MIN_WORDS = 10
+MAX_REPLACED = 2
+# Where an overlap ends, each replaced word costs as much as four equal ones earn.
 MISMATCH_COST = 4
 # Words of test items in one pass: about 8 bytes for a word and 16 for each of its seeds.
 BLOCK_WORDS = 1_000_000
@@ -53,11 +55,24 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
 
 
 def best_overlap(same: np.ndarray) -> tuple[int, int, int]:
-    """Start, end and equal words of the stretch where equal words most outweigh replaced ones."""
+    """Start, end and equal words of the overlap, zeros if there is none.
+
+    ``MIN_WORDS`` successive equal words with at most ``MAX_REPLACED`` others among them make an overlap. It reaches as far
+    to both sides of them as equal words outweigh replaced ones; of several the one with the best balance is taken.
+    """
+    equal = np.flatnonzero(same)
+    first, last = equal[:max(0, len(equal) - MIN_WORDS + 1)], equal[MIN_WORDS - 1:] + 1
+    dense = last - first <= MIN_WORDS + MAX_REPLACED
+    if not dense.any():
+        return 0, 0, 0
+    first, last = first[dense], last[dense]
     total = np.concatenate([[0], np.cumsum(np.where(same, 1, -MISMATCH_COST))])
     lowest = np.minimum.accumulate(total)
-    end = int(np.argmax(total - lowest))
-    start = int(np.flatnonzero(total[:end + 1] == lowest[end])[-1])
+    highest = np.maximum.accumulate(total[::-1])[::-1]
+    best = int(np.argmax(highest[last] - lowest[first]))
+    first, last = int(first[best]), int(last[best])
+    start = int(np.flatnonzero(total[:first + 1] == lowest[first])[-1])
+    end = last + int(np.argmax(total[last:]))
     return start, end, int(same[start:end].sum())
 
 
@@ -94,7 +109,7 @@ class SeedTable:
             item_id, test = self.items[i]
             first, last = max(0, shift), min(len(words), shift + len(test))
             start, end, equal = best_overlap(words[first:last] == test[first - shift:last - shift])
-            if equal >= MIN_WORDS and equal > best.get(item_id, (0, 0, 0, 0))[3]:
+            if equal > best.get(item_id, (0, 0, 0, 0))[3]:
                 best[item_id] = (item_id, first + start, end - start, equal)
         return sorted(best.values())
 
@@ -120,8 +135,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row ``doc_id, item_id, start, n_words, n_equal, text_key`` for each document and test item that overlap.
 
     ``docs`` needs the columns ``doc_id, text``, ``benchmark`` the columns ``item_id, text``. An overlap is a stretch in
-    which document and item agree word by word, but for replaced words, with at least ``MIN_WORDS`` equal ones; the best
-    stretch for each item is given with its first word in the document. Null and short texts have none, and neither has any
+    which document and item agree word by word, but for replaced words, with ``MIN_WORDS`` successive equal ones that have at
+    most ``MAX_REPLACED`` others among them; the best stretch for each item is given with its first word in the document. Null and short texts have none, and neither has any
     document when there are no test items. Items shorter than ``MIN_WORDS`` can't be told from chance and match nothing.
     An item of over half a block is searched in pieces, each with a row of its own.
     """

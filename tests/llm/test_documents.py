@@ -105,6 +105,25 @@ def test_benchmark_passages_with_replaced_words(spark, documents, monkeypatch):
     assert sorted(decontaminate.contaminated(docs, benchmark).collect()) == found
 
 
+def test_short_passage_beside_a_longer_run_is_found(spark, documents):
+    # 9 equal words, 3 replaced, then 12 equal ones with one replaced among them
+    item = [f"w{i}" for i in range(25)]
+    text = [f"x{i}" if i in (9, 10, 11, 18) else w for i, w in enumerate(item)]
+    sparse = [f"x{i}" if i % 4 == 3 else w for i, w in enumerate(item)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = decontaminate.contaminated(documents([(5, "a b " + " ".join(text)), (6, " ".join(sparse))]), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.start, r.n_words, r.n_equal) for r in got] == [(5, 1, 14, 13, 12)]
+
+
+def test_every_dense_passage_holds_a_seed():
+    n = decontaminate.MIN_WORDS + decontaminate.MAX_REPLACED
+    for a in range(n):
+        for b in range(a, n):
+            kept = [i not in (a, b) for i in range(n if a != b else n - 1)]
+            assert any(all(kept[at + i] for i, c in enumerate(mask) if c == "1")
+                       for mask in decontaminate.MASKS for at in range(len(kept) - len(mask) + 1)), (a, b)
+
+
 def test_mix_meets_targets_and_repeats(documents):
     rng = random.Random(5)
     rows = [(i, words(rng, 400), None, source) for source, n in (("a", 40), ("b", 200), (None, 60), ("é", 5)) for i in range(n)]
