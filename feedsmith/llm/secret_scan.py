@@ -67,7 +67,8 @@ def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The weak rows of ``parts`` (columns ``doc, start, end, kind``) with a complementary part at most ``scope`` code points away."""
     role = F.element_at(F.create_map(*[F.lit(x) for i, k in enumerate(_KINDS) for x in (i, ROLE[k])]), F.col("kind"))
     wanted = F.element_at(F.create_map(*[x for k, v in COMPLEMENTS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))]), role)
-    cell = F.floor(F.col("start") / scope)
+    # a part lies in every cell that it touches, however long it is
+    cell = F.explode(F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)))
     weak = parts.where(F.col("kind") >= len(STRONG)).withColumn("wanted", wanted) \
                 .withColumn("cell", F.explode(F.sequence(F.floor((F.col("start") - scope) / scope), F.floor((F.col("end") + scope) / scope))))
     others = parts.select(F.col("doc").alias("_doc"), F.col("start").alias("_start"), F.col("end").alias("_end"), role.alias("_role"), cell.alias("_cell"))

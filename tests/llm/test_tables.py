@@ -41,6 +41,17 @@ def test_secrets_match_plain_search(spark):
     assert hashlib.sha256(b"").hexdigest().startswith("e3b0")
 
 
+def test_long_secrets_link_parts_at_both_ends(spark):
+    # the tokens are made up for the test
+    texts = {n: f"{'-' * 7} {'Zx9' + 'a' * (n - 3)} https://x.example/a" for n in (250, 450, 1000)}
+    texts[1] = f"login: worker7 {'Zx9' + 'a' * 997} {'b ' * 120} login: worker8"
+    got = {r.doc_id: r.linked for r in secret_scan.scan(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+           .select("doc_id", secret_scan.listed(secret_scan.F.col("linked")).alias("linked")).collect()}
+    for n in (250, 450, 1000):
+        assert got[n] == f"key:8:{8 + n},endpoint:{9 + n}:{28 + n}"
+    assert got[1] == "identifier:0:14,key:15:1015"
+
+
 def test_search_finds_the_nearest(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(600, 16)).astype(np.float32)
