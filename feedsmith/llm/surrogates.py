@@ -1,6 +1,7 @@
 """Personal data replaced by keyed surrogates of the same type.
 
-Mail addresses, phone and card numbers, network addresses and titled names are found in every text. A keyed
+Mail addresses, phone and card numbers, network addresses and titled names are found in every text, and so is each
+later or earlier mention of such a name without its title. A keyed
 hash of the entity draws its surrogate: digits for digits and letters for letters in the same places, names with
 the same script and the ending of the same gender. The same entity always gets the same surrogate, so texts still refer to
 each other. Two entities that draw the same surrogate, or one that is a real entity elsewhere, are found in a
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hmac
 import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,42 +24,110 @@ from pyspark.sql.types import StringType
 
 from feedsmith.llm.text import row_key, written
 
-# Titles before a name, by gender
+# Titles before a name, by gender; those that say none are a kind of their own
 TITLES = {
-    "female": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Señora", "Sra", "Госпожа", "Κυρία"),
-    "male": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος"),
+    "female": ("Mrs", "Ms", "Miss", "Madam", "Lady", "Dame", "Frau", "Fräulein", "Mme", "Madame", "madame", "Mlle", "Mademoiselle", "mademoiselle",
+               "Señora", "señora", "Sra", "Señorita", "señorita", "Srta", "Doña", "doña", "Dra", "Doctora", "doctora", "Profesora", "profesora",
+               "Госпожа", "госпожа", "Κυρία", "κυρία"),
+    "male": ("Mr", "Sir", "Lord", "Herr", "Herrn", "M.", "Monsieur", "monsieur", "Señor", "señor", "Sr", "Don", "don",
+             "Господин", "господин", "Κύριος", "κύριος"),
+    "person": ("Mx", "Dr", "Doctor", "doctor", "Doktor", "Docteur", "docteur", "Prof", "Professor", "professor", "Professeur", "professeur",
+               "Profesor", "profesor", "Rev", "Reverend", "Доктор", "доктор", "Профессор", "профессор", "Δρ"),
 }
-# Consonants, vowels and the endings of female and male names, by script
+# Small words inside a name
+PARTICLES = {"van", "von", "vom", "der", "den", "de", "del", "della", "di", "da", "dos", "das", "du", "d", "la", "le", "las", "los", "bin", "ibn", "ter"}
+# Consonants, vowels and the endings of names, by script
 LETTERS = {
-    "LATIN": ("bcdfghklmnprstvz", "aeiou", {"female": "a", "male": "o"}),
-    "CYRILLIC": ("бвгдзклмнпрстф", "аеиоу", {"female": "а", "male": "ов"}),
-    "GREEK": ("βγδζκλμνπρστφ", "αεηιου", {"female": "α", "male": "ος"}),
+    "LATIN": ("bcdfghklmnprstvz", "aeiou", {"female": "a", "male": "o", "person": "e"}),
+    "CYRILLIC": ("бвгдзклмнпрстф", "аеиоу", {"female": "а", "male": "ов", "person": "их"}),
+    "GREEK": ("βγδζκλμνπρστφ", "αεηιου", {"female": "α", "male": "ος", "person": "ι"}),
 }
 
-_GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
+_GENDER = {title.rstrip("."): gender for gender, titles in TITLES.items() for title in titles}
+_TITLE = re.compile(
+    r"\b(?=[" + "".join(sorted({title[0] for title in _GENDER})) + "])("
+    + "|".join(re.escape(t[:-1]) + r"(?=\.)" if t[-1] == "." else t for titles in TITLES.values() for t in titles) + r")(?:\.\s*|\s+)(?=\w)")
+# A word, or an initial with its full stop
+_WORD = re.compile(r"(?<![^\W\d_])[^\W\d_]\.(?=[ \xa0]?[^\W\d_])|[^\W\d_]+")
+_GAP = re.compile(r"[ \xa0]+|[-'’]|(?<=\.)")
 _FINDERS = {
     "mail": re.compile(r"(?<![\w.+-])[\w+-][\w.+-]*@[\w-]+(?:\.[\w-]+)+"),
     "address": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)", re.ASCII),
     "card": re.compile(r"(?<![\w+-])\d(?:[ -]?\d){12,18}(?![\w-])", re.ASCII),
     "phone": re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{1,5}\)|\d{2,5})(?:[ .-]\d{2,5}){1,4}(?![\w-])|(?<!\w)\+\d{8,15}(?!\w)", re.ASCII),
-    "name": re.compile(r"\b(" + "|".join(_GENDER) + r")(\.? )([^\W\d_]+(?:[ -][^\W\d_]+)?)"),
 }
 
 
+def _titled(text: str) -> dict[int, tuple[str, str]]:
+    """The capitalised words of all names after a title, with the title's kind, by start."""
+    found: dict[int, tuple[str, str]] = {}
+    at, kind = -1, "person"
+    for title in _TITLE.finditer(text):
+        if title.start() != at or _GENDER[title[1]] != "person":           # 'Herr Dr' is still male
+            kind = _GENDER[title[1]]
+        at = title.end()
+        while word := _WORD.match(text, at):
+            second = _TITLE.match(text, at) if word[0] != "Don" else None   # which is a first name as well
+            if second and text[second.end()].isupper() or not word[0][0].isupper() and word[0] not in PARTICLES:
+                break
+            # the prefix of a name like O'Neil stays
+            if word[0][0].isupper() and not (len(word[0]) == 1 and text[word.end():word.end() + 1] in ("'", "’")):
+                found.setdefault(word.start(), (word[0].capitalize(), kind))
+            gap = _GAP.match(text, word.end())
+            if not gap:
+                break
+            at = gap.end()
+    return found
+
+
+def names(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of every word of a titled name, wherever it stands in the text.
+
+    A word without a title means the person last named with one, or the first if none was yet. Initials only count after a title.
+    """
+    titled = _titled(text)
+    if not titled:
+        return []
+    kinds: dict[str, str] = {}
+    for word, kind in titled.values():
+        if kinds.get(word, "person") == "person":
+            kinds[word] = kind
+    found = []
+    for m in _WORD.finditer(text):
+        word, kind = titled.get(m.start(), (m[0].capitalize(), "person"))
+        if word in kinds and (m.start() in titled or m[0][0].isupper() and len(word.rstrip(".")) > 1):
+            if kind != "person":
+                kinds[word] = kind
+            found.append((m.start(), m.end(), kinds[word]))
+    return found
+
+
 def entities(text: str | None) -> list[tuple[int, int, str]]:
-    """Start, end and kind of the entities of a text, in order; of overlapping ones the kind listed first wins."""
+    """Start, end and kind of the entities of a text, in order; of overlapping ones the kind listed first wins, and names come last."""
+    if not text:
+        return []
     found: list[tuple[int, int, str]] = []
     for kind, finder in _FINDERS.items():
-        if not text or kind == "mail" and "@" not in text:
+        if kind == "mail" and "@" not in text:
             continue
         for m in finder.finditer(text):
-            # every part of a name is an entity, so that a surname alone still refers to the same person
-            spans = [(m.start(3) + w.start(), m.start(3) + w.end(), _GENDER[m[1]]) for w in re.finditer(r"[^\W\d_]+", m[3])
-                     if w[0][0].isupper() and w[0] not in _GENDER] if kind == "name" else [(m.start(), m.end(), kind)]
             if kind == "phone" and sum(c.isdigit() for c in m[0]) < 8:
                 continue
-            found += [(a, b, k) for a, b, k in spans if all(b <= s or a >= e for s, e, _ in found)]
-    return sorted(found)
+            if all(m.end() <= s or m.start() >= e for s, e, _ in found):
+                found.append((m.start(), m.end(), kind))
+    found.sort()
+    starts = [s for s, _, _ in found]
+    free = []
+    for start, end, kind in names(text):
+        before = bisect_left(starts, end)
+        if not before or found[before - 1][1] <= start:
+            free.append((start, end, kind))
+    return sorted(found + free)
+
+
+def spelled(found: str, kind: str) -> str:
+    """How an entity is written when its surrogate is drawn: mail addresses and names are told apart without case."""
+    return found.lower() if kind == "mail" else found.capitalize() if kind in TITLES else found
 
 
 def _luhn(digits: str) -> int:
@@ -68,14 +138,14 @@ def _luhn(digits: str) -> int:
 
 def surrogate(entity: str, kind: str, key: bytes, attempt: int = 0) -> str:
     """The replacement of an entity; another one for every attempt."""
-    spelled = entity.lower() if kind == "mail" else entity
-    drawn = int.from_bytes(hmac.digest(key, f"{kind}:{attempt}:{spelled}".encode(), "sha512"), "big")
+    name = spelled(entity, kind)
+    drawn = int.from_bytes(hmac.digest(key, f"{kind}:{attempt}:{name}".encode(), "sha512"), "big")
 
     def draw(options: str | int):
         nonlocal drawn
         n = options if isinstance(options, int) else len(options)
         if drawn < n:
-            drawn = int.from_bytes(hmac.digest(key, f"{kind}:{attempt}:{spelled}:{len(out)}".encode(), "sha512"), "big")
+            drawn = int.from_bytes(hmac.digest(key, f"{kind}:{attempt}:{name}:{len(out)}".encode(), "sha512"), "big")
         drawn, at = divmod(drawn, n)
         return at if isinstance(options, int) else options[at]
 
@@ -85,8 +155,8 @@ def surrogate(entity: str, kind: str, key: bytes, attempt: int = 0) -> str:
     if kind in TITLES:
         script = unicodedata.name(entity[0], "LATIN").split()[0]
         consonants, vowels, endings = LETTERS.get(script, LETTERS["LATIN"])
-        name = "".join(draw(consonants) + draw(vowels) for _ in range(3)) + draw(consonants) + endings[kind]
-        return name.upper() if entity.isupper() and len(entity) > 1 else name.capitalize()
+        new = "".join(draw(consonants) + draw(vowels) for _ in range(3)) + draw(consonants) + endings[kind]
+        return new.upper() if entity.isupper() and len(entity.rstrip(".")) > 1 else new.capitalize()
     country = re.match(r"\+\d{1,3}(?=\D)", entity)
     first = country.end() if country else 0                                # the country code of a phone number
     last = entity.rfind(".") if kind == "mail" else len(entity)            # and the top-level domain stay
@@ -130,11 +200,11 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """``docs`` (columns ``doc_id, text``) with surrogates in ``text``, and ``entities``: where they stand in the new text.
 
     Whoever holds ``key`` can repeat the replacement, nobody else can link it to the originals. Null texts stay null, and texts
-    without personal data stay as they are. Mail addresses are told apart without case.
+    without personal data stay as they are. Mail addresses and names are told apart without case.
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = {(doc, text[s:e].lower() if k == "mail" else text[s:e], k)
+            rows = {(doc, spelled(text[s:e], k), k)
                     for doc, text in zip(batch["doc"], batch["text"]) for s, e, k in entities(text)}
             yield pd.DataFrame(list(rows), columns=["doc", "entity", "kind"])
 
@@ -156,8 +226,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
                 attempts = {} if others is None else {(o["entity"], o["kind"]): o["attempt"] for o in others}
                 pieces, spans, at, length = [], [], 0, 0
                 for start, end, kind in entities(text):
-                    name = text[start:end].lower() if kind == "mail" else text[start:end]
-                    new = surrogate(name, kind, key, attempts.get((name, kind), 0))
+                    new = surrogate(text[start:end], kind, key, attempts.get((spelled(text[start:end], kind), kind), 0))
                     pieces += [text[at:start], new]
                     length += start - at
                     spans.append({"start": length, "end": length + len(new), "kind": kind})

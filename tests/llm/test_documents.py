@@ -225,6 +225,23 @@ def test_surrogates_keep_type_and_identity(documents):
     assert parts[2][1] in got[2].text and got[3].text == rows[2][1] and got[7].text is None
 
 
+def test_whole_names_and_bare_mentions_are_replaced(documents):
+    # people are made up for the test
+    rows = [(1, "Mrs Anna Smith came. Later Smith said: SMITH is here, I am Anna"), (2, "Mr John Paul Jones"), (3, "Dr Jane Roe met Prof. J. R. Poe-Lee. Roe left"),
+            (4, "Herr Dr. Otto von Berg. Frau Berg"), (5, "Smith and Anna, no title"), (6, "señora María de la Cruz; Cruz y M. O'Neil")]
+    got = {r.doc_id: r for r in surrogates.pseudonymize(documents(rows), b"test key").collect()}
+    parts = {i: [r.text[e.start:e.end] for e in r.entities] for i, r in got.items()}
+    kinds = {i: [e.kind for e in r.entities] for i, r in got.items()}
+    anna, smith = parts[1][:2]
+    assert got[1].text == f"Mrs {anna} {smith} came. Later {smith} said: {smith.upper()} is here, I am {anna}"
+    assert len(parts[2]) == 3 and got[2].text == "Mr " + " ".join(parts[2])
+    jane, roe, j, r, poe, lee, _ = parts[3]
+    assert got[3].text == f"Dr {jane} {roe} met Prof. {j} {r} {poe}-{lee}. {roe} left"
+    assert kinds[4] == ["male", "male", "female"] and " von " in got[4].text
+    assert got[5].text == rows[4][1]
+    assert got[6].text == "señora {} de la {}; {} y M. O'{}".format(*parts[6]) and parts[6][1] == parts[6][2]
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     names = [(f"{a}{b}@x.org", "mail") for a in "abcdefghij" for b in range(1, 10)]
     found = spark.createDataFrame(names, "entity string, kind string")
