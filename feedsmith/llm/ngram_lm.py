@@ -1,7 +1,7 @@
 """Bigram language model with interpolated modified Kneser-Ney smoothing.
 
-Word pairs are counted in Spark and stored as arrays sorted by hash, one file for each shard of the first word, in the
-shared work folder. Workers map these files into memory and look up the pairs of their texts, so
+Word pairs are counted in Spark and stored as arrays sorted by hash, one file for each shard of pairs, in the
+shared work folder. The pairs of a frequent word are spread over all shards. Workers map these files into memory and look up the pairs of their texts, so
 the model may be larger than any worker's memory. The work folder must be mounted as a file system on all machines.
 """
 
@@ -135,8 +135,8 @@ class KneserNey:
         back = np.ones(len(names))
         back[seen] = ((d[1] * once + d[2] * twice + d[3] * (followers - once - twice))[seen] / total[seen])
         now, last = at[:len(tokens)], at[len(tokens):]
-        keys, place = np.unique(pair_hash(before, tokens), return_index=True)
-        both = self.pairs.find(keys, before[place] % shard)[:, 0][np.searchsorted(keys, pair_hash(before, tokens))]
+        keys, place = np.unique(pair_hash(before, tokens), return_inverse=True)
+        both = self.pairs.find(keys, keys % shard)[:, 0][place]
         direct = (both - d[np.minimum(both, 3).astype(int)]) / np.maximum(total[last], 1)
         return direct + back[last] * alone[now], count[now]
 
@@ -162,7 +162,7 @@ def train(docs: DataFrame) -> KneserNey:
                 n = np.diff(np.r_[first, len(tokens)]).astype(np.uint32)
                 before, tokens = before[first], tokens[first]
                 # a shard's pairs travel as whole columns, which compress far better than rows
-                shard = (before % np.uint64(shards)).astype(np.int32)
+                shard = (pair_hash(before, tokens) % np.uint64(shards)).astype(np.int32)
                 order = np.argsort(shard, kind="stable")
                 parts = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1)
                 yield pa.RecordBatch.from_arrays(
@@ -183,7 +183,7 @@ def train(docs: DataFrame) -> KneserNey:
         second = summed(b, n, one)
         first = summed(a, n, one, *[(n == i).astype(np.int64) for i in (1, 2, 3, 4)])
         none = [np.zeros(len(second[0]), np.int64)] * 6
-        rows = [np.concatenate(x) for x in zip([*second, *none], [first[0], *[np.zeros(len(first[0]), np.int64)] * 2, *first[1:]])]
+        rows = summed(*[np.concatenate(x) for x in zip([*second, *none], [first[0], *[np.zeros(len(first[0]), np.int64)] * 2, *first[1:]])])
         return pa.table([pa.array((rows[0] % np.uint64(shards)).astype(np.int32)), pa.array(rows[0].view(np.int64)), *map(pa.array, rows[1:])],
                         names=["shard", "word", *columns])
 
