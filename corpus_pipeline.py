@@ -37,8 +37,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """How many words of each document the training mix takes."""
-    return mixing.Mix(docs).shares()
+    """The training mix: the text of every slot of every shard."""
+    return mixing.Mix(docs).slots().drop("parts")
 
 
 STAGES = [

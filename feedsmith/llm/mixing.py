@@ -2,13 +2,14 @@
 
 Each source's documents are laid end to end and cut into blocks. The mix is a sequence of slots, one block
 each, dealt to output shards. How many slots of a shard go to each source is a multinomial draw given the
-sources' totals: all slots are spread over the shards by one pseudorandom permutation. Within a source, slot numbers map to
+totals: all slots are spread over the shards by one pseudorandom permutation. Within a source, slot numbers map to
 blocks by another permutation for each pass over the source, so a block is only repeated when all others were
-taken. Slots and documents meet in a join on (source, block).
+taken. Both can be undone, so each piece of text finds its own slots and moves straight to their shards.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from feedsmith.llm.text import row_key, written
 
@@ -27,8 +28,8 @@ BLOCK_WORDS = 128
 SHARD_SLOTS = 8192
 
 
-def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """Each index's place in a pseudorandom permutation of ``range(size)`` chosen by ``key``.
+def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray, back: bool = False) -> np.ndarray:
+    """Each index's place in a pseudorandom permutation of ``range(size)`` chosen by ``key``; ``back`` gives the index of a place.
 
     Four Feistel rounds permute the next even power of two; places beyond ``size`` are permuted again
     until they fall inside, which keeps the mapping one to one.
@@ -39,21 +40,19 @@ def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
     size, todo = size.astype(np.uint64), np.arange(len(index))
     while len(todo):
         left, right = place[todo] >> half[todo], place[todo] & low[todo]
-        for turn in range(4):
+        if back:
+            left, right = right, left
+        for turn in reversed(range(4)) if back else range(4):
             x = (right ^ key[todo]) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(turn + 1)
             x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
             left, right = right, left ^ ((x >> np.uint64(29)) & low[todo])
+        if back:
+            left, right = right, left
         place[todo] = left << half[todo] | right
         todo = todo[place[todo] >= size[todo]]
     return place.astype(np.int64)
 
 
-@pandas_udf(LongType())
-def permuted(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    for index, size, key in parts:
-        yield pd.Series(permute(index.to_numpy(), size.to_numpy(), key.to_numpy()))
-
-
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
                    max_repeats: int = MAX_REPEATS) -> DataFrame:
     """``source, source_size, target`` from ``source, source_size`` (one row per source).
@@ -80,14 +79,43 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
         .select("source", "source_size", F.least("_limit", F.col("_weight") * F.max("_level").over(every)).alias("target"))
 
 
-@pandas_udf(LongType())
-def word_count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+@pandas_udf(StructType([StructField("size", LongType()), StructField("before", LongType())]))
+def word_places(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """Words of each text, and of all texts before it in the partition."""
+    before = 0
     for batch in texts:
-        yield pd.Series([len(t.encode().split()) if t else 0 for t in batch], dtype="int64")
+        size = np.array([len(t.encode().split()) if t else 0 for t in batch], np.int64)
+        ends = before + np.cumsum(size)
+        yield pd.DataFrame({"size": size, "before": ends - size})
+        before = int(ends[-1]) if len(ends) else before
+
+
+def block_pieces(text: str, size: int, first: int, width: int) -> Iterator[tuple[int, int, str]]:
+    """Block, words and text of each piece of a text, cut where a block of its source ends; white space inside a piece stays."""
+    data, at, end = text.encode(), 0, first + size
+    while first < end:
+        n = min(width - first % width, end - first)
+        piece = re.compile(rb"\S++(?:\s++\S++){%d}" % (n - 1)).search(data, at)
+        yield first // width, n, piece[0].decode()
+        first, at = first + n, piece.end()
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as by ``written``, but small: whole texts are packed tighter, and what they left in the shuffle is removed."""
+    conf = df.sparkSession.conf
+    wanted = {"spark.sql.parquet.compression.codec": "zstd", "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    before = {name: conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            conf.set(name, value)
+        return written(df, label)
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 class Mix:
-    """A mix of ``docs`` (columns ``doc_id, text, source``): who gives how much, and which slots take what.
+    """A mix of ``docs`` (columns ``doc_id, text, source``): who gives how much, and the text of every slot.
 
     Null and wordless texts have size zero and are never taken; a null source is a source of its own. Repeated rows are
     separate documents. The same rows and ``seed`` always give the same mix.
@@ -96,71 +124,82 @@ class Mix:
     def __init__(self, docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
                  max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS, seed: int = 1):
         spark = docs.sparkSession
-        self.block_words = block_words
-        rows = docs.select("doc_id", "source", row_key("text").alias("text_key"), word_count("text").alias("size"))
+        self.block_words, self.seed = block_words, seed
         order = [F.asc_nulls_last("source"), F.col("doc_id"), F.col("text_key")]
         # sources of any size are cut into slices, so that no task has to add up a whole one
         n_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        cut = written(rows.repartitionByRange(n_slices, *order).withColumn("_slice", F.spark_partition_id()), "sizes")
-        totals = cut.groupBy("_slice", "source").agg(F.sum("size").alias("_words"))
-        earlier = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select("_slice", F.col("source").alias("_source"),
-                                F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_offset"))
-        inside = Window.partitionBy("_slice", "source").orderBy("doc_id", "text_key").rowsBetween(Window.unboundedPreceding, -1)
+        cut = stored(docs.select("doc_id", "source", "text", row_key("text").alias("text_key"))
+                     .repartitionByRange(n_slices, *order).sortWithinPartitions(*order)
+                     .select("doc_id", "source", "text", word_places.asNondeterministic()("text").alias("_words"), F.spark_partition_id().alias("_slice"))
+                     .select("doc_id", "source", "text", "_words.*", "_slice"), "sizes")
+
+        def earlier(column: str, *by: Column | str) -> Column:
+            return F.coalesce(F.sum(column).over(Window.orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+        slices = cut.groupBy(F.col("_slice").alias("_number")).agg(F.sum("size").alias("_size")) \
+                    .select("_number", earlier("_size", "_number").alias("_offset"))
         sizes = cut.groupBy("source").agg(F.sum("size").alias("source_size"))
         last = F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(1))
+        by_source = F.asc_nulls_last("source")
         self.sources = written(source_targets(sizes, weights, share, max_repeats) \
             .withColumn("n_blocks", last) \
             .withColumn("n_slots", F.least(F.round(F.col("target") * last / F.greatest("source_size", F.lit(1))).cast("long"),
                                            last * max_repeats)) \
-            .withColumn("first_slot", F.coalesce(F.sum("n_slots").over(
-                Window.orderBy(F.asc_nulls_last("source")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))), "sources")
-        #: each document with the place of its first word in its source
-        self.documents = cut.withColumn("_before", F.coalesce(F.sum("size").over(inside), F.lit(0))) \
-            .join(offsets, (cut["_slice"] == offsets["_slice"]) & cut["source"].eqNullSafe(F.col("_source"))) \
-            .select("doc_id", "source", "text_key", "size", (F.col("_offset") + F.col("_before")).alias("first_word"))
-        # a large source's slots are listed in many tasks
-        start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_slots") - 1, F.lit(SHARD_SLOTS).cast("long"))).alias("_start")
-        every = Window.partitionBy()
-        number = F.explode(F.sequence("_start", F.least(F.col("_start") + SHARD_SLOTS, "n_slots") - 1)).alias("number")
-        dealt = self.sources.withColumn("all_slots", F.sum("n_slots").over(every)).where("n_slots > 0") \
-            .select("*", start).repartition("source", "_start") \
-            .select("source", "n_blocks", "first_slot", "all_slots", number)
-        turn = F.floor(F.col("number") / F.col("n_blocks"))
-        #: shard, place in it, source and block of each slot
-        self.slots = dealt.select(
-            "source",
-            permuted(F.col("number") % F.col("n_blocks"), "n_blocks", F.xxhash64("source", turn, F.lit(seed))).alias("block"),
-            permuted(F.col("first_slot") + F.col("number"), "all_slots", F.lit(seed).cast("long")).alias("place")) \
-            .select("source", "block", F.floor(F.col("place") / SHARD_SLOTS).alias("shard"), (F.col("place") % SHARD_SLOTS).alias("slot"))
-
-    def pieces(self) -> DataFrame:
-        """``doc_id, source, text_key, size, first_word, block, start, n_words``: each document's part of each block."""
-        b = self.block_words
-        first, end = F.col("first_word"), F.col("first_word") + F.col("size")
-        block = F.explode(F.sequence(F.floor(first / b), F.floor((end - 1) / b))).alias("block")
-        return self.documents.where("size > 0").select("*", block).select(
-            "doc_id", "source", "text_key", "size", "first_word", "block",
-            F.greatest(F.col("block") * b - first, F.lit(0)).alias("start"),
-            (F.least((F.col("block") + 1) * b, end) - F.greatest(F.col("block") * b, first)).alias("n_words"))
-
-    def content(self) -> DataFrame:
-        """``shard, slot, source, doc_id, text_key, start, n_words``: the document parts that fill each slot."""
-        p, s = self.pieces(), self.slots.withColumnsRenamed({"source": "_source", "block": "_block"})
-        return p.join(s, (p["block"] == s["_block"]) & p["source"].eqNullSafe(s["_source"])) \
-                .select("shard", "slot", "source", "doc_id", "text_key", "start", "n_words")
+            .withColumn("first_slot", earlier("n_slots", by_source)) \
+            .withColumn("all_slots", F.sum("n_slots").over(Window.partitionBy())) \
+            .withColumn("words_before", earlier("source_size", by_source)), "sources")
+        # one row per slice, so the texts need not move for it
+        place = F.col("_offset") + F.col("before")
+        s = self.sources.withColumnRenamed("source", "_source")
+        #: each document with the place of its first word among all (``document``, which names those with words) and in its source
+        self.documents = cut.join(F.broadcast(slices), F.col("_slice") == F.col("_number")) \
+            .join(s, F.col("source").eqNullSafe(F.col("_source"))) \
+            .select("doc_id", "source", "text", "size", place.alias("document"), (place - F.col("words_before")).alias("first_word"),
+                    *[c for c in s.columns if c not in ("_source", "words_before")])
+
+    def slots(self) -> DataFrame:
+        """The mix itself: ``shard, slot, source, text, parts``, with each shard in one piece and in order.
+
+        ``parts`` has the ``document`` and ``n_words`` of each text that the slot's text is made of, with an empty line between them.
+        """
+        width, seed = self.block_words, self.seed
+
+        # one function does it all, so that a task needs one Python worker
+        @pandas_udf("array<struct<place: long, n_words: long, piece: string>>")
+        def placed(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+            for texts, sizes, firsts, keys, *numbers in parts:
+                n_blocks, n_slots, first_slot, all_slots = (n.to_numpy() for n in numbers)
+                pieces = [(row, *piece) for row, doc in enumerate(zip(texts, sizes, firsts)) for piece in block_pieces(*doc, width)]
+                rows, blocks = (np.array([p[i] for p in pieces], np.int64) for i in (0, 1))
+                out: list[list[dict]] = [[] for _ in texts]
+                for turn in range(max(map(len, keys), default=0)):
+                    key = np.array([k[turn] if turn < len(k) else 0 for k in keys], np.int64)
+                    number = permute(blocks, n_blocks[rows], key[rows], back=True) + turn * n_blocks[rows]
+                    used = np.flatnonzero(number < n_slots[rows])
+                    place = permute(first_slot[rows[used]] + number[used], all_slots[rows[used]], np.full(len(used), seed))
+                    for i, at in zip(used.tolist(), place.tolist()):
+                        row, _, n, text = pieces[i]
+                        out[row].append({"place": at, "n_words": n, "piece": text})
+                yield pd.Series(out, dtype=object)
+
+        turns = F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_slots") - 1) / F.col("n_blocks")))
+        keys = F.transform(turns, lambda turn: F.xxhash64("source", turn, F.lit(seed)))
+        dealt = self.documents.where("size > 0 and n_slots > 0") \
+            .select("source", "document", F.inline(placed("text", "size", "first_word", keys, "n_blocks", "n_slots", "first_slot", "all_slots"))) \
+            .select(F.floor(F.col("place") / SHARD_SLOTS).alias("shard"), (F.col("place") % SHARD_SLOTS).alias("slot"),
+                    "source", "document", "n_words", "piece")
+        return dealt.repartition("shard").groupBy("shard", "slot") \
+            .agg(F.first("source").alias("source"), F.sort_array(F.collect_list(F.struct("document", "n_words", "piece"))).alias("_parts")) \
+            .select("shard", "slot", "source", F.array_join("_parts.piece", "\n\n").alias("text"),
+                    F.transform("_parts", lambda p: F.struct(p["document"].alias("document"), p["n_words"].alias("n_words"))).alias("parts")) \
+            .sortWithinPartitions("shard", "slot")
 
     def shares(self) -> DataFrame:
-        """``doc_id, source, size, source_size, target, taken``: the words of each document that the mix takes."""
-        # repeats of a block are counted before its documents are joined
-        times = self.slots.groupBy(F.col("source").alias("_source"), F.col("block").alias("_block")) \
-                    .agg(F.count(F.lit(1)).alias("_times"))
-        p = self.pieces()
-        # documents with words start at different words of their source, which names them
-        taken = p.join(times, (p["block"] == F.col("_block")) & p["source"].eqNullSafe(F.col("_source")), "left") \
-                 .groupBy("doc_id", "source", "first_word", "size") \
-                 .agg(F.sum(F.coalesce(F.col("n_words") * F.col("_times"), F.lit(0))).alias("taken")).drop("first_word")
-        empty = self.documents.where("size = 0").select("doc_id", "source", "size", F.lit(0).cast("long").alias("taken"))
-        s = self.sources.select(F.col("source").alias("_source"), "source_size", "target")
-        return taken.union(empty).join(s, F.col("source").eqNullSafe(F.col("_source"))) \
-                    .select("doc_id", "size", "source_size", "target", "taken", "source")
+        """``doc_id, size, source_size, target, taken, source``: the words of each document in the slots of the mix."""
+        used = stored(self.slots(), "mix").select(F.inline("parts")).groupBy(F.col("document").alias("_document")) \
+                                          .agg(F.sum("n_words").alias("_taken"))
+        d = self.documents.drop("text")
+        taken = d.where("size > 0").join(used, F.col("document") == F.col("_document"), "left") \
+                 .withColumn("taken", F.coalesce("_taken", F.lit(0).cast("long")))
+        columns = ["doc_id", "size", "source_size", "target", "taken", "source"]
+        return taken.select(columns).union(d.where("size = 0").withColumn("taken", F.lit(0).cast("long")).select(columns))

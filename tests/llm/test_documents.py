@@ -151,10 +151,27 @@ def test_mix_meets_targets_and_repeats(documents):
     assert Counter((r.doc_id, r.taken) for r in again) == Counter((r.doc_id, r.taken) for r in got)
 
 
+def test_slots_hold_the_text_of_the_mix(documents, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 16)
+    texts = {(s, i): "\n".join(f"{s}{i}_{n}" for n in range(50 + 7 * i)) for s in "ab" for i in range(30)}
+    mix = mixing.Mix(documents([(i, t, None, s) for (s, i), t in texts.items()] + ODD[:6]), block_words=20)
+    slots = mix.slots().collect()
+    places = sorted(r.shard * 16 + r.slot for r in slots)
+    assert places == list(range(len(slots))) and len(slots) == mix.sources.first().all_slots
+    assert all(len(r.text.split()) == sum(p.n_words for p in r.parts) <= 20 for r in slots)
+    assert len({r.source for r in slots if r.shard == 0}) > 1
+    words = Counter(w for r in slots for w in r.text.split())
+    taken = {(r.source, r.doc_id): r.taken for r in mix.shares().collect()}
+    for key, text in texts.items():
+        assert taken[key] == sum(words[w] for w in text.split()) and all(words[w] <= 2 for w in text.split())
+    assert any("\n" in r.text for r in slots)
+
+
 def test_index_permutation_is_one_to_one():
     for n in (1, 2, 5, 100, 1025):
         placed = mixing.permute(np.arange(n), np.full(n, n), np.full(n, 77))
         assert sorted(placed.tolist()) == list(range(n))
+        assert mixing.permute(placed, np.full(n, n), np.full(n, 77), back=True).tolist() == list(range(n))
 
 
 def test_forward_pass_sums_all_segmentations():
@@ -211,6 +228,16 @@ def test_kneser_ney_matches_its_formula(documents):
     assert ngram_lm.score(documents([(1, "a")]), ngram_lm.train(documents([]))).first().score is None
 
 
+def test_pairs_of_a_frequent_word_are_spread(documents, monkeypatch):
+    docs = documents([(i, " ".join(f"the w{i}_{n}" for n in range(100))) for i in range(40)])
+    whole = [r.score for r in ngram_lm.score(docs, ngram_lm.train(docs)).orderBy("doc_id").collect()]
+    monkeypatch.setattr(ngram_lm, "SHARD_BYTES", 4000)
+    model = ngram_lm.train(docs)
+    sizes = [len(np.load(f"{model.folder}/pairs-{n}.keys.npy")) for n in range(model.shards)]
+    assert model.shards > 8 and max(sizes) < 2 * sum(sizes) / len(sizes)
+    assert [r.score for r in ngram_lm.score(docs, model).orderBy("doc_id").collect()] == pytest.approx(whole)
+
+
 def test_surrogates_keep_type_and_identity(documents):
     # people, numbers and addresses are made up for the test
     text = "Write Anna.Lee@mail.example.com or anna.lee@mail.example.com, Mrs Lee at 10.20.30.40, +49 (301) 555-1234. Card 4111 1111 1111 1111."
