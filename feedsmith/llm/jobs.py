@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.llm import decontaminate, language_id, line_dedup, mixing, neighbours, ngram_lm, secret_scan, simhash, surrogates, url_rules
+from feedsmith.llm import (decontaminate, importance, language_id, line_dedup, minhash, mixing, neighbours, ngram_lm, secret_scan, simhash,
+                           surrogates, token_alignment, url_rules)
+from feedsmith.llm.text import written
 from feedsmith.plans.catalog import read_table
 
 
@@ -79,3 +81,23 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.search(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how many stand for their usual counterparts."""
+    aligned = token_alignment.align(read_table(spark, tables_dir, "documents"), tokenizers)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.rate(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of documents with mostly the same word shingles that every document belongs to."""
+    return minhash.near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark's texts, and which twentieth is drawn for it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    weighed = importance.weigh(docs, read_table(spark, tables_dir, "benchmark")).drop("text")
+    return importance.ranked(written(weighed, "weighed")).select("doc_id", "n_features", "weight", "score", "rank")
