@@ -147,32 +147,73 @@ def overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(shared * 100 >= (F.size("hashes_a") + F.size("hashes") - shared) * percent).select("a", "b")
 
 
-def missed_pairs(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, block: int = 2048) -> DataFrame:
-    """Pairs of a bucket that may overlap, but are neither connected nor were compared with the same centre.
+def confirmed_links(labels: np.ndarray, signatures: np.ndarray, hashes: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of rows whose sets overlap by ``percent``, only as many as it takes to connect their labels."""
+    root = {label: label for label in labels.tolist()}
+
+    def top(row: int) -> int:
+        at = int(labels[row])
+        while root[at] != at:
+            root[at] = at = root[root[at]]
+        return at
+
+    sets: dict[int, frozenset] = {}
+    for row, near in plausible_pairs(labels, signatures, percent):
+        for other in near.tolist():
+            if top(row) == top(other):
+                continue
+            for i in {row, other} - sets.keys():
+                sets[i] = frozenset(hashes[i].tolist())
+            mine, its = sets[row], sets[other]
+            shared = len(mine & its)
+            if shared * 100 >= (len(mine) + len(its) - shared) * percent:
+                root[top(row)] = top(other)
+                yield row, other
+
+
+def missed_links(members: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, block: int = 1024) -> DataFrame:
+    """Links ``a, b`` between overlapping sets of a bucket that are not connected, since neither is its centre.
 
     ``members`` has the ``bucket, set_id`` of buckets with several sets, ``labels`` the ``node, label`` of connected ones. Large
-    buckets are cut into blocks, and every two blocks are compared by one group of rows.
+    buckets are cut into blocks, and every two blocks are compared by one group of rows: first by signature, then those with a
+    possible partner by their whole sets. Either step returns at most one row for each that it gets.
     """
     labelled = members.join(labels, F.col("set_id") == F.col("node"), "left").select("bucket", "set_id", F.coalesce("label", "set_id").alias("label"))
     open_buckets = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.ceil(F.count("label") / block).alias("blocks")) \
                            .where("low <> high").select("bucket", "blocks")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     placed = labelled.join(open_buckets, "bucket").withColumn("mine", F.pmod(F.xxhash64("set_id"), "blocks")).withColumn("other", other) \
-        .join(sets.select("set_id", "signature"), "set_id") \
-        .select("bucket", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "set_id", "label", "signature")
+        .select("bucket", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"), "set_id", "label")
+    names = placed.columns
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _runs(batches, 3):
-            ids, labels_ = group["set_id"].to_numpy(), group["label"].to_numpy()
-            if len(ids) < 2 or (labels_ == labels_[0]).all():
-                continue
-            signatures = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
-            for row, near in plausible_pairs(labels_, signatures, percent):
-                low, high = np.minimum(ids[near], ids[row]), np.maximum(ids[near], ids[row])
-                yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
+    def grouped(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.join(sets.select("set_id", *columns), "set_id").select(*names, *columns) \
+                   .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
 
-    return placed.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high") \
-                 .mapInArrow(compare, "a long, b long").distinct()
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+        for group in _runs(batches, 3):
+            group_labels = group["label"].to_numpy()
+            if (group_labels != group_labels[0]).any():
+                yield group, group_labels, np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(len(group), -1)
+
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, group_labels, signatures in read(batches):
+            found = np.zeros(len(group), bool)
+            for row, near in plausible_pairs(group_labels, signatures, percent):
+                found[row] = found[near] = True
+            yield from group.select(names).filter(pa.array(found)).to_batches()
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, group_labels, signatures in read(batches):
+            hashes = [h.values.to_numpy() for h in group["hashes"]]
+            links = list(confirmed_links(group_labels, signatures, hashes, percent))
+            if links:
+                ids = group["set_id"].to_numpy()[np.array(links)]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1])], ["a", "b"])
+
+    schema = ", ".join(f"{n} long" for n in names)
+    near = grouped(placed, "signature").mapInArrow(promising, schema)
+    return grouped(near, "signature", "hashes").mapInArrow(confirm, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -217,8 +258,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     sets = written(docs.select(row_key("text").alias("key"), "text").join(texts, "key").groupBy("set_id").agg(F.first("text").alias("text"))
                    .select("set_id", full_set("text").alias("s")).select("set_id", "s.*"), "sets")
     links = written(overlapping(met.select("a", "b").distinct(), sets, percent), "links")
-    more = missed_pairs(members, connected_components(links), sets, percent).join(met.select("a", "b").distinct(), ["a", "b"], "left_anti")
-    labels = connected_components(links.union(overlapping(written(more, "missed"), sets, percent)))
+    more = missed_links(members, connected_components(links), sets, percent)
+    labels = connected_components(links.union(more))
 
     firsts = filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     rooted = firsts.join(labels, F.col("set_id") == F.col("node"), "left").select("set_id", "first_id", F.coalesce("label", "set_id").alias("root"))

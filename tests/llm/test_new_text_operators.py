@@ -65,10 +65,18 @@ def test_partners_that_no_centre_shows_are_found(spark):
     members = spark.createDataFrame([(7, i) for i in range(3)], "bucket long, set_id long")
     apart = spark.createDataFrame([], "node long, label long")
     for block in (1, 2, 2048):
-        found = minhash.missed_pairs(members, apart, table, 80, block)
-        assert (1, 2) in {tuple(r) for r in found.collect()}
-        assert [tuple(r) for r in minhash.overlapping(found, table, 80).collect()] == [(1, 2)]
-    assert minhash.missed_pairs(members, spark.createDataFrame([(1, 0), (2, 0)], "node long, label long"), table, 80).count() == 0
+        assert [sorted(r) for r in minhash.missed_links(members, apart, table, 80, block).collect()] == [[1, 2]]
+    assert minhash.missed_links(members, spark.createDataFrame([(1, 0), (2, 0)], "node long, label long"), table, 80).count() == 0
+
+
+def test_a_family_is_connected_by_few_links():
+    rng = random.Random(6)
+    words = [str(rng.random()) for _ in range(200)]
+    hashes = [minhash.shingle_hashes(" ".join(w if rng.random() > 0.04 else str(rng.random()) for w in words), 1) for _ in range(150)]
+    signatures = np.stack([minhash.signature(h).astype(np.uint8) for h in hashes])
+    links = list(minhash.confirmed_links(np.arange(150), signatures, hashes, 80))
+    near = {(i, j) for i in range(150) for j in range(i) if 5 * len(x := np.intersect1d(hashes[i], hashes[j])) >= 4 * (len(hashes[i]) + len(hashes[j]) - len(x))}
+    assert len(near) > 5000 and set(links) <= near | {(j, i) for i, j in near} and len(links) == 149
 
 
 def test_resampling_returns_whole_documents(spark):
