@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 # A valid object id: exactly 24 hex digits, either case.
 OBJECT_ID = r"^[0-9a-fA-F]{24}\z"
@@ -31,6 +32,34 @@ def strict_json(text: Column) -> Column:
     return F.when(parsed.isNotNull() & F.coalesce(alone_in_array, F.lit(False)) & in_object, parsed)
 
 
+# A number outside of strings, after everything since the last one. Possessive, so that long texts need no stack.
+_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Marks text that was a number; Unicode keeps this character for internal use, so no feed sends it.
+_MARK = "\ufdd0"
+
+
+def mark_numbers(text: Column) -> Column:
+    """Valid JSON with every number as a marked string, so that parsing keeps its digits as they are written."""
+    return F.regexp_replace(text, _NUMBER, f'$1"{_MARK}$2"')
+
+
+def unmark_numbers(text: Column) -> Column:
+    """Text with the marked numbers written as they were."""
+    return F.when(text.contains(_MARK), F.regexp_replace(text, f'"?{_MARK}([0-9.eE+-]+)"?', "$1")).otherwise(text)
+
+
+def text_fields(text: Column, schema: StructType) -> Column:
+    """The fields of a JSON object by a schema whose leaves are all text; a number becomes its literal text."""
+
+    def plain(value: Column, kind: DataType) -> Column:
+        if isinstance(kind, StructType):
+            fields = F.struct(*[plain(value.getField(f.name), f.dataType).alias(f.name) for f in kind])
+            return F.when(value.isNotNull(), fields)
+        return F.transform(value, lambda x: plain(x, kind.elementType)) if isinstance(kind, ArrayType) else unmark_numbers(value)
+
+    return plain(F.from_json(mark_numbers(text), schema), schema)
+
+
 def as_object(v: Column) -> Column:
     """A VARIANT object as ``map<string, variant>``; NULL for any other JSON type."""
     return F.try_variant_get(v, "$", "map<string,variant>")

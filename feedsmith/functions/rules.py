@@ -39,28 +39,46 @@ def strip_ws(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITE_SPACE))
 
 
+def _shifted(s: Column) -> Column:
+    """The number of a literal with a long exponent: its significant digits with the decimal point moved, without a cast
+    of the exponent's power. More than 17 exponent digits outweigh any text, so the sign decides."""
+    low = F.lower(s)
+    mantissa, exponent = F.substring_index(low, "e", 1), F.substring_index(low, "e", -1)
+    unsigned = F.ltrim(mantissa, F.lit("+-"))
+    digits = F.replace(unsigned, F.lit("."), F.lit(""))
+    significant = F.ltrim(digits, F.lit("0"))
+    power = exponent.try_cast("bigint")
+    # the value is 0.<significant> times ten to this power
+    place = F.length(F.substring_index(unsigned, ".", 1)) - F.length(digits) + F.length(significant) + power
+    # 32 whole places, six decimals and the digit that rounds them
+    plain = F.concat(F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit("")), F.lit("0."), F.substring(significant, 1, 39), F.lit("e"),
+                     place.cast("string"))
+    far = power.isNull() | (F.abs(power) >= 10 ** 17)
+    nothing = F.lit(None).cast(NUMERIC_TYPE)
+    return (F.when(far, F.when(exponent.startswith("-"), F.lit(0).cast(NUMERIC_TYPE)).otherwise(nothing))
+             .when(place > 32, nothing).when(place < -6, F.lit(0).cast(NUMERIC_TYPE)).otherwise(plain.try_cast(NUMERIC_TYPE)))
+
+
 def to_number(c: Column) -> Column:
     """The numeric value of a text field, or NULL when it is not numeric.
 
     Literals without an exponent, or with one of at most 9999 in magnitude, are
     cast directly (half-up to six places, NULL when they do not fit). Zero is 0
-    whatever its exponent (the cast rejects '0E40'). Larger exponents are decided
-    by their sign, as a cast of e.g. '5e300000005' fails outright instead of
-    yielding NULL: a positive one cannot fit, a negative one rounds to 0 (exact
-    unless the mantissa itself runs to thousands of digits).
+    whatever its exponent (the cast rejects '0E40'). For larger exponents, at which a
+    cast fails outright, the decimal point is moved in the text.
     """
     s = strip_ws(c)
     no_exponent = (F.instr(s, "e") == 0) & (F.instr(s, "E") == 0)
     low = F.lower(s)
-    exponent_text = F.substring_index(low, "e", -1)
     zero_mantissa = F.translate(F.substring_index(low, "e", 1), "+-0.", "") == ""
-    moderate = F.abs(exponent_text.try_cast("bigint")) <= 9999
+    moderate = F.abs(F.substring_index(low, "e", -1).try_cast("bigint")) <= 9999
+    # inside a lambda the rare case stays out of the generated code of the common ones
+    rare = F.element_at(F.transform(F.array(s), _shifted), 1)
     return (F.when(~s.rlike(DECIMAL_LITERAL), F.lit(None).cast(NUMERIC_TYPE))
              .when(no_exponent, s.try_cast(NUMERIC_TYPE))
              .when(zero_mantissa, F.lit(0).cast(NUMERIC_TYPE))
              .when(moderate, s.try_cast(NUMERIC_TYPE))
-             .when(exponent_text.startswith("-"), F.lit(0).cast(NUMERIC_TYPE))
-             .otherwise(F.lit(None).cast(NUMERIC_TYPE)))
+             .otherwise(rare))
 
 
 def missing(name: str, c: Column) -> Rule:

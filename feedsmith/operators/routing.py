@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.functions.jsonmsg import (OBJECT_ID, accept_repeated_keys, as_object, has_key, oid_of, strict_json,
-                                         utf8_text)
+from feedsmith.functions.jsonmsg import (OBJECT_ID, accept_repeated_keys, as_object, has_key, mark_numbers, oid_of, strict_json,
+                                         unmark_numbers, utf8_text)
 
 REASONS = ("null_value", "invalid_utf8", "invalid_json", "not_object", "empty_object", "reserved_key",
            "bad_object_id")
@@ -59,7 +59,7 @@ def parsed_objects(messages: DataFrame) -> DataFrame:
 def screen(messages: DataFrame, partition: str | None = "partition", offset: str | None = "offset") -> DataFrame:
     """Messages plus ``reason`` (NULL when accepted), ``dataset``, ``_id`` and ``payload``.
 
-    ``payload`` is the JSON object without its top-level ``_id``; ``_id`` is the
+    ``payload`` is the JSON object without its top-level ``_id``, numbers as they were written; ``_id`` is the
     lower-case '$oid', the text of a string id, or an id generated from the message
     coordinates (left NULL when no coordinate columns are given).
     """
@@ -83,7 +83,9 @@ def screen(messages: DataFrame, partition: str | None = "partition", offset: str
                   .when(string_id.isNotNull(), string_id)
                   .otherwise(generated_id(F.col(partition), F.col(offset)) if partition and offset
                              else F.lit(None).cast("string")))
-    payload = F.to_json(F.map_filter(obj, lambda k, _: k != F.lit("_id")))
+    # built from a parse of its own, in which numbers keep their digits
+    exact = as_object(F.try_parse_json(mark_numbers(F.col("_text"))))
+    payload = unmark_numbers(F.to_json(F.map_filter(exact, lambda k, _: k != F.lit("_id"))))
     ok = F.col("reason").isNull()
     return step.select(*base, "reason", F.when(ok, classify(obj)).alias("dataset"),
                        F.when(ok, record_id).alias("_id"), F.when(ok, payload).alias("payload"))

@@ -16,7 +16,7 @@ from feedsmith.operators.routing import accepted, generated_id, record_id_report
 from feedsmith.operators.validate import tag
 from feedsmith.plans.catalog import DEFAULT_RUN_DATE, read_table, warehouse_or_new
 from feedsmith.sources import landing as L
-from feedsmith.sources.raw_zone import append_raw_zone, assign_seq, max_seq, parse_dataset
+from feedsmith.sources.raw_zone import append_raw_zone, assign_seq, max_seq, parse_dataset, read_raw_zone
 from feedsmith.session import path_exists, work_dir, written
 from feedsmith.sources.topic import encode_records, publish
 
@@ -52,7 +52,7 @@ def route_messages(spark: SparkSession, tables_dir: str, warehouse: str | None =
     """Route the topic into the raw zone; returns the accepted rows as written."""
     wh = warehouse_or_new(spark, warehouse, "route")
     raw_path = route_to_raw_zone(spark, _topic(spark, tables_dir), wh)
-    return spark.read.parquet(raw_path).select("partition", "offset", "dataset", "_id", "payload")
+    return read_raw_zone(spark, raw_path).select("partition", "offset", "dataset", "_id", "payload")
 
 
 def dead_letter_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def infer_feed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def curate_raw_zone(spark: SparkSession, raw_path: str, warehouse: str, run_date: RunDate) -> DataFrame:
     """Curate every dataset of a raw zone and replace governance with the four KPIs."""
-    raw = spark.read.parquet(raw_path)
+    raw = read_raw_zone(spark, raw_path)
     specs = [FEEDS_BY_DATASET[d] for d in CURATION_DATASETS]
     curate_all(spark, {s.name: parse_dataset(raw, s) for s in specs}, specs, warehouse, run_date)
     return spark.read.parquet(f"{warehouse}/governance")
@@ -194,7 +194,8 @@ def _routed_file_records(records: DataFrame) -> DataFrame:
 def files_to_raw_zone_rows(spark: SparkSession, files: DataFrame, warehouse: str) -> DataFrame:
     """Landing files -> topic -> raw zone; refused records and files dead-lettered."""
     messages = ingest_files(spark, files, warehouse)
-    return spark.read.parquet(route_to_raw_zone(spark, messages, warehouse, tuple(L.RECORD_ORDER)))
+    raw_path = route_to_raw_zone(spark, messages, warehouse, tuple(L.RECORD_ORDER))
+    return read_raw_zone(spark, raw_path, ", path string, modificationTime timestamp, record_index int")
 
 
 def files_to_raw_zone(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:

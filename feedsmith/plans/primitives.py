@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedsmith.functions import rules as R
 from feedsmith.functions.jsonmsg import json_type
@@ -96,7 +97,34 @@ def scan_raw_inferred(spark: SparkSession, tables_dir: str, warehouse: str | Non
     wh = warehouse_or_new(spark, warehouse, "inferred")
     payloads = accepted(screen(read_messages(spark, tables_dir))).select(F.col("dataset").alias("_dataset"), "payload")
     payloads.write.mode("overwrite").partitionBy("_dataset").text(f"{wh}/payloads")
-    return spark.read.json(f"{wh}/payloads")
+    return infer_records(spark.read.schema("value string, _dataset string").text(f"{wh}/payloads"), f"{wh}/payloads")
+
+
+def infer_records(lines: DataFrame, path: str) -> DataFrame:
+    """JSON ``lines`` (column ``value``, stored at ``path``) parsed by a schema inferred from all of them, beside their other columns.
+
+    Keys that differ only in case are different fields. Of such top-level ones, the second and later (in code point
+    order) get a number, so that any session can name them.
+    """
+    if lines.isEmpty():
+        return lines.drop("value")
+    spark, setting = lines.sparkSession, "spark.sql.caseSensitive"
+    before = spark.conf.get(setting)
+    others = [c for c in lines.columns if c != "value"]
+    try:
+        spark.conf.set(setting, "true")
+        schema = StructType([f for f in spark.read.json(path).schema if f.name not in others])
+    finally:
+        spark.conf.set(setting, before)
+    taken, names = set(), []
+    for name in schema.names:
+        number, free = 1, name
+        while free.lower() in taken:
+            number += 1
+            free = f"{name}_{number}"
+        taken.add(free.lower())
+        names.append(free)
+    return lines.select(*others, F.inline(F.array(F.from_json("value", schema)))).toDF(*others, *names)
 
 
 # ------------------------------------------------------------ rules

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from feedsmith.functions.jsonmsg import text_fields
 from feedsmith.operators.feeds import FeedSpec
 from feedsmith.operators.ranking import rank_within
 from feedsmith.session import path_exists
@@ -22,6 +24,8 @@ TEXT_SCHEMAS = {
     "log": "log string",
 }
 
+ROW_SCHEMA = "_id string, _seq bigint, dataset string, payload string, partition int, offset bigint"
+
 
 def assign_seq(rows: DataFrame, order: list[Column], start: int = 0, out: str = "_seq") -> DataFrame:
     """Number rows 1.. (plus ``start``) in ``order`` (which must be unique), without
@@ -32,10 +36,14 @@ def assign_seq(rows: DataFrame, order: list[Column], start: int = 0, out: str =
 
 def parse_dataset(raw_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """Raw-zone rows of one dataset as a raw feed table: ``_seq, _id`` and text fields."""
-    schema = TEXT_SCHEMAS[spec.dataset]
-    parsed = raw_rows.filter(F.col("dataset") == spec.dataset) \
-                     .select("_seq", "_id", F.from_json("payload", schema).alias("_r"))
-    return parsed.select("_seq", "_id", "_r.*")
+    fields = text_fields(F.col("payload"), StructType.fromDDL(TEXT_SCHEMAS[spec.dataset]))
+    # a generator, so that each payload is parsed once however often its fields are used
+    return raw_rows.filter(F.col("dataset") == spec.dataset).select("_seq", "_id", F.inline(F.array(fields)))
+
+
+def read_raw_zone(spark: SparkSession, path: str, origin: str = "") -> DataFrame:
+    """The rows of a raw zone, none before any was accepted; ``origin`` declares further columns."""
+    return spark.read.schema(ROW_SCHEMA + origin).parquet(path)
 
 
 def append_raw_zone(rows: DataFrame, path: str) -> None:
@@ -47,5 +55,5 @@ def max_seq(spark: SparkSession, path: str) -> int:
     """Highest ``_seq`` already in a raw zone (0 when it does not exist yet)."""
     if not path_exists(spark, path):
         return 0
-    got = spark.read.parquet(path).agg(F.max("_seq")).first()[0]
+    got = read_raw_zone(spark, path).agg(F.max("_seq")).first()[0]
     return int(got or 0)

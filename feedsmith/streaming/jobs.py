@@ -69,7 +69,7 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All micro-batch folders of a table as one frame (empty before the first batch)."""
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table).drop("batch_id")
+    return spark.read.schema(schema).parquet(table).drop("batch_id")
 
 
 def log_changes(arrived: DataFrame, keys: list[str], order: str, log: str, batch_id: int) -> DataFrame:
