@@ -14,7 +14,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.operators import governance as G
@@ -54,6 +54,15 @@ def table_path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
+def lookup_writer(cleaned: DataFrame, spec: FeedSpec) -> DataFrameWriter:
+    """Writes a cleaned table for searches: rows with near values of the searched column lie in the same files, in order,
+    so a search skips the other files and pages by their statistics, and files without its value by their Bloom filter."""
+    if not spec.lookup:
+        return cleaned.write
+    return cleaned.repartitionByRange(spec.lookup, "_seq").sortWithinPartitions(spec.lookup, "_seq") \
+                  .write.option(f"parquet.bloom.filter.enabled#{spec.lookup}", "true")
+
+
 def stage_tagged(spark: SparkSession, tagged: DataFrame, spec: FeedSpec, warehouse: str) -> tuple[DataFrame, str, dict]:
     """Write the tagged rows once, partitioned by ``valid``, observing the counts.
     Returns the staged table (read with the schema it was written with), its path
@@ -75,7 +84,7 @@ def curate_feed(spark: SparkSession, raw: DataFrame, spec: FeedSpec, warehouse:
     staged, stage, counts = stage_tagged(spark, tag(raw, spec), spec, warehouse)
     cleaned_path = table_path(warehouse, spec.cleaned_table)
     invalid_path = table_path(warehouse, spec.invalid_table)
-    cleaned_rows(staged, spec, version).write.mode("overwrite").parquet(cleaned_path)
+    lookup_writer(cleaned_rows(staged, spec, version), spec).mode("overwrite").parquet(cleaned_path)
     quarantine_rows(staged, spec).write.mode("overwrite").parquet(invalid_path)
     delete_path(spark, stage)
     result = CurationResult(spec.name, spec.kpi_name, cleaned_path, invalid_path,

@@ -32,6 +32,7 @@ class FeedSpec:
     cleaned_fields: Callable[[], list[Column]]
     dedup_keys: tuple[str, ...] = field(default=())
     extracted_fields: tuple[str, ...] = field(default=())   # text fields derived by ``prepare``
+    lookup: str = ""               # cleaned column that searches filter by
 
     @property
     def quarantine_fields(self) -> tuple[str, ...]:
@@ -72,7 +73,7 @@ TRANSACTIONS = FeedSpec(
     name="transactions", dataset="transaction", raw_table="transactions_raw",
     cleaned_table="transactions_cleaned", invalid_table="transactions_invalid",
     kpi_name=kpi_name_for("transactions_raw"), text_fields=TRANSACTION_FIELDS,
-    prepare=_tx_prepare, rules=_tx_rules, cleaned_fields=_tx_cleaned)
+    prepare=_tx_prepare, rules=_tx_rules, cleaned_fields=_tx_cleaned, lookup="payment_method")
 
 # ---------------------------------------------------------------- social posts
 
@@ -104,7 +105,7 @@ SOCIAL_POSTS = FeedSpec(
     cleaned_table="social_data_cleaned", invalid_table="social_data_invalid",
     kpi_name=kpi_name_for("social_data_raw"), text_fields=SOCIAL_FIELDS,
     prepare=_social_prepare, rules=_social_rules, cleaned_fields=_social_cleaned,
-    dedup_keys=("post_id",))
+    dedup_keys=("post_id",), lookup="user_id")
 
 # ---------------------------------------------------------------- ad campaigns
 
@@ -135,7 +136,7 @@ AD_CAMPAIGNS = FeedSpec(
     cleaned_table="ad_campaign_cleaned", invalid_table="ad_campaign_invalid",
     kpi_name=kpi_name_for("ad_campaign_raw"), text_fields=AD_FIELDS,
     prepare=_ad_prepare, rules=_ad_rules, cleaned_fields=_ad_cleaned,
-    dedup_keys=("ad_id", "campaign_id"))
+    dedup_keys=("ad_id", "campaign_id"), lookup="clicks")
 
 # ---------------------------------------------------------------- access logs
 

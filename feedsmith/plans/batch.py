@@ -17,7 +17,7 @@ from feedsmith.operators.feeds import (ACCESS_LOGS, ACCESS_LOGS_UNRULED, AD_CAMP
                                        TRANSACTION_FIELDS, TRANSACTIONS)
 from feedsmith.operators.requests import serve
 from feedsmith.operators.validate import quarantine_rows, validation_report
-from feedsmith.plans.catalog import (DEFAULT_RUN_DATE, all_tagged, cleaned_feed, raw_feed, read_table,
+from feedsmith.plans.catalog import (DEFAULT_RUN_DATE, all_tagged, cleaned_feed, raw_feed, read_table, searched_feed,
                                      tagged_feed, warehouse_or_new)
 from feedsmith.session import work_dir
 
@@ -273,19 +273,22 @@ def daily_business_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ searches
 
+# Searches read the cleaned tables of a curated ``warehouse`` if one is given.
+
 def search_transactions_by_payment(spark: SparkSession, tables_dir: str, payment_method: str = "Credit Card",
-                                   limit: int = S.DEFAULT_LIMIT, require_match: bool = False) -> DataFrame:
-    return S.search_transactions(_tx(spark, tables_dir), payment_method, limit, require_match)
+                                   limit: int = S.DEFAULT_LIMIT, require_match: bool = False,
+                                   warehouse: str | None = None) -> DataFrame:
+    return S.search_transactions(searched_feed(spark, tables_dir, TRANSACTIONS, warehouse), payment_method, limit, require_match)
 
 
-def search_posts_by_user(spark: SparkSession, tables_dir: str, user_id: str = "user_7",
-                         limit: int = S.DEFAULT_LIMIT, require_match: bool = False) -> DataFrame:
-    return S.search_posts(_posts(spark, tables_dir), user_id, limit, require_match)
+def search_posts_by_user(spark: SparkSession, tables_dir: str, user_id: str = "user_7", limit: int = S.DEFAULT_LIMIT,
+                         require_match: bool = False, warehouse: str | None = None) -> DataFrame:
+    return S.search_posts(searched_feed(spark, tables_dir, SOCIAL_POSTS, warehouse), user_id, limit, require_match)
 
 
 def search_ads_by_clicks(spark: SparkSession, tables_dir: str, min_clicks: int = S.DEFAULT_MIN_CLICKS,
-                         require_match: bool = False) -> DataFrame:
-    return S.search_ads(_ads(spark, tables_dir), min_clicks, require_match)
+                         require_match: bool = False, warehouse: str | None = None) -> DataFrame:
+    return S.search_ads(searched_feed(spark, tables_dir, AD_CAMPAIGNS, warehouse), min_clicks, require_match)
 
 
 def top_ads_by_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,20 +297,20 @@ def top_ads_by_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ logged requests
 
-def _served(spark: SparkSession, tables_dir: str):
+def _served(spark: SparkSession, tables_dir: str, warehouse: str | None = None):
     work_dir(spark)
-    return serve(read_table(spark, tables_dir, "search_requests"), _tx(spark, tables_dir),
-                 _posts(spark, tables_dir), _ads(spark, tables_dir))
+    feeds = [searched_feed(spark, tables_dir, spec, warehouse) for spec in (TRANSACTIONS, SOCIAL_POSTS, AD_CAMPAIGNS)]
+    return serve(read_table(spark, tables_dir, "search_requests"), *feeds)
 
 
-def serve_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def serve_search_requests(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """The records each logged search request returns: request_id, rank, record_seq."""
-    return _served(spark, tables_dir)[0]
+    return _served(spark, tables_dir, warehouse)[0]
 
 
-def search_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_request_outcomes(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Each logged search request's route, outcome (ok, not_found, bad_request) and row count."""
-    return _served(spark, tables_dir)[1]
+    return _served(spark, tables_dir, warehouse)[1]
 
 
 # ------------------------------------------------------------ model-based reports

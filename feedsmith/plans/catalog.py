@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsmith.operators.curate import as_date, version_from_date
+from feedsmith.operators.curate import as_date, table_path, version_from_date
 from feedsmith.operators.feeds import FEEDS, FeedSpec
 from feedsmith.operators.validate import cleaned_rows, tag
 from feedsmith.session import new_run_dir
@@ -34,6 +34,11 @@ def cleaned_feed(spark: SparkSession, tables_dir: str, spec: FeedSpec,
     return cleaned_rows(tagged_feed(spark, tables_dir, spec), spec, version_from_date(as_date(run_date)))
 
 
+def searched_feed(spark: SparkSession, tables_dir: str, spec: FeedSpec, warehouse: str | None) -> DataFrame:
+    """The cleaned table that curation wrote to ``warehouse``; without one, the raw feed is curated for this search."""
+    return spark.read.parquet(table_path(warehouse, spec.cleaned_table)) if warehouse else cleaned_feed(spark, tables_dir, spec)
+
+
 def all_tagged(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: tagged_feed(spark, tables_dir, spec) for name, spec in FEEDS.items()}
 

@@ -13,6 +13,7 @@ from feedsmith.functions.timefmt import utc_date
 from feedsmith.operators.curate import curate_all
 from feedsmith.operators.feeds import FEEDS_BY_DATASET
 from feedsmith.operators.routing import accepted, generated_id, record_id_report, refused, screen
+from feedsmith.operators.store import CuratedStore
 from feedsmith.operators.validate import tag
 from feedsmith.plans.catalog import DEFAULT_RUN_DATE, read_table, warehouse_or_new
 from feedsmith.sources import landing as L
@@ -121,6 +122,20 @@ def messages_to_governance(spark: SparkSession, tables_dir: str, warehouse: str
     return curate_raw_zone(spark, raw_path, wh, run_date)
 
 
+def incremental_loads(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
+                      run_date: RunDate = DEFAULT_RUN_DATE) -> DataFrame:
+    """Add each month's messages that are not stored yet to the stored tables of ``warehouse``, oldest month first; returns the
+    KPIs of every load. Searches read the same tables through ``CuratedStore``."""
+    store = CuratedStore(spark, warehouse_or_new(spark, warehouse, "loads"), run_date)
+    topic = _topic(spark, tables_dir)
+    month = F.trunc(utc_date(F.col("timestamp")), "month")
+    for (start,) in topic.select(month.alias("month")).distinct().orderBy("month").collect():
+        first, end = (dt.datetime(d.year, d.month, 1, tzinfo=dt.timezone.utc) for d in (start, start + dt.timedelta(days=31)))
+        # a range of the column itself, so that the scan skips what lies outside
+        store.add_load(topic.filter((F.col("timestamp") >= F.lit(first)) & (F.col("timestamp") < F.lit(end))), start)
+    return store.governance().drop("load")
+
+
 # ------------------------------------------------------------ landing files
 
 def _landing(spark, tables_dir):
