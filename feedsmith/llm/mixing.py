@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -25,6 +28,8 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_REPEATS = 2
 BLOCK_WORDS = 128
+# Sources with fewer blocks than this get shorter ones, so that whole blocks can meet their targets.
+LEAST_BLOCKS = 64
 SHARD_SLOTS = 8192
 
 
@@ -100,6 +105,30 @@ def block_pieces(text: str, size: int, first: int, width: int) -> Iterator[tuple
         first, at = first + n, piece.end()
 
 
+def pack_pieces(slots: np.ndarray, sources: list, documents: list, n_words: list, texts: list) -> bytes:
+    """The pieces that one task has for a shard, compressed together: a shuffle packs single rows far worse."""
+    rows = pa.RecordBatch.from_arrays([pa.array(slots), pa.array(sources, pa.string()), pa.array(documents, pa.int64()),
+                                       pa.array(n_words, pa.int64()), pa.array(texts, pa.string())],
+                                      ["slot", "source", "document", "n_words", "piece"])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_batch(rows)
+    return zstandard.ZstdCompressor(level=3).compress(sink.getvalue())
+
+
+def shard_slots(shard: int, packed: list[bytes]) -> pa.RecordBatch:
+    """The slots of a shard in order, each with the text of its pieces."""
+    tables = [pa.ipc.open_stream(zstandard.ZstdDecompressor().decompress(p)).read_all() for p in packed]
+    columns = pa.concat_tables(tables).to_pydict()
+    pieces = sorted(zip(columns["slot"], columns["document"], columns["n_words"], columns["piece"], columns["source"]), key=lambda p: p[:4])
+    slots = [list(group) for _, group in groupby(pieces, key=lambda p: p[0])]
+    parts = pa.array([[{"document": p[1], "n_words": p[2]} for p in slot] for slot in slots],
+                     pa.list_(pa.struct([("document", pa.int64()), ("n_words", pa.int64())])))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([shard] * len(slots), pa.int64()), pa.array([s[0][0] for s in slots], pa.int64()), pa.array([s[0][4] for s in slots], pa.string()),
+         pa.array(["\n\n".join(p[3] for p in slot) for slot in slots], pa.string()), parts], ["shard", "slot", "source", "text", "parts"])
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as by ``written``, but small: whole texts are packed tighter, and what they left in the shuffle is removed."""
     conf = df.sparkSession.conf
@@ -124,7 +153,7 @@ class Mix:
     def __init__(self, docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
                  max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS, seed: int = 1):
         spark = docs.sparkSession
-        self.block_words, self.seed = block_words, seed
+        self.seed = seed
         order = [F.asc_nulls_last("source"), F.col("doc_id"), F.col("text_key")]
         # sources of any size are cut into slices, so that no task has to add up a whole one
         n_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -139,10 +168,11 @@ class Mix:
         slices = cut.groupBy(F.col("_slice").alias("_number")).agg(F.sum("size").alias("_size")) \
                     .select("_number", earlier("_size", "_number").alias("_offset"))
         sizes = cut.groupBy("source").agg(F.sum("size").alias("source_size"))
-        last = F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(1))
+        width = F.least(F.lit(block_words), F.greatest(F.ceil(F.col("source_size") / LEAST_BLOCKS), F.lit(1))).cast("long")
+        last = F.greatest(F.ceil(F.col("source_size") / width), F.lit(1))
         by_source = F.asc_nulls_last("source")
         self.sources = written(source_targets(sizes, weights, share, max_repeats) \
-            .withColumn("n_blocks", last) \
+            .withColumn("block_words", width).withColumn("n_blocks", last) \
             .withColumn("n_slots", F.least(F.round(F.col("target") * last / F.greatest("source_size", F.lit(1))).cast("long"),
                                            last * max_repeats)) \
             .withColumn("first_slot", earlier("n_slots", by_source)) \
@@ -162,37 +192,52 @@ class Mix:
 
         ``parts`` has the ``document`` and ``n_words`` of each text that the slot's text is made of, with an empty line between them.
         """
-        width, seed = self.block_words, self.seed
-
-        # one function does it all, so that a task needs one Python worker
-        @pandas_udf("array<struct<place: long, n_words: long, piece: string>>")
-        def placed(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-            for texts, sizes, firsts, keys, *numbers in parts:
-                n_blocks, n_slots, first_slot, all_slots = (n.to_numpy() for n in numbers)
-                pieces = [(row, *piece) for row, doc in enumerate(zip(texts, sizes, firsts)) for piece in block_pieces(*doc, width)]
+        seed = self.seed
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                columns = batch.to_pydict()
+                sizes = zip(columns["text"], columns["size"], columns["first_word"], columns["block_words"])
+                pieces = [(row, *piece) for row, doc in enumerate(sizes) for piece in block_pieces(*doc)]
                 rows, blocks = (np.array([p[i] for p in pieces], np.int64) for i in (0, 1))
-                out: list[list[dict]] = [[] for _ in texts]
-                for turn in range(max(map(len, keys), default=0)):
-                    key = np.array([k[turn] if turn < len(k) else 0 for k in keys], np.int64)
-                    number = permute(blocks, n_blocks[rows], key[rows], back=True) + turn * n_blocks[rows]
-                    used = np.flatnonzero(number < n_slots[rows])
-                    place = permute(first_slot[rows[used]] + number[used], all_slots[rows[used]], np.full(len(used), seed))
-                    for i, at in zip(used.tolist(), place.tolist()):
-                        row, _, n, text = pieces[i]
-                        out[row].append({"place": at, "n_words": n, "piece": text})
-                yield pd.Series(out, dtype=object)
+                n_blocks, n_slots, first_slot, all_slots = (np.array(columns[c], np.int64)[rows] for c in ("n_blocks", "n_slots", "first_slot", "all_slots"))
+                places, taken = [], []
+                for turn in range(max(map(len, columns["keys"]), default=0)):
+                    key = np.array([k[turn] if turn < len(k) else 0 for k in columns["keys"]], np.int64)[rows]
+                    number = permute(blocks, n_blocks, key, back=True) + turn * n_blocks
+                    used = np.flatnonzero(number < n_slots)
+                    places.append(permute(first_slot[used] + number[used], all_slots[used], np.full(len(used), seed)))
+                    taken.append(used)
+                place, used = np.concatenate(places), np.concatenate(taken)
+                order = np.argsort(place, kind="stable")
+                place, used = place[order], used[order]
+                bounds = np.flatnonzero(np.r_[True, np.diff(place // SHARD_SLOTS) > 0, True]) if len(place) else np.zeros(1, np.int64)
+                packed = []
+                for start, end in zip(bounds[:-1], bounds[1:]):
+                    mine = [pieces[i] for i in used[start:end].tolist()]
+                    packed.append(pack_pieces(place[start:end] % SHARD_SLOTS, [columns["source"][p[0]] for p in mine],
+                                              [columns["document"][p[0]] for p in mine], [p[2] for p in mine], [p[3] for p in mine]))
+                yield pa.RecordBatch.from_arrays([pa.array(place[bounds[:-1]] // SHARD_SLOTS), pa.array(packed, pa.binary())], ["shard", "pieces"])
+
+        def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[bytes] = []
+            shard = None
+            for batch in batches:
+                for number, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    if number != shard and held:
+                        yield shard_slots(shard, held)
+                        held = []
+                    shard = number
+                    held.append(packed.as_py())
+            if held:
+                yield shard_slots(shard, held)
 
         turns = F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_slots") - 1) / F.col("n_blocks")))
-        keys = F.transform(turns, lambda turn: F.xxhash64("source", turn, F.lit(seed)))
-        dealt = self.documents.where("size > 0 and n_slots > 0") \
-            .select("source", "document", F.inline(placed("text", "size", "first_word", keys, "n_blocks", "n_slots", "first_slot", "all_slots"))) \
-            .select(F.floor(F.col("place") / SHARD_SLOTS).alias("shard"), (F.col("place") % SHARD_SLOTS).alias("slot"),
-                    "source", "document", "n_words", "piece")
-        return dealt.repartition("shard").groupBy("shard", "slot") \
-            .agg(F.first("source").alias("source"), F.sort_array(F.collect_list(F.struct("document", "n_words", "piece"))).alias("_parts")) \
-            .select("shard", "slot", "source", F.array_join("_parts.piece", "\n\n").alias("text"),
-                    F.transform("_parts", lambda p: F.struct(p["document"].alias("document"), p["n_words"].alias("n_words"))).alias("parts")) \
-            .sortWithinPartitions("shard", "slot")
+        keys = F.transform(turns, lambda turn: F.xxhash64("source", turn, F.lit(seed))).alias("keys")
+        return self.documents.where("size > 0 and n_slots > 0") \
+            .select("source", "document", "text", "size", "first_word", "block_words", keys, "n_blocks", "n_slots", "first_slot", "all_slots") \
+            .mapInArrow(deal, "shard long, pieces binary").repartition("shard").sortWithinPartitions("shard") \
+            .mapInArrow(assemble, "shard long, slot long, source string, text string, parts array<struct<document: long, n_words: long>>")
 
     def shares(self) -> DataFrame:
         """``doc_id, size, source_size, target, taken, source``: the words of each document in the slots of the mix."""
