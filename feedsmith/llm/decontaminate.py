@@ -32,6 +32,9 @@ MISMATCH_COST = 4
 # Words of test items in one pass: about 8 bytes for a word and 16 for each of its seeds.
 BLOCK_WORDS = 1_000_000
 
+# Repetition is recognized if it comes back after at most this many words.
+LONGEST_PERIOD = 16
+
 _PUNCTUATION = bytes(32 if chr(i) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" or i < 32 else i for i in range(256))
 _FILTER_BITS = 20
 OVERLAPS = "array<struct<item_id: long, start: long, n_words: long, n_equal: long>>"
@@ -54,6 +57,19 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return out
 
 
+def at_run_edges(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The positions ``at`` without those inside a repetition, where the same seed stands as far before as after.
+
+    Two repetitions of the same words line up at their ends; every other way to lay one over the other shows the same words
+    again. So rows of equal words or numbers add a few alignments instead of one for each pair of positions.
+    """
+    padded = np.concatenate([np.zeros(LONGEST_PERIOD, np.uint64), hashes, np.zeros(LONGEST_PERIOD, np.uint64)])
+    place, inside = at + LONGEST_PERIOD, np.zeros(len(at), bool)
+    for period in range(1, LONGEST_PERIOD + 1):
+        inside |= (padded[place - period] == hashes[at]) & (padded[place + period] == hashes[at])
+    return at[~inside]
+
+
 def best_overlap(same: np.ndarray) -> tuple[int, int, int]:
     """Start, end and equal words of the overlap, zeros if there is none.
 
@@ -84,9 +100,10 @@ class SeedTable:
         self.tables = []
         for mask in MASKS:
             found = [seeds(words, mask) for _, words in items]
-            hashes = np.concatenate([np.zeros(0, np.uint64), *found])
-            item = np.repeat(np.arange(len(items)), [len(f) for f in found])
-            place = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(f)) for f in found]])
+            places = [at_run_edges(f, np.arange(len(f))) for f in found]
+            hashes = np.concatenate([np.zeros(0, np.uint64), *[f[p] for f, p in zip(found, places)]])
+            item = np.repeat(np.arange(len(items)), [len(p) for p in places])
+            place = np.concatenate([np.zeros(0, np.int64), *places])
             order = np.argsort(hashes, kind="stable")
             passed = np.zeros(1 << _FILTER_BITS, bool)
             passed[hashes >> np.uint64(64 - _FILTER_BITS)] = True
@@ -99,9 +116,12 @@ class SeedTable:
         for mask, hashes, item, place, passed in self.tables:
             mine = seeds(words, mask)
             at = np.flatnonzero(passed[mine >> np.uint64(64 - _FILTER_BITS)])
-            left, right = np.searchsorted(hashes, mine[at], "left"), np.searchsorted(hashes, mine[at], "right")
-            hits = right - left
-            if hits.any():
+            left = np.searchsorted(hashes, mine[at], "left")
+            at = at[hashes[np.minimum(left, len(hashes) - 1)] == mine[at]] if len(hashes) else at[:0]
+            if len(at):
+                at = at_run_edges(mine, at)
+                left, right = np.searchsorted(hashes, mine[at], "left"), np.searchsorted(hashes, mine[at], "right")
+                hits = right - left
                 entry = np.repeat(left - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
                 lined_up.append(np.stack([item[entry], np.repeat(at, hits) - place[entry]], 1))
         best: dict[int, tuple[int, int, int, int]] = {}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,8 +73,9 @@ def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
-    """Every document with its personal data replaced; ``key`` defaults to the environment's SURROGATE_KEY."""
-    key = key or os.environ.get("SURROGATE_KEY", "change me for each release").encode()
+    """Every document with its personal data replaced; ``key`` defaults to the environment's SURROGATE_KEY, else to a
+    random one, with which no later run agrees."""
+    key = key or os.environ.get("SURROGATE_KEY", "").encode() or secrets.token_bytes(32)
     return surrogates.pseudonymize(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
 
 

@@ -73,7 +73,8 @@ def linked_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
                 .withColumn("cell", F.explode(F.sequence(F.floor((F.col("start") - scope) / scope), F.floor((F.col("end") + scope) / scope))))
     others = parts.select(F.col("doc").alias("_doc"), F.col("start").alias("_start"), F.col("end").alias("_end"), role.alias("_role"), cell.alias("_cell"))
     near = (F.col("_start") <= F.col("end") + scope) & (F.col("start") <= F.col("_end") + scope)
-    return weak.join(others, (F.col("doc") == F.col("_doc")) & (F.col("cell") == F.col("_cell")) & near
+    apart = (F.col("_end") <= F.col("start")) | (F.col("_start") >= F.col("end"))      # no text completes itself
+    return weak.join(others, (F.col("doc") == F.col("_doc")) & (F.col("cell") == F.col("_cell")) & near & apart
                      & F.array_contains("wanted", F.col("_role")), "left_semi").select("doc", "start", "end", "kind").distinct()
 
 

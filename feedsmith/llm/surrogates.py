@@ -137,7 +137,9 @@ def _luhn(digits: str) -> int:
 
 
 def surrogate(entity: str, kind: str, key: bytes, attempt: int = 0) -> str:
-    """The replacement of an entity; another one for every attempt."""
+    """The replacement of an entity; another one for every attempt, and from the third on each is a bit longer, so that a free
+    one is found even if all of the same length are taken."""
+    longer = max(0, attempt - 2)
     name = spelled(entity, kind)
     drawn = int.from_bytes(hmac.digest(key, f"{kind}:{attempt}:{name}".encode(), "sha512"), "big")
 
@@ -155,7 +157,7 @@ def surrogate(entity: str, kind: str, key: bytes, attempt: int = 0) -> str:
     if kind in TITLES:
         script = unicodedata.name(entity[0], "LATIN").split()[0]
         consonants, vowels, endings = LETTERS.get(script, LETTERS["LATIN"])
-        new = "".join(draw(consonants) + draw(vowels) for _ in range(3)) + draw(consonants) + endings[kind]
+        new = "".join(draw(consonants) + draw(vowels) for _ in range(3 + longer)) + draw(consonants) + endings[kind]
         return new.upper() if entity.isupper() and len(entity.rstrip(".")) > 1 else new.capitalize()
     country = re.match(r"\+\d{1,3}(?=\D)", entity)
     first = country.end() if country else 0                                # the country code of a phone number
@@ -167,6 +169,8 @@ def surrogate(entity: str, kind: str, key: bytes, attempt: int = 0) -> str:
             out.append(str(draw(10)) if i and entity[i - 1].isdigit() else str(1 + draw(9)))
         else:
             out.append(draw("abcdefghijklmnopqrstuvwxyz"))
+    end = out.index("@") if kind == "mail" else len(out)
+    out[end:end] = [str(draw(10)) if kind != "mail" else draw("abcdefghijklmnopqrstuvwxyz") for _ in range(longer)]
     if kind == "card" and _luhn("".join(filter(str.isdigit, entity))[:-1]) == int(entity[-1]):
         out[-1] = str(_luhn("".join(filter(str.isdigit, out[:-1]))))
     return "".join(out)

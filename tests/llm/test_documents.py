@@ -124,6 +124,16 @@ def test_every_dense_passage_holds_a_seed():
                        for mask in decontaminate.MASKS for at in range(len(kept) - len(mask) + 1)), (a, b)
 
 
+def test_repeated_words_are_searched_once(spark, documents):
+    rng = random.Random(12)
+    table = [f"{i % 3} {i % 2}" for i in range(300)]
+    items = [(1, "zero " * 1000), (2, " ".join(table)), (3, "row one " + "0 " * 30 + "sum " + words(rng, 8, 9000))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = [(1, "zero " * 1_000_000), (2, "start " + " ".join(table * 50)), (3, "x " * 9 + items[2][1]), (4, "0 " * 200), (5, words(rng, 500) + " zero" * 9)]
+    got = {(r.doc_id, r.item_id): r.n_equal for r in decontaminate.contaminated(documents(rows), benchmark).collect()}
+    assert got == {(1, 1): 1000, (2, 2): 600, (3, 3): 41, (4, 3): 30}
+
+
 def test_mix_meets_targets_and_repeats(documents):
     rng = random.Random(5)
     rows = [(i, words(rng, 400), None, source) for source, n in (("a", 40), ("b", 200), (None, 60), ("é", 5)) for i in range(n)]
@@ -277,6 +287,14 @@ def test_colliding_surrogates_are_drawn_again(spark):
     assert again and len(drawn) == len(names) and not drawn & {e for e, _ in names}
 
 
+def test_full_formats_grow(spark):
+    # all 81 addresses of this form are taken, so no surrogate of the same length is free
+    names = [(f"{a}@{b}.co", "mail") for a in range(1, 10) for b in range(1, 10)]
+    again = {r.entity: r.attempt for r in surrogates.settle(spark.createDataFrame(names, "entity string, kind string"), b"k").collect()}
+    drawn = {surrogates.surrogate(e, k, b"k", again[e]) for e, k in names}
+    assert len(drawn) == 81 and not drawn & {e for e, _ in names} and all(d.endswith(".co") for d in drawn)
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none = documents([]).withColumn("fp", F.lit(1)).withColumn("n_lines", F.lit(1))
     benchmark = spark.createDataFrame([], "item_id long, text string")

@@ -52,6 +52,13 @@ def test_long_secrets_link_parts_at_both_ends(spark):
     assert got[1] == "identifier:0:14,key:15:1015"
 
 
+def test_no_text_completes_itself(spark):
+    # the address and the account id are made up for the test
+    texts = ["https://example.com/blog/2024/How-To-Bake-Good-Bread-At-Home", "AKIA" + "Q7ab" * 12]
+    found = secret_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.linked for r in found.collect()] == [[], []]
+
+
 def test_search_finds_the_nearest(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(600, 16)).astype(np.float32)
