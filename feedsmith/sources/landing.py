@@ -74,7 +74,7 @@ def _refuse_constant(name: str) -> None:
 _decoder = json.JSONDecoder(parse_float=str, parse_int=str, parse_constant=_refuse_constant)
 
 
-def _value_end(text: str, start: int) -> int:
+def value_end(text: str, start: int) -> int:
     """End of the JSON value at ``start``, white space after it included; ValueError if there is none."""
     try:
         _, end = _decoder.raw_decode(text, start)
@@ -88,14 +88,14 @@ def json_elements(text: str) -> list[tuple[int, int]] | None:
     JSON value; ValueError when the text is not JSON."""
     at = JSON_SPACE.match(text).end()
     if text[at:at + 1] != "[":
-        if _value_end(text, at) != len(text):
+        if value_end(text, at) != len(text):
             raise ValueError("text after the value")
         return None
     spans: list[tuple[int, int]] = []
     at = JSON_SPACE.match(text, at + 1).end()
     closed = text[at:at + 1] == "]"
     while not closed:
-        end = _value_end(text, at)
+        end = value_end(text, at)
         spans.append((at, end))
         if text[end:end + 1] not in (",", "]"):
             raise ValueError("array not closed")
@@ -121,15 +121,26 @@ def json_records(files: DataFrame) -> DataFrame:
     return _split_files(files, "json", json_array_records)
 
 
+def text_lines(text: Column) -> Column:
+    """The stripped non-blank lines of a text."""
+    lines = F.transform(F.split(text, r"\r\n|\r|\n"), lambda s: F.regexp_replace(s, r"(?U)^\s+|\s+$", ""))
+    return F.filter(lines, lambda s: s != F.lit(""))
+
+
+def log_message(line: Column) -> Column:
+    return F.to_json(F.struct(line.alias("log")))
+
+
 def text_records(files: DataFrame) -> DataFrame:
     """Records of ``.txt`` versions: stripped non-blank lines as ``{"log": line}``."""
     d = _decoded(files).filter((F.col("reader") == "txt") & F.col("text").isNotNull())
-    lines = F.transform(F.split(F.col("text"), r"\r\n|\r|\n"),
-                        lambda s: F.regexp_replace(s, r"(?U)^\s+|\s+$", ""))
-    kept = F.filter(lines, lambda s: s != F.lit(""))
-    return (d.select(*VERSION_KEYS, F.posexplode(kept).alias("record_index", "line"))
-             .select(*VERSION_KEYS, F.col("record_index").cast("int"),
-                     F.to_json(F.struct(F.col("line").alias("log"))).alias("value")))
+    return (d.select(*VERSION_KEYS, F.posexplode(text_lines(F.col("text"))).alias("record_index", "line"))
+             .select(*VERSION_KEYS, F.col("record_index").cast("int"), log_message(F.col("line")).alias("value")))
+
+
+def csv_record(header: list[str], row: list[str]) -> str:
+    """A row as JSON object; empty and missing cells are null, surplus ones dropped."""
+    return json.dumps({name: (row[i] if i < len(row) and row[i] != "" else None) for i, name in enumerate(header)}, ensure_ascii=False)
 
 
 def csv_rows(text: str) -> Iterator[str]:
@@ -141,8 +152,7 @@ def csv_rows(text: str) -> Iterator[str]:
         if header is None:
             header = row
             continue
-        record = {name: (row[i] if i < len(row) and row[i] != "" else None) for i, name in enumerate(header)}
-        yield json.dumps(record, ensure_ascii=False)
+        yield csv_record(header, row)
 
 
 def csv_records(files: DataFrame) -> DataFrame:

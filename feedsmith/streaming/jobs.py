@@ -266,24 +266,40 @@ def stream_feed_message_counts(spark: SparkSession, tables_dir: str, warehouse:
     return spark.read.parquet(f"{wh}/counts")
 
 
-def stream_new_files(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Ingest the first version of each landing path as it appears; later versions of a
-    path are ignored. Records are published to the topic.
+def folder_stream(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """New files with a known suffix below a landing folder, as they are dropped: ``path, modificationTime, length, content``."""
+    suffixes = ",".join(L.SUFFIX_READERS)
+    return (spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
+                 .option("pathGlobFilter", f"*{{{suffixes}}}").option("recursiveFileLookup", "true")
+                 .option("maxFilesPerTrigger", files_per_trigger).load(folder))
+
+
+def publish_new_files(files: DataFrame, warehouse: str) -> DataFrame:
+    """Publish the records of the first version of each path in a stream of files to ``<warehouse>/topic``, until caught up.
 
-    When an earlier version arrives after a later one, its records are published too and
+    Returns the records of all runs. When an earlier version arrives after a later one, its records are published too and
     replace the later version's in the result.
     """
-    wh = warehouse_or_new(spark, warehouse, "stream-files")
+    spark = files.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changed = log_changes(batch.select(*L.VERSION_KEYS), ["path"], "modificationTime", f"{wh}/versions", batch_id)
+        changed = log_changes(batch.select(*L.VERSION_KEYS), ["path"], "modificationTime", f"{warehouse}/versions", batch_id)
         firsts = batch.join(changed.filter("sign = 1"), L.VERSION_KEYS, "left_semi")
-        write_batch(L.file_records(firsts), f"{wh}/records", batch_id)
-        records = spark.read.schema(L.RECORD_SCHEMA).parquet(f"{wh}/records/batch_id={batch_id}")
-        write_batch(encode_records(records), f"{wh}/topic", batch_id)
+        write_batch(L.file_records(firsts), f"{warehouse}/records", batch_id)
+        records = spark.read.schema(L.RECORD_SCHEMA).parquet(f"{warehouse}/records/batch_id={batch_id}")
+        write_batch(encode_records(records), f"{warehouse}/topic", batch_id)
 
-    run_until_caught_up(table_stream(spark, tables_dir, "landing_files").writeStream.foreachBatch(sink),
-                        f"{wh}/checkpoint")
-    versions = read_batches(spark, f"{wh}/versions", "path string, modificationTime timestamp, sign int")
-    return read_batches(spark, f"{wh}/records", L.RECORD_SCHEMA) \
+    run_until_caught_up(files.writeStream.foreachBatch(sink), f"{warehouse}/checkpoint")
+    versions = read_batches(spark, f"{warehouse}/versions", "path string, modificationTime timestamp, sign int")
+    return read_batches(spark, f"{warehouse}/records", L.RECORD_SCHEMA) \
         .join(kept_rows(versions, ["path"], "modificationTime"), L.VERSION_KEYS, "left_semi")
+
+
+def stream_landing_folder(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Publish the records of files dropped into ``folder`` since the last run with this ``warehouse``; returns those of all runs."""
+    return publish_new_files(folder_stream(spark, folder), warehouse)
+
+
+def stream_new_files(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publish the records of the first version of each landing path as it appears; later versions are ignored."""
+    return publish_new_files(table_stream(spark, tables_dir, "landing_files"), warehouse_or_new(spark, warehouse, "stream-files"))

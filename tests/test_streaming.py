@@ -103,3 +103,30 @@ def test_late_first_rows_replace_the_kept_ones(spark, small_dir, tmp_dir):
                                  "modificationTime"):
         got = rows_of(jobs.stream_new_files(spark, landing, warehouse=f"{tmp_dir}/files"))
     assert got == rows_of(jobs.stream_new_files(spark, small_dir, warehouse=f"{tmp_dir}/files-once"))
+
+
+def test_files_dropped_into_a_folder_are_each_read_once(spark, tmp_dir):
+    import os
+
+    landing = f"{tmp_dir}/landing"
+    os.makedirs(f"{landing}/social")
+
+    def drop(name, content):
+        with open(f"{landing}/{name}", "w") as f:
+            f.write(content)
+
+    def published():
+        records = jobs.stream_landing_folder(spark, landing, f"{tmp_dir}/wh").collect()
+        return sorted((os.path.basename(r.path), r.record_index, r.value) for r in records)
+
+    # made-up records
+    drop("social/a.json", '[{"post_id":"1"},{"post_id":"2"}]')
+    drop("notes.md", "ignored")
+    first = [("a.json", 0, '{"post_id":"1"}'), ("a.json", 1, '{"post_id":"2"}')]
+    assert published() == first
+    drop("b.txt", "a line\n")
+    drop("c.csv", "x\n1\n")
+    both = first + [("b.txt", 0, '{"log":"a line"}'), ("c.csv", 0, '{"x": "1"}')]
+    assert published() == both
+    assert published() == both
+    assert spark.read.parquet(f"{tmp_dir}/wh/topic").count() == 4
