@@ -7,6 +7,7 @@ the model may be larger than any worker's memory. The work folder must be mounte
 
 from __future__ import annotations
 
+import mmap
 import os
 import uuid
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from feedsmith.llm.text import lower_words
+from feedsmith.llm.text import free_name, lower_words
 from feedsmith.session import new_run_dir
 
 START, END = np.uint64(1), np.uint64(2)
@@ -76,6 +77,14 @@ def save(path: str, keys: np.ndarray, values: np.ndarray) -> None:
         os.replace(draft, f"{path}.{name}.npy")
 
 
+def mapped(path: str) -> np.ndarray:
+    """A saved array mapped into memory. It holds no file descriptor, of which a process has far fewer than a model has files."""
+    with open(path, "rb") as f:
+        np.lib.format.read_magic(f)
+        shape, _, kind = np.lib.format.read_array_header_1_0(f)
+        return np.frombuffer(mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False), kind, offset=f.tell()).reshape(shape)
+
+
 class HashArrays:
     """Sorted hash arrays of all shards, mapped into memory when first used."""
 
@@ -91,8 +100,7 @@ class HashArrays:
             n = int(shard[rows[0]])
             if n not in self.open:
                 path = f"{self.folder}/{self.kind}-{n}"
-                self.open[n] = [np.load(f"{path}.{x}.npy", mmap_mode="r") for x in ("keys", "values")] \
-                    if os.path.exists(f"{path}.values.npy") else None
+                self.open[n] = [mapped(f"{path}.{x}.npy") for x in ("keys", "values")] if os.path.exists(f"{path}.values.npy") else None
             if self.open[n] is not None:
                 known, values = self.open[n]
                 at = np.minimum(np.searchsorted(known, keys[rows]), len(known) - 1)
@@ -119,6 +127,8 @@ class KneserNey:
         self.word_discount = discounts(*[totals.get(f"contexts_{i}", 0) for i in (1, 2, 3, 4)])
 
     def open(self) -> None:
+        if not os.path.isdir(self.folder):
+            raise FileNotFoundError(f"this machine does not see the model's folder {self.folder}; mount it on all of them")
         self.words = HashArrays(self.folder, "words", self.shards, len(WORD_COLUMNS))
         self.pairs = HashArrays(self.folder, "pairs", self.shards, 1)
 
@@ -209,7 +219,7 @@ def score(docs: DataFrame, model: KneserNey) -> DataFrame:
     """``docs`` (column ``text``, null counts as empty) with ``n_tokens, n_known, base_score, score, perplexity``.
 
     ``score`` is the log10 probability of the words and the text's end, ``base_score`` that of single words with one
-    added to every count. A model trained on nothing gives null scores.
+    added to every count. A model trained on nothing gives a null ``score`` and a ``base_score`` of 0: the end is all it knows.
     """
     t = model.totals
 
@@ -229,8 +239,9 @@ def score(docs: DataFrame, model: KneserNey) -> DataFrame:
                                              "base_score": np.add.reduceat(base, first), "score": total,
                                              "perplexity": 10 ** (-total / sizes)}))
                 else:
-                    out.append(pd.DataFrame({"n_tokens": sizes, "n_known": 0, "base_score": None, "score": None, "perplexity": None}))
+                    out.append(pd.DataFrame({"n_tokens": sizes, "n_known": 0, "base_score": 0.0, "score": None, "perplexity": None}))
             yield pd.concat(out) if out else pd.DataFrame(columns=["n_tokens", "n_known", "base_score", "score", "perplexity"])
 
-    found = docs.withColumn("_found", measure("text"))
-    return found.select(*[c for c in docs.columns if c not in ("n_tokens", "n_known", "base_score", "score", "perplexity")], "_found.*")
+    kept = [c for c in docs.columns if c.lower() not in ("n_tokens", "n_known", "base_score", "score", "perplexity")]
+    found = free_name(docs, "found")
+    return docs.withColumn(found, measure("text")).select(*[F.col(f"`{c}`") for c in kept], f"{found}.*")

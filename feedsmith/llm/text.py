@@ -24,6 +24,14 @@ def row_key(*names: str) -> Column:
     return F.xxhash64(*[F.col(n) for n in names])
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """``df`` as a table written once to the shared work folder, so that later steps and retries read it
     instead of computing it again, and Spark knows its size."""

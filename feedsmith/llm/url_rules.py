@@ -1,8 +1,8 @@
 """URL filtering by curated rules, extended with rules mined from what they decide.
 
 Urls that a curated rule decides are labelled examples. FP-growth finds combinations of url tokens that are
-frequent among them; those that nearly always come with one verdict become rules, and decide the urls that no curated rule
-fits. A mined rule is listed under its rarest token, so each url is only compared with rules
+frequent among them, tokens that always occur together counting as one; those that nearly always come with one verdict become
+rules, and decide the urls that no curated rule fits. A mined rule is listed under its rarest token, so each url is only compared with rules
 that share it.
 """
 
@@ -64,6 +64,17 @@ def tokens(url: Column) -> Column:
         named("path:", F.split("path", "/")), named("query:", F.transform(F.split(query, "&"), lambda p: F.split_part(p, F.lit("="), F.lit(1))))))
 
 
+def token_groups(examples: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """``token, together``: the frequent tokens of ``examples`` (columns ``url, items``, each url once), and one name for all that occur in exactly
+    the same urls. Mining such tokens one by one would list every subset of them.
+    """
+    least = min_support * examples.count()
+    seen = examples.select("url", F.explode("items").alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("url", F.lit(i))).alias(f"urls_{i}") for i in (1, 2)]).where(F.col("n") >= least)
+    groups = seen.groupBy("n", "urls_1", "urls_2").agg(F.min("token").alias("together"), F.collect_list("token").alias("tokens"))
+    return groups.select(F.explode("tokens").alias("token"), "together")
+
+
 def mine_rules(examples: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """``items, verdict, confidence, support`` mined from ``examples`` (columns ``items, verdict``).
 
@@ -93,6 +104,10 @@ def judge(pages: DataFrame, rules: tuple[tuple[str, str], ...] = CURATED, min_su
                 .withColumn("_curated", curated_rule(rules))
     urls = written(read.select("url", "host", "path", F.col("_curated.verdict").alias("verdict")).distinct()
                    .select("url", "verdict", tokens(F.col("url")).alias("items")), "url-tokens")
+    groups = written(token_groups(urls.where("verdict is not null"), min_support), "token-groups")
+    # rules are about groups of tokens: any token of a group stands for it
+    urls = written(urls.select("url", "verdict", F.explode_outer("items").alias("token")).join(groups, "token", "left")
+                   .groupBy("url", "verdict").agg(F.collect_set("together").alias("items")), "url-token-groups")
     examples = urls.where("verdict is not null").select("items", "verdict")
     if examples.isEmpty():
         mined = urls.limit(0).select("items", "verdict", F.lit(0.0).alias("confidence"), F.lit(0.0).alias("support"))

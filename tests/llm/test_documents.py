@@ -308,3 +308,15 @@ def test_columns_of_any_name_are_kept(documents):
     benchmark = docs.select(F.col("doc_id").alias("item_id"), "text")
     for kept in (simhash.keep_one(docs), line_dedup.drop_common_lines(docs), decontaminate.without_test_items(docs, benchmark)):
         assert [(r["_id"], r["_key"]) for r in kept.collect()] == [("x", "y")] * 2
+
+
+def test_language_model_keeps_columns_and_needs_its_folder(spark):
+    docs = spark.createDataFrame([(1, "a b a", "x", "y"), (2, None, None, "z")], "doc_id long, text string, found string, _found string")
+    model = ngram_lm.train(docs)
+    got = ngram_lm.score(docs, model).orderBy("doc_id").collect()
+    assert [(r["found"], r["_found"], r.n_tokens) for r in got] == [("x", "y", 4), (None, "z", 1)]
+    untrained = ngram_lm.score(docs, ngram_lm.train(docs.limit(0))).first()
+    assert (untrained.base_score, untrained.score) == (0.0, None)
+    model.folder += "-elsewhere"
+    with pytest.raises(Exception, match="does not see the model's folder"):
+        ngram_lm.score(docs, model).collect()

@@ -79,3 +79,15 @@ def test_search_finds_the_nearest(spark):
     few = spark.createDataFrame(rows[:3], "vec_id long, embedding array<float>")
     assert neighbours.search(few, few.where("vec_id = 0")).count() == 2
     assert neighbours.search(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_tokens_that_always_occur_together_are_mined_as_one(spark):
+    # made-up urls: a template with 25 query names that a curated rule blocks, and others that it allows
+    names = [f"name{i}" for i in range(25)]
+    urls = [f"http://shop.net/es/{i}?" + "&".join(f"{n}={i}" for n in names) for i in range(40)]
+    urls += [f"http://site{i}.com/page/{i}" for i in range(400)]
+    asked = ["http://other.org/x?name7=1", "http://other.org/page/x", "http://other.org/unknown?new=1"]
+    pages = spark.createDataFrame(list(enumerate(asked + urls)), "page_id long, url string")
+    got = {r.page_id: r for r in url_rules.judge(pages).where("page_id < 3").collect()}
+    assert [got[i].verdict for i in range(3)] == ["block", "allow", "allow"]
+    assert got[0].confidence == 1.0 and got[1].confidence == 1.0 and got[2].confidence is None
