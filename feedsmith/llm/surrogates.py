@@ -218,8 +218,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     if again.isEmpty():
         joined = keyed.withColumn("_again", F.lit(None).cast("array<struct<entity: string, kind: string, attempt: int>>"))
     else:
-        by_doc = mentions.join(again, ["entity", "kind"]).groupBy(F.col("doc").alias("_d")) \
-                         .agg(F.collect_list(F.struct("entity", "kind", "attempt")).alias("_again"))
+        # few documents hold such entities: written first, their size is known before all texts would be shuffled for them
+        by_doc = written(mentions.join(again, ["entity", "kind"]).groupBy(F.col("doc").alias("_d"))
+                         .agg(F.collect_list(F.struct("entity", "kind", "attempt")).alias("_again")), "redrawn")
         joined = keyed.join(by_doc, F.col("_doc") == F.col("_d"), "left")
 
     @pandas_udf("text string, entities array<struct<start: long, end: long, kind: string>>")
