@@ -1,22 +1,27 @@
-"""Bigram language model with interpolated modified Kneser-Ney smoothing.
+"""N-gram language model with interpolated modified Kneser-Ney smoothing.
 
-Word pairs are counted in Spark and stored as arrays sorted by hash, one file for each shard of pairs, in the
-shared work folder. The pairs of a frequent word are spread over all shards. Workers map these files into memory and look up the pairs of their texts, so
-the model may be larger than any worker's memory. The work folder must be mounted as a file system on all machines.
+N-grams are counted in Spark, dealt to shards by their hash, and stored as arrays sorted by hash in the shared work
+folder. Workers map these files into memory and look up the n-grams of their texts, so the model may be larger than any
+worker's memory. The n-grams of a frequent word are spread over all shards; what is known about a word or a shorter n-gram
+is added up within each shard before it is sent on. The work folder must be mounted as a file system on all machines.
 """
 
 from __future__ import annotations
 
+import json
 import mmap
 import os
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from itertools import chain
 from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -24,33 +29,32 @@ from pyspark.sql.functions import pandas_udf
 from feedsmith.llm.text import free_name, lower_words
 from feedsmith.session import new_run_dir
 
+ORDER = 3
+# Hashes that stand for the place before a text's first word and for its end.
 START, END = np.uint64(1), np.uint64(2)
-# Text bytes for each shard: a worker holds one shard's pairs, some 15 times its own size while it sorts them.
+# Text bytes for each shard: a task holds one shard's n-grams, some 60 times its own size while it sorts them.
 SHARD_BYTES = 4 << 20
-# Characters of the texts whose pairs are counted, or looked up, at once.
+# Shards share a file once there are more than 2 to this power, as a process can map only some 65,000 files.
+FILE_BITS = 13
+# Buckets of a shard, as a power of 2. Inside its bucket an n-gram is known by the last 32 bits of its hash.
+BUCKET_BITS = 14
+# Characters of the texts whose n-grams are counted, or looked up, at once.
 CHARS_AT_ONCE = 3_000_000
-WORD_COLUMNS = ("count", "contexts", "total", "followers", "once", "twice")
-_SUMS = ("thrice", "four_times")
+BLOBS = "shard int, data binary"
+# What is stored for an n-gram: its count, then for the words that follow it their total and how many came once, twice and more often.
+_AFTER = 4
 
+Columns = list[np.ndarray]
 
-def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    x = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (second + np.uint64(0x7F4A7C15))
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(29))
 
-
-def token_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's hash, that of the token before it, and the number of tokens of each text (its end counts as one)."""
-    words = [lower_words(t) for t in texts]
-    sizes = np.array([len(w) + 1 for w in words])
-    ends = np.cumsum(sizes)
-    tokens = np.full(ends[-1], END)
-    inner = np.ones(len(tokens), bool)
-    inner[ends - 1] = False
-    tokens[inner] = np.fromiter((xxhash.xxh3_64_intdigest(w) for ws in words for w in ws), np.uint64, int(inner.sum()))
-    before = np.roll(tokens, 1)
-    before[ends - sizes] = START
-    return tokens, before, sizes
+def gram_hash(words: Columns) -> np.ndarray:
+    """Hashes of n-grams given as one column of word numbers for each place."""
+    x = np.full(len(words[0]), len(words), np.uint64)
+    for column in words:
+        x = (x ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        x ^= x >> np.uint64(29)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
 
 
 def slices(texts: pd.Series) -> Iterator[list[str | None]]:
@@ -60,52 +64,171 @@ def slices(texts: pd.Series) -> Iterator[list[str | None]]:
         yield some.tolist()
 
 
-def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order, with the sums of their values."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], *[np.add.reduceat(v[order], first) if len(first) else v for v in values]
+def token_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all texts' tokens, each text between ``START`` and ``END``, and where each text starts."""
+    words = [lower_words(t) for t in texts]
+    sizes = np.array([len(w) + 2 for w in words])
+    starts = np.cumsum(sizes) - sizes
+    tokens = np.full(sizes.sum(), END)
+    tokens[starts] = START
+    inner = np.ones(len(tokens), bool)
+    inner[starts] = inner[starts + sizes - 1] = False
+    tokens[inner] = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, int(inner.sum()))
+    return tokens, starts
+
+
+def with_history(numbers: np.ndarray, starts: np.ndarray, order: int) -> Columns:
+    """For every token the ``order - 1`` before it and itself; before a text's start stands its first token, ``START``."""
+    at = np.arange(len(numbers))
+    first = np.repeat(starts, np.diff(np.r_[starts, len(numbers)]))
+    return [numbers[np.maximum(at - back, first)] for back in range(order - 1, -1, -1)]
+
+
+def summed(hashes: np.ndarray, names: Columns, values: Columns) -> tuple[np.ndarray, Columns, Columns]:
+    """Distinct hashes in order, what they stand for, and the sums of their values."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+    at = order[first]
+    return hashes[at], [c[at] for c in names], [np.add.reduceat(v[order], first) for v in values]
+
+
+def pack(columns: Columns) -> bytes:
+    """Columns of whole numbers, the first one ascending, as one small binary."""
+    table = np.stack([np.diff(columns[0], prepend=np.uint64(0)), *columns[1:]])
+    # equal bytes of a column's numbers side by side compress best
+    planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpack(packed: bytes, columns: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(columns, 8, -1)
+    table = planes.transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
+    table[0] = np.cumsum(table[0])
+    return table
 
 
-def save(path: str, keys: np.ndarray, values: np.ndarray) -> None:
-    """Write a shard so that a repeated or cancelled attempt never leaves half a file."""
-    for name, array in (("keys", keys), ("values", values)):
-        draft = f"{path}.{name}.{uuid.uuid4().hex}"
-        with open(draft, "wb") as f:
-            np.save(f, array)
-        os.replace(draft, f"{path}.{name}.npy")
+def dealt(hashes: np.ndarray, columns: Columns, bits: int) -> pa.RecordBatch:
+    """The columns' rows, packed for each shard; a hash's first ``bits`` bits are its shard."""
+    shard = (hashes >> np.uint64(64 - bits)).astype(np.int32)
+    order = np.lexsort((columns[0], shard))
+    parts = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1)
+    return pa.RecordBatch.from_arrays([pa.array([shard[p[0]] for p in parts], pa.int32()),
+                                       pa.array([pack([c[p] for c in columns]) for p in parts], pa.binary())], ["shard", "data"])
 
 
-def mapped(path: str) -> np.ndarray:
-    """A saved array mapped into memory. It holds no file descriptor, of which a process has far fewer than a model has files."""
-    with open(path, "rb") as f:
-        np.lib.format.read_magic(f)
-        shape, _, kind = np.lib.format.read_array_header_1_0(f)
-        return np.frombuffer(mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False), kind, offset=f.tell()).reshape(shape)
+def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
+    """The binaries of each shard, from rows in order of shards."""
+    now, held = None, []
+    for batch in batches:
+        for shard, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if held and shard != now:
+                yield now, held
+                held = []
+            now = shard
+            held.append(data)
+    if held:
+        yield now, held
+
+
+class ArrayWriter:
+    """Writes the sorted hash arrays of a task's shards, one file after the other.
+
+    Files get their name when they are whole, so that a repeated or cancelled attempt never leaves half of one.
+    """
+
+    def __init__(self, folder: str, kind: str, bits: int):
+        self.folder, self.kind, self.bits, self.number = folder, kind, bits, None
+
+    def add(self, shard: int, hashes: np.ndarray, values: Columns) -> None:
+        number = shard >> max(0, self.bits - FILE_BITS)
+        if number != self.number:
+            self.close()
+            self.number, self.sections = number, []
+            self.draft = f"{self.folder}/{self.kind}-{number}.{uuid.uuid4().hex}"
+            self.file = open(self.draft, "wb")
+        bucket = (hashes >> np.uint64(64 - self.bits - BUCKET_BITS)) & np.uint64((1 << BUCKET_BITS) - 1)
+        keys = bucket << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
+        order = np.argsort(keys)
+        # most n-grams have one of a few sets of values
+        _, kept, codes = np.unique(gram_hash(values), return_index=True, return_inverse=True)
+        self.sections.append((shard, self.file.tell()))
+        for array in (np.searchsorted(keys[order], np.arange((1 << BUCKET_BITS) + 1, dtype=np.uint64) << np.uint64(32)).astype(np.uint32),
+                      keys[order].astype(np.uint32), codes[order].astype(np.min_scalar_type(len(kept))),
+                      np.stack([v[kept] for v in values], 1).astype(np.float64)):
+            np.save(self.file, array)
+            self.file.write(bytes(-self.file.tell() % 64))     # numpy is slow on arrays that are not aligned
+
+    def close(self) -> None:
+        if self.number is not None:
+            at = self.file.tell()
+            np.save(self.file, np.array(self.sections, np.int64))
+            self.file.write(at.to_bytes(8, "little"))
+            self.file.close()
+            os.replace(self.draft, f"{self.folder}/{self.kind}-{self.number}")
+
+
+def _array(mapped: mmap.mmap, at: int) -> tuple[np.ndarray, int]:
+    """The array saved at a place of a mapped file, and where the next one starts."""
+    mapped.seek(at)
+    np.lib.format.read_magic(mapped)
+    shape, _, kind = np.lib.format.read_array_header_1_0(mapped)
+    array = np.frombuffer(mapped, kind, int(np.prod(shape)), mapped.tell()).reshape(shape)
+    end = mapped.tell() + array.nbytes
+    return array, end + -end % 64
 
 
 class HashArrays:
-    """Sorted hash arrays of all shards, mapped into memory when first used."""
-
-    def __init__(self, folder: str, kind: str, shards: int, columns: int):
-        self.folder, self.kind, self.shards, self.columns, self.open = folder, kind, shards, columns, {}
-
-    def find(self, keys: np.ndarray, shard: np.ndarray) -> np.ndarray:
-        """The values of each key, zeros for unknown ones."""
-        out = np.zeros((len(keys), self.columns))
-        order = np.lexsort((keys, shard))          # neighbours in a shard share its pages
-        cuts = np.flatnonzero(np.diff(shard[order])) + 1
-        for rows in np.split(order, cuts) if len(order) else []:
-            n = int(shard[rows[0]])
-            if n not in self.open:
-                path = f"{self.folder}/{self.kind}-{n}"
-                self.open[n] = [mapped(f"{path}.{x}.npy") for x in ("keys", "values")] if os.path.exists(f"{path}.values.npy") else None
-            if self.open[n] is not None:
-                known, values = self.open[n]
-                at = np.minimum(np.searchsorted(known, keys[rows]), len(known) - 1)
-                met = known[at] == keys[rows]
-                out[rows[met]] = values[at[met]].reshape(-1, self.columns)
+    """Sorted hash arrays of all shards. Files are mapped when first used, without holding a file descriptor."""
+
+    def __init__(self, folder: str, kind: str, bits: int, columns: int):
+        self.folder, self.kind, self.bits, self.columns = folder, kind, bits, columns
+        self.files: dict[int, tuple[mmap.mmap | None, dict[int, int]]] = {}
+        self.shards: dict[int, list[np.ndarray]] = {}
+
+    def shard(self, shard: int) -> list[np.ndarray]:
+        """Bucket starts, hashes, value codes and values of a shard; nothing for one without n-grams."""
+        if shard not in self.shards:
+            number = shard >> max(0, self.bits - FILE_BITS)
+            if number not in self.files:
+                path = f"{self.folder}/{self.kind}-{number}"
+                if os.path.exists(path):
+                    with open(path, "rb") as f:
+                        mapped = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False)
+                    self.files[number] = mapped, dict(_array(mapped, int.from_bytes(mapped[-8:], "little"))[0].tolist())
+                else:
+                    self.files[number] = None, {}
+            mapped, sections = self.files[number]
+            found, at = [], sections.get(shard)
+            while at is not None and len(found) < 4:
+                array, at = _array(mapped, at)
+                found.append(array)
+            self.shards[shard] = found
+        return self.shards[shard]
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The values of each hash, zeros for unknown ones."""
+        out = np.zeros((len(hashes), self.columns))
+        order = np.argsort(hashes)                     # neighbours share the pages of a shard
+        ordered = hashes[order]
+        shard = ordered >> np.uint64(64 - self.bits)
+        cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(order)]
+        for first, last in zip(cuts, cuts[1:]):
+            stored = self.shard(int(shard[first])) if last > first else []
+            if stored:
+                starts, known, codes, values = stored
+                some = ordered[first:last]
+                bucket = ((some >> np.uint64(64 - self.bits - BUCKET_BITS)) & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64)
+                wanted = some.astype(np.uint32)
+                low, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+                high = end
+                while (low < high).any():              # bisects all buckets at once
+                    middle = (low + high) >> 1
+                    less = (low < high) & (known[np.minimum(middle, len(known) - 1)] < wanted)
+                    low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+                at = np.minimum(low, len(known) - 1)
+                met = (low < end) & (known[at] == wanted)
+                out[order[first:last][met]] = values[codes[at[met]]]
         return out
 
 
@@ -121,38 +244,60 @@ def discounts(n1: float, n2: float, n3: float, n4: float) -> np.ndarray:
 class KneserNey:
     """A trained model: where its arrays are, and the few numbers that hold for all words."""
 
-    def __init__(self, folder: str, shards: int, totals: dict[str, float]):
-        self.folder, self.shards, self.totals = folder, shards, totals
-        self.pair_discount = discounts(*[totals.get(c, 0) for c in ("once", "twice", *_SUMS)])
-        self.word_discount = discounts(*[totals.get(f"contexts_{i}", 0) for i in (1, 2, 3, 4)])
+    def __init__(self, folder: str, bits: int, order: int, totals: dict[str, int]):
+        self.folder, self.bits, self.order, self.totals = folder, bits, order, totals
+        self.discounts = {n: discounts(*[totals.get(f"{n}-grams found {i}", 0) for i in (1, 2, 3, 4)]) for n in range(1, order + 1)}
 
     def open(self) -> None:
         if not os.path.isdir(self.folder):
             raise FileNotFoundError(f"this machine does not see the model's folder {self.folder}; mount it on all of them")
-        self.words = HashArrays(self.folder, "words", self.shards, len(WORD_COLUMNS))
-        self.pairs = HashArrays(self.folder, "pairs", self.shards, 1)
-
-    def token_scores(self, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's probability after the one before it, and its count in training."""
-        t, shard = self.totals, np.uint64(self.shards)
-        names, at = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        count, contexts, total, followers, once, twice = self.words.find(names, names % shard).T
-        d = self.word_discount
-        left = (d[1] * t["contexts_1"] + d[2] * t["contexts_2"] + d[3] * (t["words"] - t["contexts_1"] - t["contexts_2"]))
-        alone = (contexts - d[np.minimum(contexts, 3).astype(int)] + left / (t["words"] + 1)) / t["pairs"]
-        d = self.pair_discount
-        seen = total > 0
-        back = np.ones(len(names))
-        back[seen] = ((d[1] * once + d[2] * twice + d[3] * (followers - once - twice))[seen] / total[seen])
-        now, last = at[:len(tokens)], at[len(tokens):]
-        keys, place = np.unique(pair_hash(before, tokens), return_inverse=True)
-        both = self.pairs.find(keys, keys % shard)[:, 0][place]
-        direct = (both - d[np.minimum(both, 3).astype(int)]) / np.maximum(total[last], 1)
-        return direct + back[last] * alone[now], count[now]
-
-
-def train(docs: DataFrame) -> KneserNey:
-    """Count word pairs of all rows of ``docs`` (column ``text``, null counts as empty) and store the model."""
+        self.words = HashArrays(self.folder, "words", self.bits, 2)
+        self.grams = {n: HashArrays(self.folder, f"{n}-grams", self.bits, 1 + _AFTER * (n < self.order)) for n in range(1, self.order + 1)}
+
+    def numbered(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's number, 0 if it is unknown, and its count in training."""
+        names, at = np.unique(tokens, return_inverse=True)
+        number, count = self.words.find(names).T
+        number[names == START] = 1
+        return number.astype(np.uint64)[at], count[at]
+
+    def token_scores(self, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's probability after those before it, and its count in training. Those of ``START`` mean nothing."""
+        numbers, count = self.numbered(tokens)
+        history = with_history(numbers, starts, self.order)
+        after = p = None
+        for n in range(1, self.order + 1):
+            found = self.grams[n].find(gram_hash(history[-n:]))
+            d = self.discounts[n]
+            direct = found[:, 0] - d[np.minimum(found[:, 0], 3).astype(int)]
+            if n == 1:
+                words, total, once, twice = (self.totals[x] for x in ("1-grams", "1-grams in all", "1-grams found 1", "1-grams found 2"))
+                left = d[1] * once + d[2] * twice + d[3] * (words - once - twice)
+                p = (direct + left / (words + 1)) / total
+            else:
+                total, *times = np.roll(after, 1, axis=0).T    # what follows the n-gram that ends one token earlier
+                left = sum(x * y for x, y in zip(d[1:], times))
+                p = np.where(total > 0, (direct + left * p) / np.maximum(total, 1), p)
+            after = found[:, 1:]
+        return p, count
+
+
+def shorter(words: Columns, count: np.ndarray, bits: int) -> pa.RecordBatch:
+    """What n-grams tell about those one word shorter: the words that follow them, and how many different ones stand before them."""
+    none, one = np.zeros(len(count), np.uint64), np.ones(len(count), np.uint64)
+    followed = summed(gram_hash(words[:-1]), words[:-1], [count, *[x.astype(np.uint64) for x in (count == 1, count == 2, count > 2)]])
+    preceded = summed(gram_hash(words[1:]), words[1:], [one])
+    none = [np.zeros(len(x[0]), np.uint64) for x in (followed, preceded)]
+    values = [np.concatenate([none[0], preceded[2][0]]), *[np.concatenate([v, none[1]]) for v in followed[2]]]
+    names = [np.concatenate(x) for x in zip(followed[1], preceded[1])]
+    return dealt(np.concatenate([followed[0], preceded[0]]), [*names, *values], bits)
+
+
+def train(docs: DataFrame, order: int = ORDER) -> KneserNey:
+    """Count the n-grams of up to ``order`` words, two or more, in all rows of ``docs`` (column ``text``, null counts as
+    empty) and store the model."""
+    if order < 2:
+        raise ValueError("the order must be 2 or more")
     spark = docs.sparkSession
     where = urlparse(new_run_dir(spark, "kneser-ney"))
     if where.scheme not in ("", "file"):
@@ -160,59 +305,76 @@ def train(docs: DataFrame) -> KneserNey:
     folder = where.path
     os.makedirs(folder, exist_ok=True)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = int(size // SHARD_BYTES) + 1
+    bits = max(1, int(size // SHARD_BYTES).bit_length())
+    files = 1 << min(bits, FILE_BITS)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column(0).to_pandas()):
-                tokens, before, _ = token_pairs(texts)
-                order = np.lexsort((tokens, before))
-                tokens, before = tokens[order], before[order]
-                first = np.flatnonzero(np.r_[True, (tokens[1:] != tokens[:-1]) | (before[1:] != before[:-1])])
-                n = np.diff(np.r_[first, len(tokens)]).astype(np.uint32)
-                before, tokens = before[first], tokens[first]
-                # a shard's pairs travel as whole columns, which compress far better than rows
-                shard = (pair_hash(before, tokens) % np.uint64(shards)).astype(np.int32)
-                order = np.argsort(shard, kind="stable")
-                parts = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard[p[0]] for p in parts], pa.int32()),
-                     *[pa.array([x[p].tobytes() for p in parts], pa.binary()) for x in (before, tokens, n)]], ["shard", "a", "b", "n"])
-
-    columns = [*WORD_COLUMNS, *_SUMS]
-
-    def store_pairs(table: pa.Table) -> pa.Table:
-        a, b, n = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in zip("abn", (np.uint64, np.uint64, np.uint32)))
-        hashes = pair_hash(a, b)
-        order = np.argsort(hashes)
-        first = np.flatnonzero(np.r_[True, np.diff(hashes[order]) > 0])
-        n, at = np.add.reduceat(n[order].astype(np.int64), first), order[first]
-        save(f"{folder}/pairs-{table.column('shard')[0]}", hashes[at], n.astype(np.uint32 if n.max() < 1 << 32 else np.uint64))
-        del hashes, order
-        a, b, one = a[at], b[at], np.ones(len(n), np.int64)
-        second = summed(b, n, one)
-        first = summed(a, n, one, *[(n == i).astype(np.int64) for i in (1, 2, 3, 4)])
-        none = [np.zeros(len(second[0]), np.int64)] * 6
-        rows = summed(*[np.concatenate(x) for x in zip([*second, *none], [first[0], *[np.zeros(len(first[0]), np.int64)] * 2, *first[1:]])])
-        return pa.table([pa.array((rows[0] % np.uint64(shards)).astype(np.int32)), pa.array(rows[0].view(np.int64)), *map(pa.array, rows[1:])],
-                        names=["shard", "word", *columns])
-
-    def store_words(table: pa.Table) -> pa.Table:
-        keys, *values = summed(table.column("word").to_numpy().view(np.uint64), *[table.column(c).to_numpy() for c in columns])
-        kept = np.stack(values[:len(WORD_COLUMNS)], 1)
-        save(f"{folder}/words-{table.column('shard')[0]}", keys, kept.astype(np.uint32 if kept.max() < 1 << 32 else np.uint64))
-        v = dict(zip(columns, values))
-        out = {"tokens": v["count"].sum(), "words": (v["count"] > 0).sum(), "pairs": v["contexts"].sum()}
-        out |= {c: v[c].sum() for c in ("once", "twice", *_SUMS)} | {f"contexts_{i}": (v["contexts"] == i).sum() for i in (1, 2, 3, 4)}
-        return pa.table({"name": list(out), "value": [float(x) for x in out.values()]})
-
-    word_rows = docs.select("text").mapInArrow(count, "shard int, a binary, b binary, n binary") \
-        .groupBy("shard").applyInArrow(store_pairs, "shard int, word long, " + ", ".join(f"{c} long" for c in columns))
-    # words are summed in the JVM first: frequent ones come from every shard
-    totals = word_rows.groupBy("shard", "word").agg(*[F.sum(c).alias(c) for c in columns]) \
-        .groupBy("shard").applyInArrow(store_words, "name string, value double") \
-        .groupBy("name").agg(F.sum("value").alias("value")).collect()
-    return KneserNey(folder, shards, {r["name"]: r["value"] for r in totals})
+                tokens, starts = token_hashes(texts)
+                tokens, n = np.unique(np.delete(tokens, starts), return_counts=True)
+                yield dealt(tokens, [tokens, n.astype(np.uint64)], bits)
+
+    def store_words(shard: int, rows: np.ndarray, out: ArrayWriter, sums: Counter) -> None:
+        words, _, (n,) = summed(rows[0], [], [rows[1]])
+        # frequent words get small numbers, which take little room in n-grams
+        rank = np.empty(len(n), np.uint64)
+        rank[np.argsort(-n.astype(np.int64), kind="stable")] = np.arange(len(n), dtype=np.uint64)
+        out.add(shard, words, [(rank << np.uint64(bits)) + np.uint64(shard + 2), n])
+        sums.update({"tokens": int(n.sum()), "words": len(n)})
+
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = KneserNey(folder, bits, order, {})
+        model.open()
+        for batch in batches:
+            for texts in slices(batch.column(0).to_pandas()):
+                tokens, starts = token_hashes(texts)
+                words = [np.delete(c, starts) for c in with_history(model.numbered(tokens)[0], starts, order)]
+                hashes, words, n = summed(gram_hash(words), words, [np.ones(len(words[0]), np.uint64)])
+                yield dealt(hashes, [*words, *n], bits)
+
+    def store_grams(n: int) -> Callable[[int, np.ndarray, ArrayWriter, Counter], pa.RecordBatch | None]:
+        def store(shard: int, rows: np.ndarray, out: ArrayWriter, sums: Counter) -> pa.RecordBatch | None:
+            hashes, words, values = summed(gram_hash(list(rows[:n])), list(rows[:n]), list(rows[n:]))
+            out.add(shard, hashes, values)
+            seen = values[0] > 0                       # n-grams with START at their end only have followers
+            words, count = [w[seen] for w in words], values[0][seen]
+            sums.update({f"{n}-grams": len(count), f"{n}-grams in all": int(count.sum())}
+                        | {f"{n}-grams found {i}": int((count == i).sum()) for i in (1, 2, 3, 4)})
+            return shorter(words, count, bits) if n > 1 and len(count) else None
+        return store
+
+    def stored(blobs: DataFrame, kind: str, columns: int, store: Callable) -> DataFrame:
+        """Each shard's rows put together and stored. Returns what ``store`` does, and sums as rows of shard -1."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums, out = Counter(), ArrayWriter(folder, kind, bits)
+            for shard, packed in by_shard(batches):
+                if shard < 0:
+                    for data in packed:
+                        sums.update(json.loads(data))
+                else:
+                    more = store(shard, np.concatenate([unpack(p, columns) for p in packed], axis=1), out, sums)
+                    if more is not None:
+                        yield more
+            out.close()
+            if sums:
+                yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([json.dumps(sums).encode()])], ["shard", "data"])
+
+        file = F.shiftright("shard", max(0, bits - FILE_BITS))
+        return blobs.repartition(files, file).sortWithinPartitions("shard").mapInArrow(run, BLOBS)
+
+    def totals(blobs: DataFrame) -> Counter:
+        out = Counter()
+        for row in blobs.collect():                    # one row for each file at most
+            out.update(json.loads(row["data"]))
+        return out
+
+    texts = docs.select("text")
+    found = totals(stored(texts.mapInArrow(count_words, BLOBS), "words", 2, store_words))
+    grams = texts.mapInArrow(count_grams, BLOBS)
+    for n in range(order, 0, -1):
+        grams = stored(grams, f"{n}-grams", n + 1 + _AFTER * (n < order), store_grams(n))
+    return KneserNey(folder, bits, order, {**found, **totals(grams)})
 
 
 def score(docs: DataFrame, model: KneserNey) -> DataFrame:
@@ -229,10 +391,11 @@ def score(docs: DataFrame, model: KneserNey) -> DataFrame:
         for batch in batches:
             out = []
             for texts in slices(batch):
-                tokens, before, sizes = token_pairs(texts)
-                first = np.cumsum(sizes) - sizes
+                tokens, starts = token_hashes(texts)
+                sizes = np.diff(np.r_[starts, len(tokens)]) - 1
                 if t:
-                    p, count = model.token_scores(tokens, before)
+                    p, count = (np.delete(x, starts) for x in model.token_scores(tokens, starts))
+                    first = np.cumsum(sizes) - sizes
                     base = np.log10((count + 1) / (t["tokens"] + t["words"] + 1))
                     total = np.add.reduceat(np.log10(p), first)
                     out.append(pd.DataFrame({"n_tokens": sizes, "n_known": np.add.reduceat((count > 0).astype(np.int64), first),

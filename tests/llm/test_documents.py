@@ -210,44 +210,74 @@ def test_languages_are_told_apart(documents):
     assert nothing.first().lang_pred == "und"
 
 
-def test_kneser_ney_matches_its_formula(documents):
-    texts = ["a b a c d", "a b b a", "c c a b", "e a b d d a f", "a b a b a b a b x y z a", None]
-    model = ngram_lm.train(documents(list(enumerate(texts))))
-    model.open()
-    pairs = Counter(p for t in texts for w in [(t or "").split()] for p in zip(["<s>", *w], [*w, "</s>"]))
-    vocabulary = {b for _, b in pairs}
-
-    def cut(counts):
-        n = [sum(c == i for c in counts) for i in range(1, 5)]
-        return ngram_lm.discounts(*n)
-
-    follow = Counter(b for _, b in pairs)
-    d1, d2 = cut(follow.values()), cut(pairs.values())
-
-    def p(a, b):
-        alone = (follow[b] - d1[min(3, follow[b])] + sum(d1[min(3, c)] for c in follow.values()) / (len(vocabulary) + 1)) / len(pairs)
-        after = [c for (x, _), c in pairs.items() if x == a]
-        return (pairs[a, b] - d2[min(3, pairs[a, b])] + sum(d2[min(3, c)] for c in after) * alone) / sum(after) if after else alone
-
-    tried = "a b new d"
-    tokens = tried.split()
-    expected = sum(np.log10(p(a, b)) for a, b in zip(["<s>", *tokens], [*tokens, "</s>"]))
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_kneser_ney_matches_its_formula(documents, order):
+    texts = ["a b a c d", "a b b a", "c c a b", "e a b d d a f", "a b a b a b a b x y z a", "a b a c d", None]
+    model = ngram_lm.train(documents(list(enumerate(texts))), order)
+    padding = ["<s>"] * (order - 1)
+    counts = {order: Counter(tuple(w[i:i + order]) for t in texts for w in [[*padding, *(t or "").split(), "</s>"]]
+                             for i in range(len(w) - order + 1))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(gram[1:] for gram in counts[n + 1])
+    taken = {n: ngram_lm.discounts(*[sum(c == i for c in grams.values()) for i in (1, 2, 3, 4)]) for n, grams in counts.items()}
+
+    def p(gram):
+        n = len(gram)
+        grams, d = counts[n], taken[n]
+        after = {g: c for g, c in grams.items() if g[:-1] == gram[:-1]}
+        lower = p(gram[1:]) if n > 1 else 1 / (len(grams) + 1)
+        if not after:
+            return lower
+        left = sum(d[min(3, c)] for c in after.values())
+        return (grams[gram] - d[min(3, grams[gram])] + left * lower) / sum(after.values())
+
+    def expected(text):
+        w = [*padding, *text.split(), "</s>"]
+        return sum(np.log10(p(tuple(w[i:i + order]))) for i in range(len(w) - order + 1))
+
+    vocabulary = {w for (w,) in counts[1]}
+    assert sum(p(("a", "b", "a", w)[-order:]) for w in vocabulary | {"new"}) == pytest.approx(1)
+    tried = "a b new d a b a c"
     got = {r.doc_id: r for r in ngram_lm.score(documents([(1, tried), (2, None), (3, "")]), model).collect()}
-    assert got[1].score == pytest.approx(expected) and (got[1].n_tokens, got[1].n_known) == (5, 4)
-    assert got[2].score == got[3].score == pytest.approx(np.log10(p("<s>", "</s>")))
-    assert ngram_lm.score(documents([(1, "a")]), ngram_lm.train(documents([]))).first().score is None
+    assert got[1].score == pytest.approx(expected(tried)) and (got[1].n_tokens, got[1].n_known) == (9, 8)
+    assert got[2].score == got[3].score == pytest.approx(expected(""))
+    assert ngram_lm.score(documents([(1, "a")]), ngram_lm.train(documents([]), order)).first().score is None
 
 
-def test_pairs_of_a_frequent_word_are_spread(documents, monkeypatch):
+def test_ngrams_of_a_frequent_word_are_spread(documents, monkeypatch):
     docs = documents([(i, " ".join(f"the w{i}_{n}" for n in range(100))) for i in range(40)])
     whole = [r.score for r in ngram_lm.score(docs, ngram_lm.train(docs)).orderBy("doc_id").collect()]
     monkeypatch.setattr(ngram_lm, "SHARD_BYTES", 4000)
     model = ngram_lm.train(docs)
-    sizes = [len(np.load(f"{model.folder}/pairs-{n}.keys.npy")) for n in range(model.shards)]
-    assert model.shards > 8 and max(sizes) < 2 * sum(sizes) / len(sizes)
+    pairs = ngram_lm.HashArrays(model.folder, "2-grams", model.bits, 5)
+    sizes = [len(pairs.shard(n)[1]) for n in range(1 << model.bits)]
+    assert len(sizes) > 8 and max(sizes) < 2 * sum(sizes) / len(sizes)
     assert [r.score for r in ngram_lm.score(docs, model).orderBy("doc_id").collect()] == pytest.approx(whole)
 
 
+def test_shards_may_share_files(tmp_path, monkeypatch):
+    monkeypatch.setattr(ngram_lm, "FILE_BITS", 2)
+    rng = np.random.default_rng(8)
+    hashes = np.unique(rng.integers(0, 1 << 64, 5000, np.uint64, endpoint=False))
+    values = rng.integers(1, 9, (2, len(hashes))).astype(np.uint64)
+    out = ngram_lm.ArrayWriter(tmp_path, "grams", 4)
+    for shard in range(0, 16, 3):
+        mine = hashes >> np.uint64(60) == shard
+        out.add(shard, hashes[mine], list(values[:, mine]))
+    out.close()
+    stored = (hashes >> np.uint64(60)) % np.uint64(3) == 0
+    got = ngram_lm.HashArrays(tmp_path, "grams", 4, 2).find(np.concatenate([hashes, hashes + np.uint64(1)]))
+    assert len(list(tmp_path.iterdir())) == 4
+    assert (got[:len(hashes)] == np.where(stored, values, 0).T).all() and not got[len(hashes):].any()
+
+
+def test_packed_columns_come_back():
+    columns = [np.array([0, 3, 3, 1 << 63], np.uint64), np.array([5, 0, 1 << 40, 7], np.uint64)]
+    for n in range(5):
+        some = [c[:n] for c in columns]
+        assert (ngram_lm.unpack(ngram_lm.pack(some), 2) == np.stack(some)).all()
+
+
 def test_surrogates_keep_type_and_identity(documents):
     # people, numbers and addresses are made up for the test
     text = "Write Anna.Lee@mail.example.com or anna.lee@mail.example.com, Mrs Lee at 10.20.30.40, +49 (301) 555-1234. Card 4111 1111 1111 1111."
