@@ -33,13 +33,15 @@ ORDER = 3
 # Hashes that stand for the place before a text's first word and for its end.
 START, END = np.uint64(1), np.uint64(2)
 # Text bytes for each shard: a task holds one shard's n-grams, some 60 times its own size while it sorts them.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 8 << 20
 # Shards share a file once there are more than 2 to this power, as a process can map only some 65,000 files.
 FILE_BITS = 13
 # Buckets of a shard, as a power of 2. Inside its bucket an n-gram is known by the last 32 bits of its hash.
-BUCKET_BITS = 14
+BUCKET_BITS = 12
 # Characters of the texts whose n-grams are counted, or looked up, at once.
 CHARS_AT_ONCE = 3_000_000
+# Tokens whose n-grams are added up before they are sent to their shards.
+TOKENS_AT_ONCE = 2_000_000
 BLOBS = "shard int, data binary"
 # What is stored for an n-gram: its count, then for the words that follow it their total and how many came once, twice and more often.
 _AFTER = 4
@@ -94,7 +96,7 @@ def summed(hashes: np.ndarray, names: Columns, values: Columns) -> tuple[np.ndar
 
 
 def pack(columns: Columns) -> bytes:
-    """Columns of whole numbers, the first one ascending, as one small binary."""
+    """Columns of whole numbers as one small binary, smallest if the first one ascends."""
     table = np.stack([np.diff(columns[0], prepend=np.uint64(0)), *columns[1:]])
     # equal bytes of a column's numbers side by side compress best
     planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
@@ -108,15 +110,29 @@ def unpack(packed: bytes, columns: int) -> np.ndarray:
     return table
 
 
-def dealt(hashes: np.ndarray, columns: Columns, bits: int) -> pa.RecordBatch:
-    """The columns' rows, packed for each shard; a hash's first ``bits`` bits are its shard."""
+def dealt(hashes: np.ndarray, names: Columns, values: Columns, bits: int) -> pa.RecordBatch:
+    """N-grams and their values, packed for each shard; a hash's first ``bits`` bits are its shard."""
+    columns = [*names, *values]
     shard = (hashes >> np.uint64(64 - bits)).astype(np.int32)
-    order = np.lexsort((columns[0], shard))
+    order = np.lexsort((names[0], values[0], shard))       # equal values side by side take no room
     parts = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1)
     return pa.RecordBatch.from_arrays([pa.array([shard[p[0]] for p in parts], pa.int32()),
                                        pa.array([pack([c[p] for c in columns]) for p in parts], pa.binary())], ["shard", "data"])
 
 
+def added_up(parts: Iterator[Columns], hashed: Callable[[Columns], np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
+    """How often each n-gram occurs in ``parts``, dealt to shards after every ``TOKENS_AT_ONCE`` tokens."""
+    held, size = [], 0
+    for part in chain(parts, [None]):
+        if part is not None:
+            held.append(part)
+            size += len(part[0])
+        if held and (part is None or size >= TOKENS_AT_ONCE):
+            names = [np.concatenate(c) for c in zip(*held)]
+            held, size = [], 0
+            yield dealt(*summed(hashed(names), names, [np.ones(len(names[0]), np.uint64)]), bits)
+
+
 def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
     """The binaries of each shard, from rows in order of shards."""
     now, held = None, []
@@ -155,7 +171,7 @@ class ArrayWriter:
         self.sections.append((shard, self.file.tell()))
         for array in (np.searchsorted(keys[order], np.arange((1 << BUCKET_BITS) + 1, dtype=np.uint64) << np.uint64(32)).astype(np.uint32),
                       keys[order].astype(np.uint32), codes[order].astype(np.min_scalar_type(len(kept))),
-                      np.stack([v[kept] for v in values], 1).astype(np.float64)):
+                      np.stack([v[kept] for v in values], 1).astype(np.min_scalar_type(max(v.max() for v in values)))):
             np.save(self.file, array)
             self.file.write(bytes(-self.file.tell() % 64))     # numpy is slow on arrays that are not aligned
 
@@ -290,7 +306,7 @@ def shorter(words: Columns, count: np.ndarray, bits: int) -> pa.RecordBatch:
     none = [np.zeros(len(x[0]), np.uint64) for x in (followed, preceded)]
     values = [np.concatenate([none[0], preceded[2][0]]), *[np.concatenate([v, none[1]]) for v in followed[2]]]
     names = [np.concatenate(x) for x in zip(followed[1], preceded[1])]
-    return dealt(np.concatenate([followed[0], preceded[0]]), [*names, *values], bits)
+    return dealt(np.concatenate([followed[0], preceded[0]]), names, values, bits)
 
 
 def train(docs: DataFrame, order: int = ORDER) -> KneserNey:
@@ -309,11 +325,8 @@ def train(docs: DataFrame, order: int = ORDER) -> KneserNey:
     files = 1 << min(bits, FILE_BITS)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in slices(batch.column(0).to_pandas()):
-                tokens, starts = token_hashes(texts)
-                tokens, n = np.unique(np.delete(tokens, starts), return_counts=True)
-                yield dealt(tokens, [tokens, n.astype(np.uint64)], bits)
+        texts = (some for batch in batches for some in slices(batch.column(0).to_pandas()))
+        yield from added_up(([np.delete(*token_hashes(some))] for some in texts), lambda words: words[0], bits)
 
     def store_words(shard: int, rows: np.ndarray, out: ArrayWriter, sums: Counter) -> None:
         words, _, (n,) = summed(rows[0], [], [rows[1]])
@@ -326,12 +339,12 @@ def train(docs: DataFrame, order: int = ORDER) -> KneserNey:
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = KneserNey(folder, bits, order, {})
         model.open()
-        for batch in batches:
-            for texts in slices(batch.column(0).to_pandas()):
-                tokens, starts = token_hashes(texts)
-                words = [np.delete(c, starts) for c in with_history(model.numbered(tokens)[0], starts, order)]
-                hashes, words, n = summed(gram_hash(words), words, [np.ones(len(words[0]), np.uint64)])
-                yield dealt(hashes, [*words, *n], bits)
+
+        def grams(texts: list[str | None]) -> Columns:
+            tokens, starts = token_hashes(texts)
+            return [np.delete(c, starts) for c in with_history(model.numbered(tokens)[0], starts, order)]
+
+        yield from added_up((grams(some) for batch in batches for some in slices(batch.column(0).to_pandas())), gram_hash, bits)
 
     def store_grams(n: int) -> Callable[[int, np.ndarray, ArrayWriter, Counter], pa.RecordBatch | None]:
         def store(shard: int, rows: np.ndarray, out: ArrayWriter, sums: Counter) -> pa.RecordBatch | None:
