@@ -1,4 +1,4 @@
-"""Every corpus job on whole tables, against a plain-Python statement of what it returns. All rows are made up for the test."""
+"""Every corpus job on whole tables, against a plain-Python statement of what it returns. Rows that a test builds are made up for it."""
 
 import hashlib
 import math
@@ -133,3 +133,25 @@ def test_documents_drawn_for_the_benchmark(spark, rows, folder):
     got = jobs.documents_like_benchmark(spark, folder).collect()
     assert sorted(tuple(r)[:4] for r in got) == sorted(r[:4] for r in scored)
     assert {r.doc_id: r.rank for r in got if r.rank} == ranks and len(ranks) == 2
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_perplexity_counts_match_plain_python(spark, folder, request):
+    tables = request.getfixturevalue(folder)
+    rows = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()
+
+    def tokens(text):
+        return [*(text or "").encode().lower().split(), None]       # None is the text's end
+
+    def held_out(doc_id):
+        return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
+
+    counts = Counter(t for r in rows if not held_out(r.doc_id) for t in tokens(r.text))
+    total = sum(counts.values())
+    expected = sorted((str(r.doc_id), held_out(r.doc_id), len(t), sum(w in counts for w in t), total,
+                       round(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in t), 4))
+                      for r in rows for t in [tokens(r.text)])
+    got = jobs.document_perplexity(spark, tables).collect()
+    assert sorted((str(r.doc_id), r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in got) == expected
+    # words in their context are easier to guess than words alone
+    assert sum(r.score for r in got if r.held_out) > sum(r.base_score for r in got if r.held_out)
