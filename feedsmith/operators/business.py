@@ -47,22 +47,23 @@ def customer_cohort_retention(tx: DataFrame) -> DataFrame:
 def products_bought_together(tx: DataFrame, n: int = COMPANIONS) -> DataFrame:
     """The ``n`` products that most customers of a product also bought.
 
-    Each customer's products are paired once, in one direction, and the pairs are counted map-side before they are
-    shuffled; the other direction is added to the counts. A customer who buys very many products is
-    a skewed join key, which adaptive execution splits.
+    Every product is sent to one task together with the lists of what its customers bought, so a task only counts
+    the companions of its own products, however many customers there are.
     """
-    baskets = written(purchases(tx).select("customer_id", "product_id").distinct(), "baskets")
-    other = baskets.withColumnRenamed("product_id", "companion_id")
-    pairs = (baskets.join(other, "customer_id").filter(F.col("product_id") < F.col("companion_id"))
-                    .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("customers")))
-    both = pairs.select(F.inline(F.array(
-        F.struct("product_id", "companion_id", "customers"),
-        F.struct(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id"), "customers"))))
-    order = Window.partitionBy("product_id").orderBy(F.desc("customers"), "companion_id")
-    first = both.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= n)
-    buyers = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    return first.join(buyers, "product_id").select(
-        "product_id", "rank", "companion_id", "customers",
+    tasks = int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    baskets = (purchases(tx).select("customer_id", "product_id").distinct().repartition(tasks, "customer_id")
+                            .groupBy("customer_id").agg(F.collect_list("product_id").alias("products")))
+    lists = baskets.select(F.explode("products").alias("product_id"), "products").repartition(tasks, "product_id")
+    counts = (lists.select("product_id", F.explode("products").alias("companion_id"))
+                   .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("customers")))
+    # a product is in all lists of its own, so it comes first and its count is that of its buyers
+    itself = F.col("companion_id") == F.col("product_id")
+    order = (Window.partitionBy("product_id").orderBy(F.desc(itself), F.desc("customers"), "companion_id")
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first = (counts.withColumn("place", F.row_number().over(order)).withColumn("buyers", F.first("customers").over(order))
+                   .filter(F.col("place") <= n + 1))
+    return first.filter(~itself).select(
+        "product_id", (F.col("place") - 1).cast("int").alias("rank"), "companion_id", "customers",
         (F.col("customers").cast("double") / F.col("buyers")).alias("share"))
 
 

@@ -40,6 +40,13 @@ def test_reports_prune_columns(spark, small_dir):
     assert "_id" not in fields and {"payment_method", "transaction_status", "quantity"} <= fields
 
 
+def test_products_are_counted_where_their_lists_are(spark, small_dir):
+    plan = _plan(batch.products_bought_together(spark, small_dir))
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert keys and not any("companion_id" in k for k in keys)
+    assert "Join" not in plan
+
+
 def _leaves(node):
     children = node.children()
     if children.size() == 0:
