@@ -25,8 +25,10 @@ import json
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -42,7 +44,7 @@ VERSION_KEYS = ["path", "modificationTime"]
 # Order in which records are published.
 RECORD_ORDER = ["modificationTime", "path", "record_index"]
 # Characters of record text handed back to Spark at a time.
-BATCH_CHARS = 32 << 20
+BATCH_CHARS = 4 << 20
 JSON_SPACE = re.compile(r"[ \t\n\r]*")
 
 
@@ -160,29 +162,27 @@ def csv_records(files: DataFrame) -> DataFrame:
     return _split_files(files, "csv", csv_rows)
 
 
-def _record_batch(path: str, time: pd.Timestamp, first: int, values: list[str]) -> pd.DataFrame:
-    return pd.DataFrame({"path": path, "modificationTime": time,
-                         "record_index": pd.Series(range(first, first + len(values)), dtype="int32"), "value": values})
-
-
-def _split_files(files: DataFrame, reader: str, split: Callable[[str], Iterable[str]]) -> DataFrame:
-    """Records of the versions of one reader. Files are spread over tasks like any other
-    rows; a file's records leave the task in batches of bounded size."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, time, text in zip(pdf["path"], pdf["modificationTime"], pdf["text"]):
-                first, held, chars = 0, [], 0
-                for value in split(text):
+def split_batches(batches: Iterable[pa.RecordBatch], split: Callable[[str], Iterable[str]]) -> Iterator[pa.RecordBatch]:
+    """Records of the files in ``batches`` of ``path, modificationTime, text``. Only one text at a time becomes a
+    Python string, and its records leave in batches of bounded size."""
+    for batch in batches:
+        for path, time, text in zip(*batch.columns):
+            first, held, chars = 0, [], 0
+            for value in chain(split(text.as_py()), [None]):
+                if value is not None:
                     held.append(value)
                     chars += len(value)
-                    if chars >= BATCH_CHARS:
-                        yield _record_batch(path, time, first, held)
-                        first, held, chars = first + len(held), [], 0
-                if held:
-                    yield _record_batch(path, time, first, held)
+                if held and (value is None or chars >= BATCH_CHARS):
+                    n = len(held)
+                    yield pa.RecordBatch.from_arrays([pa.repeat(path, n), pa.repeat(time, n), pa.array(range(first, first + n), pa.int32()),
+                                                      pa.array(held, pa.string())], [*VERSION_KEYS, "record_index", "value"])
+                    first, held, chars = first + n, [], 0
 
+
+def _split_files(files: DataFrame, reader: str, split: Callable[[str], Iterable[str]]) -> DataFrame:
+    """Records of the versions of one reader. Files are spread over tasks like any other rows."""
     d = _decoded(files).filter((F.col("reader") == reader) & F.col("text").isNotNull())
-    return d.select(*VERSION_KEYS, "text").mapInPandas(run, RECORD_SCHEMA)
+    return d.select(*VERSION_KEYS, "text").mapInArrow(lambda batches: split_batches(batches, split), RECORD_SCHEMA)
 
 
 def file_records(files: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 import datetime as dt
 import json
+import tracemalloc
 
-from feedsmith.sources.landing import file_records, json_array_records, read_listing, unreadable_versions
+import pyarrow as pa
+
+from feedsmith.sources.landing import file_records, json_array_records, read_listing, split_batches, unreadable_versions
 
 T0 = dt.datetime(2024, 1, 1)
 SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -75,3 +78,16 @@ def test_json_arrays_are_read_like_a_json_parser_reads_them():
     for text in ["[]", " [ ] ", "[1,]", "[,1]", "[1 2]", "[1]x", "[1],", "[NaN]", "[1", "[", "", " ", "{}", "[]]", "[null, 1e5 ,\"a\"]",
                  '[{"a":[1,{"b":"]"}]}\n,\t"x,"]', "['a']", "[1]\n", "[01]", '["\\ud800"]']:
         assert [json.loads(v) for v in json_array_records(text)] == parsed(text), text
+
+
+def test_a_batch_of_files_is_read_one_file_at_a_time():
+    # made-up files of 1 MB each
+    text = "[" + ",".join(['"%s"' % ("x" * 997)] * 1000) + "]"
+    files = pa.RecordBatch.from_pydict({"path": [f"/l/{i}.json" for i in range(40)], "modificationTime": [T0] * 40, "text": [text] * 40})
+    tracemalloc.start()
+    try:
+        records = sum(b.num_rows for b in split_batches([files], json_array_records))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert records == 40_000 and peak < 8_000_000
