@@ -27,7 +27,6 @@ import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,9 +201,9 @@ def _json_problem(text: str | None) -> str | None:
 def unreadable_versions(files: DataFrame) -> DataFrame:
     """File versions with a reader that emit nothing because they cannot be read,
     with a reason: invalid_utf8, invalid_json or not_array."""
-    @F.pandas_udf(StringType())
-    def json_problem(texts: pd.Series) -> pd.Series:
-        return texts.map(_json_problem)
+    @F.arrow_udf(StringType())
+    def json_problem(texts: pa.Array) -> pa.Array:
+        return pa.array((_json_problem(text.as_py()) for text in texts), pa.string())
 
     d = _decoded(files).filter(F.col("reader").isNotNull())
     of_json = json_problem(F.when(F.col("reader") == "json", F.col("text")))
