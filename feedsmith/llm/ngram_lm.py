@@ -14,7 +14,7 @@ import os
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from urllib.parse import urlparse
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from feedsmith.llm.text import free_name, lower_words
+from feedsmith.llm.text import free_name
 from feedsmith.session import new_run_dir
 
 ORDER = 3
@@ -38,6 +38,10 @@ SHARD_BYTES = 8 << 20
 FILE_BITS = 13
 # Buckets of a shard, as a power of 2. Inside its bucket an n-gram is known by the last 32 bits of its hash.
 BUCKET_BITS = 12
+# A bucket's n-grams are found from more places than its start: there is one for this many n-grams of a shard, on average.
+STEP = 16
+# Longer words are hashed one by one.
+LONG_WORD = 32
 # Characters of the texts whose n-grams are counted, or looked up, at once.
 CHARS_AT_ONCE = 3_000_000
 # Tokens whose n-grams are added up before they are sent to their shards.
@@ -66,16 +70,40 @@ def slices(texts: pd.Series) -> Iterator[list[str | None]]:
         yield some.tolist()
 
 
+def word_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words between two places each; ``data`` goes on for 8 bytes or more after the last one."""
+    out = np.empty(len(starts), np.uint64)
+    sizes = ends - starts
+    eight = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))    # the 8 bytes from each place on
+    for first in range(0, LONG_WORD, 8):
+        some = np.flatnonzero((sizes > first) & (sizes <= first + 8))
+        at, size = starts[some], sizes[some].astype(np.uint64)
+        last = eight[at + first] << (np.uint64(first + 8) - size) * np.uint64(8)
+        out[some] = gram_hash([size, *[eight[at + n] for n in range(0, first, 8)], last])
+    for n in np.flatnonzero(sizes > LONG_WORD).tolist():
+        out[n] = xxhash.xxh3_64_intdigest(data[starts[n]:ends[n]])
+    return out
+
+
 def token_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all texts' tokens, each text between ``START`` and ``END``, and where each text starts."""
-    words = [lower_words(t) for t in texts]
-    sizes = np.array([len(w) + 2 for w in words])
+    """Hashes of all texts' tokens, each text between ``START`` and ``END``, and where each text starts.
+
+    Tokens are those of ``lower_words``, found in all texts at once.
+    """
+    parts = [t.encode() if t else b"" for t in texts]
+    data = b" ".join([b"", *parts, bytes(8)]).lower()
+    letters = np.frombuffer(data, np.uint8)[:-8]
+    space = (letters == 32) | (letters - np.uint8(9) < 5)
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    words = word_hashes(data, edges[::2], edges[1::2])
+    ends = np.searchsorted(edges[::2], np.cumsum([len(p) + 1 for p in parts], dtype=np.int64))
+    sizes = np.diff(ends, prepend=0) + 2
     starts = np.cumsum(sizes) - sizes
     tokens = np.full(sizes.sum(), END)
     tokens[starts] = START
     inner = np.ones(len(tokens), bool)
     inner[starts] = inner[starts + sizes - 1] = False
-    tokens[inner] = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, int(inner.sum()))
+    tokens[inner] = words
     return tokens, starts
 
 
@@ -86,38 +114,66 @@ def with_history(numbers: np.ndarray, starts: np.ndarray, order: int) -> Columns
     return [numbers[np.maximum(at - back, first)] for back in range(order - 1, -1, -1)]
 
 
+def ascending(numbers: np.ndarray) -> np.ndarray:
+    """The places of the numbers in ascending order, equal ones as they stand.
+
+    Sorts numbers that hold their own place in their last bits, which takes a fraction of ``argsort``'s time.
+    """
+    if not len(numbers):
+        return np.zeros(0, np.int64)
+    bits = len(numbers).bit_length()
+    lost = max(0, int(numbers.max()).bit_length() + bits - 64)
+    keys = numbers >> np.uint64(lost) << np.uint64(bits)
+    keys |= np.arange(len(numbers), dtype=np.uint64)
+    keys.sort()
+    keys &= np.uint64((1 << bits) - 1)
+    order = keys.view(np.int64)
+    if lost:
+        found = numbers[order]
+        if (found[1:] < found[:-1]).any():             # some differ in their last bits only
+            order = order[np.argsort(found, kind="stable")]
+    return order
+
+
 def summed(hashes: np.ndarray, names: Columns, values: Columns) -> tuple[np.ndarray, Columns, Columns]:
     """Distinct hashes in order, what they stand for, and the sums of their values."""
-    order = np.argsort(hashes)
+    order = ascending(hashes)
     ordered = hashes[order]
     first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
     at = order[first]
-    return hashes[at], [c[at] for c in names], [np.add.reduceat(v[order], first) for v in values]
+    return ordered[first], [c[at] for c in names], [np.add.reduceat(v[order], first) for v in values]
 
 
 def pack(columns: Columns) -> bytes:
     """Columns of whole numbers as one small binary, smallest if the first one ascends."""
-    table = np.stack([np.diff(columns[0], prepend=np.uint64(0)), *columns[1:]])
-    # equal bytes of a column's numbers side by side compress best
-    planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    bits = int(columns[0].max(initial=0)).bit_length()
+    table = np.stack([np.diff(columns[0], prepend=np.uint64(0)) & np.uint64((1 << bits) - 1), *columns[1:]])
+    # equal bytes of a column's numbers side by side compress best; those that are always zero are left out
+    used = np.bitwise_or.reduce(table, axis=1).view(np.uint8) != 0
+    planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)[used.reshape(-1, 8)]
+    return table.shape[1].to_bytes(8, "little") + bytes([bits]) + used.tobytes() + zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def unpack(packed: bytes, columns: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(columns, 8, -1)
-    table = planes.transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
-    table[0] = np.cumsum(table[0])
+    size, bits, used = int.from_bytes(packed[:8], "little"), packed[8], np.frombuffer(packed, bool, columns * 8, 9)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed[9 + columns * 8:]), np.uint8)
+    table = np.zeros((columns, size), np.uint64)
+    table.view(np.uint8).reshape(columns, size, 8).transpose(0, 2, 1)[used.reshape(-1, 8)] = planes.reshape(used.sum(), size)
+    table[0] = np.cumsum(table[0]) & np.uint64((1 << bits) - 1)
     return table
 
 
 def dealt(hashes: np.ndarray, names: Columns, values: Columns, bits: int) -> pa.RecordBatch:
     """N-grams and their values, packed for each shard; a hash's first ``bits`` bits are its shard."""
-    columns = [*names, *values]
-    shard = (hashes >> np.uint64(64 - bits)).astype(np.int32)
-    order = np.lexsort((names[0], values[0], shard))       # equal values side by side take no room
-    parts = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1)
-    return pa.RecordBatch.from_arrays([pa.array([shard[p[0]] for p in parts], pa.int32()),
-                                       pa.array([pack([c[p] for c in columns]) for p in parts], pa.binary())], ["shard", "data"])
+    shard = (hashes >> np.uint64(64 - bits)).astype(np.min_scalar_type((1 << bits) - 1))
+    order = ascending(names[0])
+    for small in (np.minimum(values[0], 255).astype(np.uint8), shard):     # equal values side by side take no room
+        order = order[np.argsort(small[order], kind="stable")]
+    columns = [c[order] for c in (*names, *values)]
+    shard = shard[order]
+    cuts = [0, *(np.flatnonzero(shard[1:] != shard[:-1]) + 1).tolist(), len(shard)]
+    return pa.RecordBatch.from_arrays([pa.array(shard[cuts[:-1]], pa.int32()),
+                                       pa.array([pack([c[a:b] for c in columns]) for a, b in pairwise(cuts)], pa.binary())], ["shard", "data"])
 
 
 def added_up(parts: Iterator[Columns], hashed: Callable[[Columns], np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
@@ -165,13 +221,21 @@ class ArrayWriter:
             self.file = open(self.draft, "wb")
         bucket = (hashes >> np.uint64(64 - self.bits - BUCKET_BITS)) & np.uint64((1 << BUCKET_BITS) - 1)
         keys = bucket << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
-        order = np.argsort(keys)
+        order = ascending(keys)
+        keys = keys[order]
         # most n-grams have one of a few sets of values
-        _, kept, codes = np.unique(gram_hash(values), return_index=True, return_inverse=True)
+        codes, kinds = pd.factorize(gram_hash(values))
+        kept = np.empty(len(kinds), np.int64)
+        kept[codes] = np.arange(len(codes))
+        # parts of a bucket are found by their places after its start, which need half the room
+        inner = max(0, (len(keys) // STEP).bit_length() - BUCKET_BITS)
+        parts = np.searchsorted(keys, np.arange((1 << BUCKET_BITS + inner) + 1, dtype=np.uint64) << np.uint64(32 - inner))
+        starts = parts[:-1:1 << inner]
+        within = np.c_[parts[:-1].reshape(-1, 1 << inner), parts[1 << inner::1 << inner]] - starts[:, None]
         self.sections.append((shard, self.file.tell()))
-        for array in (np.searchsorted(keys[order], np.arange((1 << BUCKET_BITS) + 1, dtype=np.uint64) << np.uint64(32)).astype(np.uint32),
-                      keys[order].astype(np.uint32), codes[order].astype(np.min_scalar_type(len(kept))),
-                      np.stack([v[kept] for v in values], 1).astype(np.min_scalar_type(max(v.max() for v in values)))):
+        for array in (starts.astype(np.uint32), keys.astype(np.uint32), codes[order].astype(np.min_scalar_type(len(kept))),
+                      np.stack([v[kept] for v in values], 1).astype(np.min_scalar_type(max(v.max() for v in values))),
+                      within.astype(np.min_scalar_type(within.max()))):
             np.save(self.file, array)
             self.file.write(bytes(-self.file.tell() % 64))     # numpy is slow on arrays that are not aligned
 
@@ -203,7 +267,7 @@ class HashArrays:
         self.shards: dict[int, list[np.ndarray]] = {}
 
     def shard(self, shard: int) -> list[np.ndarray]:
-        """Bucket starts, hashes, value codes and values of a shard; nothing for one without n-grams."""
+        """Bucket starts, hashes, value codes, values and places within the buckets of a shard; nothing for one without n-grams."""
         if shard not in self.shards:
             number = shard >> max(0, self.bits - FILE_BITS)
             if number not in self.files:
@@ -216,7 +280,7 @@ class HashArrays:
                     self.files[number] = None, {}
             mapped, sections = self.files[number]
             found, at = [], sections.get(shard)
-            while at is not None and len(found) < 4:
+            while at is not None and len(found) < 5:
                 array, at = _array(mapped, at)
                 found.append(array)
             self.shards[shard] = found
@@ -225,25 +289,29 @@ class HashArrays:
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The values of each hash, zeros for unknown ones."""
         out = np.zeros((len(hashes), self.columns))
-        order = np.argsort(hashes)                     # neighbours share the pages of a shard
+        order = ascending(hashes)                      # neighbours share the pages of a shard
         ordered = hashes[order]
         shard = ordered >> np.uint64(64 - self.bits)
-        cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(order)]
+        cuts = [0, *(np.flatnonzero(shard[1:] != shard[:-1]) + 1).tolist(), len(order)]
         for first, last in zip(cuts, cuts[1:]):
             stored = self.shard(int(shard[first])) if last > first else []
             if stored:
-                starts, known, codes, values = stored
+                starts, known, codes, values, within = stored
+                inner = np.uint64((within.shape[1] - 1).bit_length() - 1)
                 some = ordered[first:last]
-                bucket = ((some >> np.uint64(64 - self.bits - BUCKET_BITS)) & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64)
                 wanted = some.astype(np.uint32)
-                low, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
-                high = end
-                while (low < high).any():              # bisects all buckets at once
-                    middle = (low + high) >> 1
-                    less = (low < high) & (known[np.minimum(middle, len(known) - 1)] < wanted)
-                    low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
-                at = np.minimum(low, len(known) - 1)
-                met = (low < end) & (known[at] == wanted)
+                bucket = (some >> np.uint64(64 - self.bits - BUCKET_BITS)) & np.uint64((1 << BUCKET_BITS) - 1)
+                part = (bucket << inner) + ((some & np.uint64(0xFFFFFFFF)) >> np.uint64(32) - inner) + bucket
+                start, part, within = starts[bucket].astype(np.int64), part.astype(np.int64), within.reshape(-1)
+                at, end = start + within[part], start + within[part + 1]
+                step = 1 << int((end - at).max()).bit_length()
+                while step := step >> 1:               # bisects all parts at once
+                    last_one = at + (step - 1)
+                    less = last_one < end
+                    less &= known.take(last_one, mode="clip") < wanted
+                    at += less * step
+                met = at < end
+                met &= known.take(at, mode="clip") == wanted
                 out[order[first:last][met]] = values[codes[at[met]]]
         return out
 
@@ -270,20 +338,20 @@ class KneserNey:
         self.words = HashArrays(self.folder, "words", self.bits, 2)
         self.grams = {n: HashArrays(self.folder, f"{n}-grams", self.bits, 1 + _AFTER * (n < self.order)) for n in range(1, self.order + 1)}
 
-    def numbered(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's number, 0 if it is unknown, and its count in training."""
-        names, at = np.unique(tokens, return_inverse=True)
+    def numbered(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of the different tokens, 0 for unknown ones, their counts in training, and which of them each token is."""
+        at, names = pd.factorize(tokens)
         number, count = self.words.find(names).T
         number[names == START] = 1
-        return number.astype(np.uint64)[at], count[at]
+        return number.astype(np.uint64), count, at
 
     def token_scores(self, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's probability after those before it, and its count in training. Those of ``START`` mean nothing."""
-        numbers, count = self.numbered(tokens)
-        history = with_history(numbers, starts, self.order)
+        numbers, count, at = self.numbered(tokens)
+        history = with_history(numbers[at], starts, self.order)
         after = p = None
         for n in range(1, self.order + 1):
-            found = self.grams[n].find(gram_hash(history[-n:]))
+            found = self.grams[1].find(gram_hash([numbers]))[at] if n == 1 else self.grams[n].find(gram_hash(history[-n:]))
             d = self.discounts[n]
             direct = found[:, 0] - d[np.minimum(found[:, 0], 3).astype(int)]
             if n == 1:
@@ -295,7 +363,7 @@ class KneserNey:
                 left = sum(x * y for x, y in zip(d[1:], times))
                 p = np.where(total > 0, (direct + left * p) / np.maximum(total, 1), p)
             after = found[:, 1:]
-        return p, count
+        return p, count[at]
 
 
 def shorter(words: Columns, count: np.ndarray, bits: int) -> pa.RecordBatch:
@@ -342,7 +410,8 @@ def train(docs: DataFrame, order: int = ORDER) -> KneserNey:
 
         def grams(texts: list[str | None]) -> Columns:
             tokens, starts = token_hashes(texts)
-            return [np.delete(c, starts) for c in with_history(model.numbered(tokens)[0], starts, order)]
+            numbers, _, at = model.numbered(tokens)
+            return [np.delete(c, starts) for c in with_history(numbers[at], starts, order)]
 
         yield from added_up((grams(some) for batch in batches for some in slices(batch.column(0).to_pandas())), gram_hash, bits)
 

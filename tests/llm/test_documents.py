@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import chain
 
 import numpy as np
 import pytest
 import xxhash
 
 from feedsmith.llm import decontaminate, language_id, line_dedup, mixing, ngram_lm, simhash, surrogates
+from feedsmith.llm.text import lower_words
 from pyspark.sql import functions as F
 
 ODD = [(None, None), (7, None), (8, ""), (9, " \t\n"), (10, "one"), (10, "one"), (11, "x" * 200_000), (12, "a b " * 50_000)]
@@ -278,6 +280,29 @@ def test_packed_columns_come_back():
         assert (ngram_lm.unpack(ngram_lm.pack(some), 2) == np.stack(some)).all()
 
 
+def test_tokens_are_hashed_as_split(monkeypatch):
+    words = ["A", "a\0", "\0", "É", "é", "\x1f", "\xa0", "\u2003", *["x" * n for n in range(1, 33)], *["x" * n + "y" for n in range(1, 32)]]
+    texts = [" ".join(words), None, "", " \t\n\x0b\x0c\r", "\nX  xY\x0b" + "\r".join(words[::-1]), "a"]
+    digest = ngram_lm.xxhash.xxh3_64_intdigest
+    hashed = []
+    monkeypatch.setattr(ngram_lm.xxhash, "xxh3_64_intdigest", lambda word: hashed.append(word) or digest(word))
+    for long in ([], ["z" * 33 + " " + "Z" * 33 + " " + "z" * 5000]):
+        tokens, starts = ngram_lm.token_hashes(texts + long)
+        expected = [["<s>", *lower_words(t), "</s>"] for t in texts + long]
+        assert starts.tolist() == np.cumsum([0, *map(len, expected[:-1])]).tolist()
+        pairs = set(zip(chain.from_iterable(expected), tokens.tolist(), strict=True))
+        assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs})
+        # a call for each word would take most of the time
+        assert hashed == lower_words(" ".join(long))
+
+
+def test_numbers_are_put_in_order():
+    rng = np.random.default_rng(3)
+    close = np.uint64(1 << 63) + rng.integers(0, 40, 500).astype(np.uint64)
+    for numbers in (close, close % np.uint64(7), rng.integers(0, 1 << 64, 500, np.uint64, endpoint=False), close[:1], close[:0]):
+        assert (ngram_lm.ascending(numbers) == np.argsort(numbers, kind="stable")).all()
+
+
 def test_surrogates_keep_type_and_identity(documents):
     # people, numbers and addresses are made up for the test
     text = "Write Anna.Lee@mail.example.com or anna.lee@mail.example.com, Mrs Lee at 10.20.30.40, +49 (301) 555-1234. Card 4111 1111 1111 1111."
