@@ -236,13 +236,18 @@ class ArrayWriter:
         for array in (starts.astype(np.uint32), keys.astype(np.uint32), codes[order].astype(np.min_scalar_type(len(kept))),
                       np.stack([v[kept] for v in values], 1).astype(np.min_scalar_type(max(v.max() for v in values))),
                       within.astype(np.min_scalar_type(within.max()))):
-            np.save(self.file, array)
-            self.file.write(bytes(-self.file.tell() % 64))     # numpy is slow on arrays that are not aligned
+            self.save(array)
+
+    def save(self, array: np.ndarray) -> None:
+        """Writes an array of whole numbers after its shape and the size of a number, which are read faster than numpy's header."""
+        self.file.write(np.array([array.size, array.ndim, len(array), array.itemsize, *[0] * 4], np.int64).tobytes())
+        self.file.write(np.ascontiguousarray(array).data)
+        self.file.write(bytes(-self.file.tell() % 64))         # numpy is slow on arrays that are not aligned
 
     def close(self) -> None:
         if self.number is not None:
             at = self.file.tell()
-            np.save(self.file, np.array(self.sections, np.int64))
+            self.save(np.array(self.sections, np.uint64))
             self.file.write(at.to_bytes(8, "little"))
             self.file.close()
             os.replace(self.draft, f"{self.folder}/{self.kind}-{self.number}")
@@ -250,12 +255,10 @@ class ArrayWriter:
 
 def _array(mapped: mmap.mmap, at: int) -> tuple[np.ndarray, int]:
     """The array saved at a place of a mapped file, and where the next one starts."""
-    mapped.seek(at)
-    np.lib.format.read_magic(mapped)
-    shape, _, kind = np.lib.format.read_array_header_1_0(mapped)
-    array = np.frombuffer(mapped, kind, int(np.prod(shape)), mapped.tell()).reshape(shape)
-    end = mapped.tell() + array.nbytes
-    return array, end + -end % 64
+    size, dimensions, rows, width = np.frombuffer(mapped, np.int64, 4, at).tolist()
+    array = np.frombuffer(mapped, f"u{width}", size, at + 64)
+    end = at + 64 + array.nbytes
+    return array.reshape(rows, -1) if dimensions == 2 else array, end + -end % 64
 
 
 class HashArrays:
@@ -292,16 +295,17 @@ class HashArrays:
         order = ascending(hashes)                      # neighbours share the pages of a shard
         ordered = hashes[order]
         shard = ordered >> np.uint64(64 - self.bits)
+        buckets = (ordered >> np.uint64(64 - self.bits - BUCKET_BITS)) & np.uint64((1 << BUCKET_BITS) - 1)
+        ends = ordered & np.uint64(0xFFFFFFFF)
         cuts = [0, *(np.flatnonzero(shard[1:] != shard[:-1]) + 1).tolist(), len(order)]
         for first, last in zip(cuts, cuts[1:]):
             stored = self.shard(int(shard[first])) if last > first else []
             if stored:
                 starts, known, codes, values, within = stored
                 inner = np.uint64((within.shape[1] - 1).bit_length() - 1)
-                some = ordered[first:last]
-                wanted = some.astype(np.uint32)
-                bucket = (some >> np.uint64(64 - self.bits - BUCKET_BITS)) & np.uint64((1 << BUCKET_BITS) - 1)
-                part = (bucket << inner) + ((some & np.uint64(0xFFFFFFFF)) >> np.uint64(32) - inner) + bucket
+                bucket, wanted = buckets[first:last], ends[first:last]
+                part = (bucket << inner) + (wanted >> np.uint64(32) - inner) + bucket
+                wanted = wanted.astype(np.uint32)
                 start, part, within = starts[bucket].astype(np.int64), part.astype(np.int64), within.reshape(-1)
                 at, end = start + within[part], start + within[part + 1]
                 step = 1 << int((end - at).max()).bit_length()
